@@ -1,0 +1,20 @@
+"""What the models share: which posts are held out, and how a model is saved."""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+HOLD_OUT_ONE_IN = 5
+
+
+def is_held_out(post_id: str = "id") -> Column:
+    """Tell whether a post is kept from training so that predictions can be judged on it."""
+    return F.col(post_id) % HOLD_OUT_ONE_IN == 0
+
+
+def save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:
+    """Save a model into a new folder and return what other jobs would load from there."""
+    model.save(folder)
+    return PipelineModel.load(folder)

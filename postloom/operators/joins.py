@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,24 +44,45 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(parents) or (how == "inner" and fits_broadcast(rows)):
         return rows.join(parents, keys, how)
-    key_hash = F.xxhash64(*keys)
-    pieces = _hot_key_pieces(rows if keys_from is None else keys_from, key_hash)
-    if pieces is None:
-        return rows.join(parents, keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
-    copied = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_key_pieces(rows: DataFrame, key_hash: Column) -> Column | None:
-    """Return the number of pieces to cut a row's key into, or ``None`` if no key is hot."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = {}
-    for value, n_rows, n_total in frequent_values(rows, key_hash, MAX_HOT_KEYS).collect():
-        needed = math.ceil(PIECES_PER_PARTITION * partitions * n_rows / n_total)
-        if n_rows >= MIN_HOT_ROWS and needed > PIECES_PER_PARTITION / 2:
-            pieces[value] = needed
-    if not pieces:
-        return None
-    by_hash = F.expr(f"map({', '.join(f'{value}L, {n}' for value, n in pieces.items())})")
-    return F.when(key_hash.isin(*pieces), by_hash[key_hash]).otherwise(1)
+    salt = Salt.fit(rows if keys_from is None else keys_from, keys)
+    return salt.join(salt.scatter(rows), parents, how)
+
+
+@dataclass(frozen=True)
+class Salt:
+    """How many ``pieces`` each key is cut into. Without hot keys it changes nothing."""
+
+    keys: list[str]
+    pieces: Column | None
+
+    @classmethod
+    def fit(cls, rows: DataFrame, keys: list[str]) -> Salt:
+        """Find the keys that would each fill over half of an average shuffle partition."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        key_hash = F.xxhash64(*keys)
+        pieces = {}
+        for value, n_rows, n_total in frequent_values(rows, key_hash, MAX_HOT_KEYS).collect():
+            partitions_filled = partitions * n_rows / n_total
+            if n_rows >= MIN_HOT_ROWS and partitions_filled > 0.5:
+                pieces[value] = math.ceil(PIECES_PER_PARTITION * partitions_filled)
+        if not pieces:
+            return cls(keys, None)
+        by_hash = F.expr(f"map({', '.join(f'{value}L, {n}' for value, n in pieces.items())})")
+        return cls(keys, F.when(key_hash.isin(*pieces), by_hash[key_hash]).otherwise(1))
+
+    @property
+    def join_keys(self) -> list[str]:
+        """The columns that scattered rows are joined on."""
+        return self.keys if self.pieces is None else [*self.keys, "_salt"]
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Assign every row to a piece of its key."""
+        if self.pieces is None:
+            return rows
+        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self.pieces))
+
+    def join(self, scattered: DataFrame, parents: DataFrame, how: str) -> DataFrame:
+        """Join scattered rows with their parents, of which every piece gets a copy."""
+        if self.pieces is not None:
+            parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.pieces - 1)))
+        return scattered.join(parents, self.join_keys, how).drop("_salt")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from postloom.model.tables import COUNT_NAMES, Field, Table
 from postloom.operators.frames import conform, union_all
 from postloom.operators.numbering import with_preceding_totals
+from postloom.scratch import materialize
 
 
 def project(documents: DataFrame, table: Table) -> DataFrame:
@@ -26,7 +27,7 @@ def elements(table: Table) -> Column:
     Zipping one array per leaf, unlike mapping over the elements, lets Parquet skip other leaves.
     """
     items = F.arrays_zip(
-        *(F.col(f"{table.array}.{field.source}").alias(field.name) for field in table.source_fields)
+        *(F.col(table.path_of(field)).alias(field.name) for field in table.source_fields)
     )
     for field in table.source_fields:
         if field.drops_long_rows:
@@ -95,6 +96,11 @@ def shred(
     return flat | unnest_tables(gather(documents, nested), nested, last_ids)
 
 
+def extract(documents: DataFrame, tables: Sequence[Table]) -> dict[str, DataFrame]:
+    """Like ``shred`` for documents that are not stored: store just the arrays of ``tables``."""
+    return unnest_tables(materialize(gather(documents, tables)), tables)
+
+
 def count_children(
     posts: DataFrame,
     children: Mapping[Table, DataFrame],

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from postloom.model.documents import AUTHOR, AUTHOR_INPUT, POST, POST_INPUT, Input
 from postloom.model.tables import AUTHORS, CHILD_TABLES, CONVERSATIONS, POST_TABLES, STAGED_TABLES
 from postloom.operators.dedup import keep_first, new_rows
+from postloom.operators.frames import labelled, union_all
 from postloom.operators.numbering import number_rows
 from postloom.operators.parsing import rejected_lines, valid_documents
-from postloom.operators.shredding import project, shred
+from postloom.operators.shredding import count_children, project, shred
 from postloom.scratch import temporary_tables
 from postloom.session import in_parallel
 from postloom.sources import jsonl
@@ -81,6 +82,18 @@ def staged_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
     return {table.name: snapshot.read(table.staged_name) for table in STAGED_TABLES}
 
 
+def staged_posts(snapshot: Snapshot) -> DataFrame:
+    """Return every staged copy of a post with the number of child rows that its line gave."""
+    children = {table: snapshot.read(table.staged_name) for table in CHILD_TABLES}
+    return count_children(snapshot.read(CONVERSATIONS.staged_name), children, "seq", "seq")
+
+
+def staged_children(snapshot: Snapshot) -> DataFrame:
+    """Return the table, id, post and line of every staged child row."""
+    rows = (labelled(snapshot.read(t.staged_name), table_name=t.name) for t in CHILD_TABLES)
+    return union_all(rows).select("table_name", "id", "conversation_id", "seq")
+
+
 def load_authors(archive: Archive, warehouse: Warehouse) -> DataFrame:
     """Add an archive's unknown authors and return the whole table. A second load adds nothing."""
     with temporary_tables(warehouse.spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from contextlib import nullcontext
 from functools import partial
 
@@ -38,7 +38,7 @@ from postloom.operators.integrity import (
 )
 from postloom.operators.joins import lookup
 from postloom.operators.parsing import valid_documents
-from postloom.operators.shredding import count_children, gather, project, unnest_tables
+from postloom.operators.shredding import count_children, extract, gather, project, unnest_tables
 from postloom.plans import deliveries, exports, importing, listing, loading, repair
 from postloom.scratch import materialize, scratch_folder
 from postloom.session import in_parallel
@@ -59,9 +59,8 @@ def working_copy(name: str, rows: DataFrame, schema: str) -> Warehouse:
     return warehouse
 
 
-def _from_post_lines(data: Dataset, tables: Sequence[Table]) -> dict[str, DataFrame]:
-    """Parse the post lines, store only the arrays of ``tables``, and unnest those."""
-    return unnest_tables(materialize(gather(data.documents(POST_INPUT), tables)), tables)
+def _post_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).documents(POST_INPUT)
 
 
 def repair_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,17 +104,17 @@ def import_to_database(
 
 def import_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of names spotted in posts, with serial ids and rounded probabilities."""
-    return _from_post_lines(Dataset(spark, data_dir), [ANNOTATIONS])[ANNOTATIONS.name].drop("seq")
+    return extract(_post_documents(spark, data_dir), [ANNOTATIONS])[ANNOTATIONS.name].drop("seq")
 
 
 def import_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the links table. Over-long URLs are dropped before numbering and leave no gaps."""
-    return _from_post_lines(Dataset(spark, data_dir), [LINKS])[LINKS.name].drop("seq")
+    return extract(_post_documents(spark, data_dir), [LINKS])[LINKS.name].drop("seq")
 
 
 def import_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the references table. Those to unloaded posts are dropped after numbering."""
-    gathered = materialize(gather(Dataset(spark, data_dir).documents(POST_INPUT), [REFERENCES]))
+    gathered = materialize(gather(_post_documents(spark, data_dir), [REFERENCES]))
     references = unnest_tables(gathered, [REFERENCES])[REFERENCES.name].drop("seq")
     return prune_orphans(references, "parent_id", gathered.selectExpr("conversation_id AS id"))
 
@@ -124,7 +123,7 @@ def import_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three context tables and return each row with its dictionary entries."""
     tables = [CONTEXT_ANNOTATIONS, *CONTEXT_DICTIONARIES]
     change = scratch_warehouse(spark).begin()
-    repair.write_context(_from_post_lines(Dataset(spark, data_dir), tables), change)
+    repair.write_context(extract(_post_documents(spark, data_dir), tables), change)
     change.commit()
     described = bridge = change.read(CONTEXT_ANNOTATIONS.name)
     columns = list(CONTEXT_ANNOTATIONS.columns)
@@ -138,7 +137,7 @@ def import_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tag dictionary and its bridge table, and return each use with its tag."""
-    staged = _from_post_lines(Dataset(spark, data_dir), [CONVERSATION_HASHTAGS])
+    staged = extract(_post_documents(spark, data_dir), [CONVERSATION_HASHTAGS])
     change = scratch_warehouse(spark).begin()
     repair.write_hashtags(staged[CONVERSATION_HASHTAGS.name], change)
     change.commit()

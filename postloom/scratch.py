@@ -42,20 +42,23 @@ def is_single_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as read back from a scratch table."""
-    folder = scratch_folder(rows.sparkSession, "table")
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back, in their own session or in ``reader``."""
+    spark = reader or rows.sparkSession
+    folder = scratch_folder(spark, "table")
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_measured(
+    rows: DataFrame, measure: Column, reader: SparkSession | None = None
+) -> tuple[DataFrame, Any]:
     """Materialize ``rows`` and evaluate one aggregate over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    stored = materialize(rows.observe(observation, measure.alias("measure")), reader)
     return stored, observation.get["measure"]
 
 
