@@ -21,14 +21,21 @@ def build_dictionary(uses: DataFrame) -> DataFrame:
     return uses.groupBy("tag", apart_if_null).agg(F.min("id").alias("id")).select("id", "tag")
 
 
+def _with_entry(uses: DataFrame, dictionary: DataFrame) -> DataFrame:
+    return lookup(uses, lowest_ids(dictionary).withColumnRenamed("id", "entry_id"), "tag", "left")
+
+
+def encode(uses: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Replace the ``tag`` of every use by the ``hashtag_id`` of its lowest entry, or null."""
+    return _with_entry(uses.select("id", "conversation_id", "tag"), dictionary).selectExpr(
+        "id", "conversation_id", "entry_id AS hashtag_id"
+    )
+
+
 def resolve_ids(uses: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Set ``hashtag_id`` to the tag's lowest entry. Uses without an entry keep any id they have."""
-    entries = lowest_ids(dictionary).withColumnRenamed("id", "entry_id")
-    candidates = ["entry_id", "hashtag_id"] if "hashtag_id" in uses.columns else ["entry_id"]
-    return (
-        lookup(uses, entries, "tag", "left")
-        .withColumn("hashtag_id", F.coalesce(*candidates))
-        .drop("entry_id")
+    """Like ``encode``, but a use without an entry keeps the ``hashtag_id`` that it has."""
+    return _with_entry(uses, dictionary).selectExpr(
+        "id", "conversation_id", "coalesce(entry_id, hashtag_id) AS hashtag_id"
     )
 
 

@@ -268,7 +268,7 @@ def build_hashtag_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_hashtag_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace staged tags by ids from the stored dictionary, keeping the uses that match none."""
     data = Dataset(spark, data_dir)
-    return resolve_ids(data.staged(CONVERSATION_HASHTAGS), data.table(STORED_HASHTAGS)).drop("tag")
+    return resolve_ids(data.staged(CONVERSATION_HASHTAGS), data.table(STORED_HASHTAGS))
 
 
 def dedup_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:

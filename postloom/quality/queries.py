@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postloom.model.documents import AUTHOR_INPUT, INPUTS, POST_INPUT, Input
 from postloom.model.tables import (
+    AUTHORS,
     CONTEXT_DICTIONARIES,
     CONVERSATION_HASHTAGS,
     CONVERSATIONS,
@@ -19,6 +20,7 @@ from postloom.model.tables import (
 from postloom.operators.dedup import duplicate_groups
 from postloom.operators.frames import labelled, union_all
 from postloom.operators.integrity import missing_parents
+from postloom.operators.parsing import rejected_lines
 from postloom.plans.loading import quarantine
 from postloom.quality import census, lines, profile, reconcile
 from postloom.scratch import materialize
@@ -88,6 +90,35 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the invalid lines of both inputs with their reason and text, writing nothing."""
+    data = Dataset(spark, data_dir)
+    return union_all(
+        labelled(rejected_lines(data.parsed(kind)), input_name=kind.name) for kind in INPUTS
+    )
+
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the author and post ids that stand on several valid lines of the new delivery."""
+    data = Dataset(spark, data_dir)
+    return union_all(
+        labelled(duplicate_groups(data.documents(kind), "id"), input_name=kind.name)
+        for kind in INPUTS
+    )
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the usernames that several staged authors share. Repeated nulls pass."""
+    return duplicate_groups(Dataset(spark, data_dir).staged(AUTHORS), "username", "id")
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the authors of valid post lines that neither the new delivery nor the staging has."""
+    data = Dataset(spark, data_dir)
+    known = data.documents(AUTHOR_INPUT).select("id").union(data.staged(AUTHORS).select("id"))
+    return missing_parents(data.documents(POST_INPUT), "author_id", known)
+
+
 def reconcile_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per target table, the rows that an import is offered, drops, adds and loads."""
     data = Dataset(spark, data_dir)
