@@ -4,9 +4,9 @@ WITH faults AS (
         WHEN found IS NULL THEN if(presence = 'optional', NULL, 1)
         WHEN found = 'NULL' THEN if(presence = 'required', 2, NULL)
         WHEN NOT CASE kind
-            WHEN 'id' THEN text ~ '-?[0-9]+' AND TRY_CAST(text AS BIGINT) IS NOT NULL
-            WHEN 'count' THEN text ~ '-?[0-9]+' AND TRY_CAST(text AS INTEGER) IS NOT NULL
-            WHEN 'instant' THEN text ~ '\d{4}-\d\d-\d\dT[0-9:.]+(Z|[+-][0-9:]+)'
+            WHEN 'id' THEN TRY_CAST(regexp_extract(text, '^-?[0-9]+$') AS BIGINT) IS NOT NULL
+            WHEN 'count' THEN TRY_CAST(regexp_extract(text, '^-?[0-9]+$') AS INTEGER) IS NOT NULL
+            WHEN 'instant' THEN text SIMILAR TO '\d{4}-\d\d-\d\dT[0-9:.]+(Z|[+-][0-9:]+)'
                 AND TRY_CAST(text AS TIMESTAMPTZ) IS NOT NULL
             WHEN 'probability' THEN found <> 'VARCHAR'
                 AND coalesce(abs(TRY_CAST(text AS DECIMAL(38, 3))) < 10, false)

@@ -1,3 +1,4 @@
 -- The staged references of the post lines.
-SELECT id, seq, pos, conversation_id, (item ->> 'id')::BIGINT AS parent_id, item ->> 'type' AS type
+SELECT id, seq, pos, conversation_id, (item ->> 'id')::BIGINT AS parent_id,
+       left(item ->> 'type', 20) AS type
 FROM child_rows WHERE table_name = 'conversation_references'

@@ -32,6 +32,12 @@ def encode(uses: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def decode(uses: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Give encoded uses their ``tag`` back."""
+    tags = dictionary.withColumnRenamed("id", "hashtag_id")
+    return lookup(uses, tags, "hashtag_id", "left").select(*uses.columns, "tag")
+
+
 def resolve_ids(uses: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Like ``encode``, but a use without an entry keeps the ``hashtag_id`` that it has."""
     return _with_entry(uses, dictionary).selectExpr(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,7 @@ from pyspark.sql.types import StructType
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
-    stacked, *others = frames
-    for frame in others:
-        stacked = stacked.unionByName(frame, allowMissingColumns=True)
-    return stacked
+    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
@@ -22,8 +20,12 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.select(*(F.lit(text).alias(name) for name, text in labels.items()), "*")
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Return exactly the columns of ``schema``, with its types. Those ``rows`` lacks are null."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     values = {name: f"`{name}`" for name in rows.columns}
     return rows.selectExpr(
         *(

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from postloom.model.tables import Table
+from postloom.model.tables import Field, Table
 from postloom.operators.dedup import duplicate_groups
 from postloom.operators.frames import union_all
 from postloom.operators.joins import lookup
 
+_MASKS = ("always", "if_repeated", "if_missing")
+
 
 class IntegrityError(Exception):
     """Tables break their constraints. ``violations`` has one row per broken constraint."""
@@ -62,88 +64,64 @@ def violations(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFr
 
     The ids are the repeated ones for a primary key, the missing ones for a foreign key, and
     otherwise those of the offending rows.
+
+    Each table is scanned once and there is no join. Every row makes a claim on its own id and on
+    each id that it refers to, and one aggregation brings the claims on an id together.
     """
-    found = [_key_violations(rows, tables)]
-    for table in tables:
-        found.append(_column_violations(rows[table.name], table))
-        found += [
-            duplicate_groups(rows[table.name], field.name, "id").select(
-                F.lit(f"unique {table.name}.{field.name}").alias("constraint"),
-                F.col("first_row").alias("id"),
-            )
-            for field in table.published_fields
-            if field.unique
-        ]
+    spaces = [table.name for table in tables]
+    bits: dict[str, int] = {}
+    claims = union_all([_claims(rows[table.name], table, spaces, bits) for table in tables])
+    ids = claims.groupBy("space", "id").agg(
+        F.expr("count(if_repeated) AS owners"),
+        *(F.expr(f"coalesce(bit_or({mask}), 0) AS {mask}") for mask in _MASKS),
+    )
+    broken = "always | IF(owners > 1, if_repeated, 0) | IF(owners = 0, if_missing, 0)"
+    named = ", ".join(f"('{constraint}', {bit}L)" for constraint, bit in bits.items())
+    found = (
+        ids.selectExpr("id", f"{broken} AS broken")
+        .where("broken <> 0")
+        .selectExpr("*", f"inline(array({named})) AS (constraint, bit)")
+        .where("broken & bit <> 0")
+    )
+    repeated = [
+        duplicate_groups(rows[table.name], field.name, "id").selectExpr(
+            f"'unique {table.name}.{field.name}' AS constraint", "first_row AS id"
+        )
+        for table in tables
+        for field in table.published_fields
+        if field.unique
+    ]
     return (
-        union_all(found)
+        union_all([found, *repeated])
         .groupBy("constraint")
         .agg(F.count("*").alias("n_ids"), F.min("id").alias("example_id"))
     )
 
 
-def _key_violations(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
-    """Check all primary and foreign keys with one aggregation and no join.
+def _claims(rows: DataFrame, table: Table, spaces: list[str], bits: dict[str, int]) -> DataFrame:
+    """Return the claims of a table's rows, giving each of its constraints the next free bit.
 
-    Every id, and every value that refers to one, is grouped by the table it belongs to. The group
-    counts its owners and sets one bit per foreign key that uses it.
+    A claim names an id in the ``space`` of one table and has three masks of constraints: those
+    broken ``always``, those broken if the id is repeated, and those broken if it is missing.
     """
-    space = {table.name: index for index, table in enumerate(tables)}
-    foreign_keys = [
-        (table, field)
-        for table in tables
-        for field in table.published_fields
-        if field.references in space
-    ]
-    owners = [
-        rows[name].selectExpr(f"{index} AS space", "id", "1 AS owners", "0L AS users")
-        for name, index in space.items()
-    ]
-    users = [
-        rows[table.name]
-        .where(f"{field.name} IS NOT NULL")
-        .selectExpr(
-            f"{space[field.references]} AS space",
-            f"{field.name} AS id",
-            "0 AS owners",
-            f"{1 << bit}L AS users",
-        )
-        for bit, (table, field) in enumerate(foreign_keys)
-    ]
-    broken = {
-        f"primary key {name}.id": f"owners > 1 AND space = {index}" for name, index in space.items()
-    } | {
-        f"foreign key {table.name}.{field.name}": f"owners = 0 AND getbit(users, {bit}) = 1"
-        for bit, (table, field) in enumerate(foreign_keys)
-    }
-    return (
-        union_all(owners + users)
-        .groupBy("space", "id")
-        .agg(F.sum("owners").alias("owners"), F.bit_or("users").alias("users"))
-        .where("owners <> 1")
-        .select(_each_broken(broken), "id")
-        .dropna(subset="constraint")
-    )
 
+    def bit(rule: str, field: Field) -> str:
+        return f"{bits.setdefault(f'{rule} {table.name}.{field.name}', 1 << len(bits))}L"
 
-def _column_violations(rows: DataFrame, table: Table) -> DataFrame:
-    broken = {}
+    faults, claims = [], []
     for field in table.published_fields:
-        column = f"{table.name}.{field.name}"
         if field.required:
-            broken[f"not null {column}"] = f"{field.name} IS NULL"
+            faults.append(f"IF({field.name} IS NULL, {bit('not null', field)}, 0)")
         if field.max_chars:
-            broken[f"max length {column}"] = f"length({field.name}) > {field.max_chars}"
-    return (
-        rows.where(" OR ".join(broken.values()))
-        .select(_each_broken(broken), "id")
-        .dropna(subset="constraint")
-    )
-
-
-def _each_broken(conditions: Mapping[str, str]) -> Column:
-    """Generate a row per constraint: its name if its SQL condition is true, else null."""
-    names = ", ".join(f"IF({broken}, '{name}', NULL)" for name, broken in conditions.items())
-    return F.explode(F.expr(f"array({names})")).alias("constraint")
+            too_long = f"length({field.name}) > {field.max_chars}"
+            faults.append(f"IF({too_long}, {bit('max length', field)}, 0)")
+        if field.references in spaces:
+            needs_parent = f"IF({field.name} IS NULL, 0, {bit('foreign key', field)})"
+            claims.append(f"{spaces.index(field.references)}, {field.name}, 0L, NULL, {needs_parent}")
+    own = f"{spaces.index(table.name)}, id, {' | '.join(faults)}"
+    claims.append(f"{own}, {bit('primary key', table.fields[0])}, 0L")
+    columns = ", ".join(["space", "id", *_MASKS])
+    return rows.selectExpr(f"stack({len(claims)}, {', '.join(claims)}) AS ({columns})")
 
 
 def require_integrity(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> None:

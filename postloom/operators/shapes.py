@@ -35,6 +35,9 @@ class Fault(IntEnum):
 # Stands in for a fault where a key that must be there was read as null.
 UNDECIDED = len(Fault) + 1
 
+_OBJECT = "map<string,variant>"
+_ARRAY = "array<variant>"
+
 
 class Presence(Enum):
     """Whether a key may be left out or null."""
@@ -52,7 +55,16 @@ def _first(faults: list[Column]) -> Column:
 
 def is_object(tree: Column) -> Column:
     """Tell whether a variant holds a JSON object."""
-    return F.try_variant_get(tree, "$", "map<string,variant>").isNotNull()
+    return F.try_variant_get(tree, "$", _OBJECT).isNotNull()
+
+
+def _container_fault(tree: Column, kind: str, judge: Callable[[Column], Column]) -> Column:
+    """Unpack a variant and judge its content. Passing it through a lambda unpacks it only once."""
+    unpacked = F.array(F.try_variant_get(tree, "$", kind))
+    faults = F.transform(
+        unpacked, lambda inner: F.when(inner.isNull(), Fault.BAD_VALUE.value).otherwise(judge(inner))
+    )
+    return faults[0]
 
 
 class Shape:
@@ -143,8 +155,8 @@ class Key:
         return F.when(raw.isNotNull(), self.shape.value_fault(raw)).otherwise(if_null)
 
     def structure_fault(self, parent: Column) -> Column:
-        """Return the first fault of this member of a variant."""
-        tree = F.try_variant_get(parent, f"$['{self.name}']", "variant")
+        """Return the first fault of this member of a map of variants."""
+        tree = parent[self.name]
         if_absent = None if self.presence is Presence.OPTIONAL else Fault.MISSING_KEY.value
         if_null = Fault.NULL_VALUE.value if self.presence is Presence.REQUIRED else None
         return (
@@ -167,8 +179,9 @@ class Object(Shape):
         return _first([key.value_fault(raw) for key in self.keys])
 
     def structure_fault(self, tree: Column) -> Column:
-        inside = _first([key.structure_fault(tree) for key in self.keys])
-        return F.when(is_object(tree), inside).otherwise(Fault.BAD_VALUE.value)
+        return _container_fault(
+            tree, _OBJECT, lambda found: _first([key.structure_fault(found) for key in self.keys])
+        )
 
     def stored(self, raw: Column) -> Column:
         return F.struct(*(key.shape.stored(raw[key.name]).alias(key.name) for key in self.keys))
@@ -202,9 +215,9 @@ class Array(Shape):
         return F.array_min(F.transform(raw, judge))
 
     def structure_fault(self, tree: Column) -> Column:
-        items = F.try_variant_get(tree, "$", "array<variant>")
-        inside = F.array_min(F.transform(items, self.element.structure_fault))
-        return F.when(items.isNull(), Fault.BAD_VALUE.value).otherwise(inside)
+        return _container_fault(
+            tree, _ARRAY, lambda items: F.array_min(F.transform(items, self.element.structure_fault))
+        )
 
     def stored(self, raw: Column) -> Column:
         return F.transform(raw, self.element.stored)

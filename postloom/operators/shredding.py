@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from postloom.model.tables import COUNT_NAMES, Field, Table
 from postloom.operators.frames import conform, union_all
@@ -84,7 +83,7 @@ def _serial_rows(numbered: DataFrame, table: Table, last_id: int) -> DataFrame:
     before = f"before_{table.name}"
     rows = unnest(numbered, table, "conversation_id", before)
     rows = rows.withColumn("id", F.col(before) + F.col("pos") + last_id)
-    return conform(rows, StructType.fromDDL(table.staged_schema))
+    return conform(rows, table.staged_schema)
 
 
 def shred(

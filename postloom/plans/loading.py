@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postloom.model.documents import AUTHOR, AUTHOR_INPUT, POST, POST_INPUT, Input
 from postloom.model.tables import AUTHORS, CHILD_TABLES, CONVERSATIONS, POST_TABLES, STAGED_TABLES
 from postloom.operators.dedup import keep_first, new_rows
-from postloom.operators.frames import labelled, union_all
+from postloom.operators.frames import conform, labelled, union_all
 from postloom.operators.numbering import number_rows
 from postloom.operators.parsing import rejected_lines, valid_documents
 from postloom.operators.shredding import count_children, project, shred
@@ -78,8 +78,15 @@ def post_lines_loaded(snapshot: Snapshot) -> int:
 
 
 def staged_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """Return all nine staged tables under the names of their targets."""
-    return {table.name: snapshot.read(table.staged_name) for table in STAGED_TABLES}
+    """Return all nine staged tables under the names of their targets; missing ones are empty."""
+    return {
+        table.name: (
+            snapshot.read(table.staged_name)
+            if table.staged_name in snapshot.names
+            else conform(snapshot.spark.range(0), table.staged_schema)
+        )
+        for table in STAGED_TABLES
+    }
 
 
 def staged_posts(snapshot: Snapshot) -> DataFrame:

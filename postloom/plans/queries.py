@@ -28,7 +28,7 @@ from postloom.model.tables import (
     Table,
 )
 from postloom.operators.dedup import collapse_repeats, surplus_rows
-from postloom.operators.dictionary import build_dictionary, resolve_ids
+from postloom.operators.dictionary import build_dictionary, decode, resolve_ids
 from postloom.operators.frames import union_all
 from postloom.operators.integrity import (
     IntegrityError,
@@ -37,28 +37,17 @@ from postloom.operators.integrity import (
     stub_parents,
 )
 from postloom.operators.joins import lookup
-from postloom.operators.parsing import valid_documents
-from postloom.operators.shredding import count_children, extract, gather, project, unnest_tables
+from postloom.operators.shredding import count_children, extract, gather, unnest_tables
 from postloom.plans import deliveries, exports, importing, listing, loading, repair
 from postloom.scratch import materialize, scratch_folder
 from postloom.session import in_parallel
 from postloom.sources.database import Database, private_database
 from postloom.sources.dataset import STORED_HASHTAGS, Dataset
-from postloom.sources.warehouse import Warehouse, scratch_warehouse
+from postloom.sources.warehouse import scratch_warehouse, working_copy
 
 _CONTEXT_KINDS = {"domain": CONTEXT_DOMAINS, "entity": CONTEXT_ENTITIES}
 
 
-def working_copy(name: str, rows: DataFrame, schema: str) -> Warehouse:
-    """Copy a table into a scratch warehouse, so that a merge leaves the original alone."""
-    warehouse = scratch_warehouse(rows.sparkSession)
-    change = warehouse.begin()
-    change.create(name, schema)
-    change.append(name, rows)
-    change.commit()
-    return warehouse
-
-
 def _post_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).documents(POST_INPUT)
 
@@ -141,9 +130,7 @@ def import_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     change = scratch_warehouse(spark).begin()
     repair.write_hashtags(staged[CONVERSATION_HASHTAGS.name], change)
     change.commit()
-    tags = change.read(HASHTAGS.name).withColumnRenamed("id", "hashtag_id")
-    uses = lookup(change.read(CONVERSATION_HASHTAGS.name), tags, "hashtag_id", "left")
-    return uses.select(*CONVERSATION_HASHTAGS.columns, "tag")
+    return decode(change.read(CONVERSATION_HASHTAGS.name), change.read(HASHTAGS.name))
 
 
 def insert_new_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,13 +169,13 @@ def merge_hashtag_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_conversation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert a delivery's unknown posts and refresh the engagement counts of known ones."""
     data = Dataset(spark, data_dir)
-    parsed = materialize(data.parsed(POST_INPUT))
-    incoming = project(valid_documents(parsed), CONVERSATIONS)
-    change = scratch_warehouse(spark).begin()
-    loading.quarantine(change, POST_INPUT, parsed)
-    merged = change.replace(CONVERSATIONS.name, deliveries.refresh_counts(data.posts(), incoming))
-    change.commit()
-    return merged.select("id", "author_id", "created_at", *ENGAGEMENT_COUNTS, "action")
+    merged = deliveries.upsert_posts(data.posts(), data.lines(POST_INPUT), scratch_warehouse(spark))
+    return (
+        merged.read(CONVERSATIONS.name)
+        .select("id", "author_id", "created_at", *ENGAGEMENT_COUNTS)
+        .join(merged.read(deliveries.POST_CHANGES), "id", "left")
+        .fillna({"action": "unchanged"})
+    )
 
 
 def fill_stub_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postloom.functions.text import overflows
 from postloom.model.documents import Input
-from postloom.model.tables import Field, Table
+from postloom.model.tables import CONTEXT_DICTIONARIES, Field, Table
 from postloom.operators.shapes import Shape
 
 
@@ -43,13 +43,16 @@ def _list_findings(decoded: DataFrame, findings: list[Column]) -> DataFrame:
 
 
 def missing_values(decoded: DataFrame, kind: Input) -> DataFrame:
-    """List the null or absent values of required columns by line and ``pos`` in their array."""
+    """List the null or absent values of required columns by line and ``pos`` in their array.
+
+    The id of a domain or entity is reported once, for the context row that refers to it.
+    """
     return _list_findings(
         decoded,
         [
             _findings(table, field, shape.is_null)
             for table, field, shape in _columns_of(kind)
-            if field.required
+            if field.required and not (table in CONTEXT_DICTIONARIES and field.name == "id")
         ],
     )
 

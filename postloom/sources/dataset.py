@@ -1,8 +1,13 @@
-"""A folder with one ``<table>.parquet`` per raw input, staged table and stored dictionary."""
+"""The tables that queries read, from either of two kinds of folder.
+
+A plain folder has one ``<table>.parquet`` per entry of ``SCHEMAS``. A warehouse offers its staged
+tables, or its published ones in their place, so every report also runs on the result of an import.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +21,10 @@ from postloom.model.tables import (
     Table,
 )
 from postloom.operators.dedup import keep_first
-from postloom.operators.frames import spread_if_few_files
+from postloom.operators.dictionary import decode
+from postloom.operators.frames import conform, spread_if_few_files
 from postloom.operators.parsing import decode_lines, parse_lines, valid_documents
+from postloom.sources.warehouse import Snapshot, Warehouse
 
 STORED_HASHTAGS = "stored_hashtags"
 
@@ -31,18 +38,33 @@ SCHEMAS = {
     CONVERSATION_HASHTAGS.staged_name: f"{CONVERSATION_HASHTAGS.schema}, tag string",
     STORED_HASHTAGS: HASHTAGS.schema,
 }
+_PUBLISHED_AS = {STORED_HASHTAGS: HASHTAGS.name} | {t.staged_name: t.name for t in STAGED_TABLES}
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables in ``folder``. Every method is lazy."""
+    """The tables in ``folder``."""
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if not self._snapshot.version:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self._snapshot.read(name) if name in self._snapshot.names else self._published(name)
+
+    @cached_property
+    def _snapshot(self) -> Snapshot:
+        return Warehouse(self.spark, self.folder).snapshot()
+
+    def _published(self, name: str) -> DataFrame:
+        if _PUBLISHED_AS.get(name) not in self._snapshot.names:
+            raise LookupError(f"the warehouse at {self.folder} has no {name}")
+        rows = self._snapshot.read(_PUBLISHED_AS[name])
+        if name == CONVERSATION_HASHTAGS.staged_name:
+            return decode(rows, self._snapshot.read(HASHTAGS.name))
+        return conform(rows.withColumn("seq", rows["id"]), SCHEMAS[name])
 
     def lines(self, kind: Input) -> DataFrame:
         """Return ``seq`` and ``line`` of a raw input."""

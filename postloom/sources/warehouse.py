@@ -72,6 +72,16 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def working_copy(name: str, rows: DataFrame, schema: str) -> Warehouse:
+    """Copy a table into a scratch warehouse, so that a merge leaves the original alone."""
+    warehouse = scratch_warehouse(rows.sparkSession)
+    change = warehouse.begin()
+    change.create(name, schema)
+    change.append(name, rows)
+    change.commit()
+    return warehouse
+
+
 class Snapshot:
     """The tables of one commit, and the ``progress`` notes that jobs committed with them."""
 
@@ -99,6 +109,11 @@ class Snapshot:
         """Return the rows of a table."""
         return self._scan(name, self.folders(name))
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name in self.names:
+            self.read(name).createOrReplaceTempView(name)
+
     def row_count(self, name: str) -> int:
         """Return the size of a table, from the manifest if it was recorded."""
         recorded = self._tables[name].n_rows

@@ -13,7 +13,7 @@ from postloom.operators.joins import lookup
 from postloom.operators.parsing import parse_lines
 from postloom.operators.shredding import count_children
 from postloom.plans import loading
-from postloom.plans.repair import publish, write_repaired
+from postloom.plans.repair import repair
 from postloom.sources import jsonl
 from postloom.sources.archive import Archive
 from postloom.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -46,11 +46,7 @@ def stage_arriving_posts(
 def publish_staged_posts(authors: Archive, warehouse: Warehouse) -> Snapshot:
     """Load the authors, then repair and publish everything that was staged so far."""
     loading.load_authors(authors, warehouse)
-    change = warehouse.begin()
-    loading.create_post_tables(change)
-    write_repaired(loading.staged_tables(change), change)
-    publish(change)
-    return change
+    return repair(loading.staged_tables(warehouse.snapshot()), warehouse)
 
 
 def summarize_published_posts(snapshot: Snapshot) -> DataFrame:
