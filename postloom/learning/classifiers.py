@@ -6,20 +6,19 @@ on partitioning or on the order in which tasks finish.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.learning.holdout import is_held_out, save_and_reload
+from postloom.learning.common import is_held_out, save_and_reload, word_tokenizer
 from postloom.operators.frames import spread_if_few_files
 from postloom.operators.joins import lookup
 from postloom.operators.ranking import top_overall
 from postloom.scratch import materialize, materialize_measured
 
-WORD = r"[#@]?[\p{L}\p{M}\p{N}_]+"
 MIN_POSTS_PER_WORD = 10
 # A model holds a weight per word and class and is sent to every executor: at most 64 MB.
 MAX_WORDS = 2**15
@@ -27,17 +26,18 @@ MAX_CLASSES = 256
 
 
 def train_classifier(examples: DataFrame, model_folder: str) -> PipelineModel:
-    """Learn ``label``, a class from 0 up, from ``content``, and return the model as saved."""
-    words = RegexTokenizer(inputCol="content", outputCol="words", pattern=WORD, gaps=False)
-    features = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        binary=True,
-        minDF=MIN_POSTS_PER_WORD,
-        vocabSize=MAX_WORDS,
-    )
-    model = Pipeline(stages=[words, features, NaiveBayes()]).fit(examples)
-    return save_and_reload(model, model_folder)
+    """Learn ``label``, a class from 0 up, from ``content``, and return the model as saved.
+
+    If no word is common enough, the model knows only how frequent each class is.
+    """
+    tokenizer = word_tokenizer()
+    tokenized = tokenizer.transform(examples)
+    presence = {"inputCol": "words", "outputCol": "features", "binary": True}
+    words = CountVectorizer(minDF=MIN_POSTS_PER_WORD, vocabSize=MAX_WORDS, **presence).fit(tokenized)
+    if not words.vocabulary:
+        words = CountVectorizerModel.from_vocabulary([""], **presence)
+    classifier = NaiveBayes().fit(words.transform(tokenized))
+    return save_and_reload(PipelineModel([tokenizer, words, classifier]), model_folder)
 
 
 def predict_sensitive(posts: DataFrame, model_folder: str) -> DataFrame:

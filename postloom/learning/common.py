@@ -1,8 +1,9 @@
-"""What the models share: which posts are held out, and how a model is saved."""
+"""What the models share: the held-out posts, what a word is, and how a model is saved."""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import RegexTokenizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +15,12 @@ def is_held_out(post_id: str = "id") -> Column:
     return F.col(post_id) % HOLD_OUT_ONE_IN == 0
 
 
+def word_tokenizer() -> RegexTokenizer:
+    """Split ``content`` into lower-case ``words`` of any script, keeping a leading # or @."""
+    word = r"[#@]?[\p{L}\p{M}\p{N}_]+"
+    return RegexTokenizer(inputCol="content", outputCol="words", pattern=word, gaps=False)
+
+
 def save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:
     """Save a model into a new folder and return what other jobs would load from there."""
     model.save(folder)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.analytics.references import reference_flags
-from postloom.learning.holdout import is_held_out, save_and_reload
+from postloom.learning.common import is_held_out, save_and_reload
 from postloom.model.tables import PROFILE_COUNTS, QUOTE, REPLY, REPOST
 from postloom.operators.joins import lookup
 from postloom.scratch import materialize_measured

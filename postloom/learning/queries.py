@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postloom.learning import classifiers, likes, recommender, segments, topics
-from postloom.learning.holdout import is_held_out
+from postloom.learning.common import is_held_out
 from postloom.model.tables import AUTHORS, CONTEXT_ANNOTATIONS, CONVERSATION_HASHTAGS, REFERENCES
 from postloom.scratch import scratch_folder
 from postloom.sources.dataset import Dataset

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.learning.classifiers import WORD
-from postloom.learning.holdout import save_and_reload
+from postloom.learning.common import save_and_reload, word_tokenizer
 from postloom.operators.frames import spread_if_few_files
 from postloom.operators.joins import lookup
 from postloom.scratch import materialize, materialize_measured
@@ -31,7 +30,7 @@ def discover_topics(
 
     All three are null for a post without any word of the vocabulary.
     """
-    tokenizer = RegexTokenizer(inputCol="content", outputCol="words", pattern=WORD, gaps=False)
+    tokenizer = word_tokenizer()
     texts = materialize(
         tokenizer.transform(posts).select("id", "language", F.array_distinct("words").alias("words"))
     )
@@ -59,7 +58,7 @@ def discover_topics(
         .select("id", weights.alias("weights"))
         .withColumn("weight", F.expr("array_max(array_remove(weights, 0D))"))
         .withColumn("topic", F.expr("int(array_position(weights, weight) - 1)"))
-        .select("id", "topic", "weight", F.split(leading[F.col("topic")], " ").alias("leading_words"))
+        .select("id", "topic", "weight", F.split(F.get(leading, "topic"), " ").alias("leading_words"))
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postloom.learning import classifiers, likes, queries
-from postloom.learning.holdout import is_held_out
+from postloom.learning.common import is_held_out
 from postloom.model.tables import AUTHORS, PROFILE_COUNTS, REFERENCES
 from postloom.sources.dataset import Dataset
 from tests.datasets import rows_of, run_sql
