@@ -58,7 +58,7 @@ def author_retention(posts: DataFrame) -> DataFrame:
     active = posts.select("author_id", utc_week("created_at").alias("week")).distinct()
     return (
         active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("author_id")))
-        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+        .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS week_no"))
         .agg(F.count("*").alias("n_authors"))
         .withColumn(
             "share", F.col("n_authors") / F.max("n_authors").over(Window.partitionBy("cohort_week"))

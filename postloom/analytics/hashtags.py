@@ -46,14 +46,9 @@ def daily_trending(
     return best.select("day", "rank", "tag", "n_posts", "n_prior", "score")
 
 
-def tag_baskets(uses: DataFrame) -> DataFrame:
-    """Store each post's distinct tags as the ``basket, item`` rows of ``repeated_pairs``."""
-    return materialize(tagged(uses).selectExpr("conversation_id AS basket", "tag AS item").distinct())
-
-
 def hashtag_pairs(uses: DataFrame) -> DataFrame:
     """Find the tags that share two or more posts, and how much more often than by chance."""
-    members = tag_baskets(uses)
+    members = materialize(tagged(uses).drop("id").distinct().toDF("basket", "item"))
     n_tagged = members.select("basket").distinct().count()
     posts_per_tag = members.groupBy("item").agg(F.count("*").cast("double"))
     described = pairs = materialize(repeated_pairs(members).toDF("tag_a", "tag_b", "n_posts"))

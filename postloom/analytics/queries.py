@@ -138,10 +138,10 @@ def approx_like_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the authors, parent posts, subjects and tags that hold 1% of their table or more."""
     data = Dataset(spark, data_dir)
-    columns = {
+    keys = {
         "author_id": CONVERSATIONS,
         "parent_id": REFERENCES,
         "context_entity_id": CONTEXT_ANNOTATIONS,
         "tag": CONVERSATION_HASHTAGS,
     }
-    return union_all(estimates.hot_keys(data.staged(table), name) for name, table in columns.items())
+    return union_all(estimates.hot_keys(data.staged(table), key) for key, table in keys.items())

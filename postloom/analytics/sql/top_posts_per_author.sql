@@ -4,5 +4,6 @@ SELECT author_id,
 FROM (SELECT *, list_sum([0, retweet_count, reply_count, like_count, quote_count])::BIGINT
                     AS engagement
       FROM posts)
-WHERE id NOT IN (SELECT conversation_id FROM staged_conversation_references WHERE type = 'retweeted')
+WHERE id NOT IN (SELECT conversation_id FROM staged_conversation_references
+                 WHERE type = 'retweeted')
 QUALIFY rank <= 3

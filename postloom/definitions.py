@@ -26,7 +26,8 @@ def definitions(package: str) -> dict[str, str]:
         return [view for name in read for view in (*needed_by(views[name]), name)]
 
     def complete(sql: str) -> str:
-        parts = [f"{name} AS MATERIALIZED (\n{views[name]})" for name in dict.fromkeys(needed_by(sql))]
+        needed = dict.fromkeys(needed_by(sql))
+        parts = [f"{name} AS MATERIALIZED (\n{views[name]})" for name in needed]
         return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{sql})" if parts else sql
 
     return {name: complete(sql) for name, sql in _statements(package).items()}

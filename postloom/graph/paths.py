@@ -9,29 +9,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.operators.frames import union_all
+from postloom.operators.frames import fits_broadcast, union_all
 from postloom.operators.joins import lookup
-from postloom.scratch import materialize_measured
+from postloom.scratch import materialize, materialize_measured
 
+# Once all pointers fit a broadcast, a further skip costs no shuffle, so a pass makes several.
+_BROADCAST_SKIPS = 5
 # Only a pointer that circles in a cycle gets this far. It is dropped before its count overflows.
 _MAX_STEPS = 2**61
 
 
-def _first_steps(edges: DataFrame) -> DataFrame:
-    """Turn edges into pointers that have ``arrived`` if their target leads no further."""
+def _flag_arrivals(pointers: DataFrame, edges: DataFrame) -> DataFrame:
+    """Mark ``node, target, steps`` pointers as ``arrived`` if no edge leaves their target."""
     leading_on = edges.selectExpr("node AS target", "false AS arrived").distinct()
-    return lookup(edges, leading_on, "target", "left").selectExpr(
-        "node", "target", "1L AS steps", "coalesce(arrived, true) AS arrived"
-    )
+    return lookup(pointers, leading_on, "target", "left").fillna({"arrived": True})
 
 
-def _advance(pointers: DataFrame, onward: DataFrame) -> DataFrame:
+def _advance(pointers: DataFrame, onward: DataFrame, how: str = "inner") -> DataFrame:
     """Extend every pointer by the ``onward`` pointers of its target."""
-    return lookup(
-        pointers.selectExpr("node", "target AS via", "steps AS taken"),
-        onward.withColumnRenamed("node", "via"),
+    matched = lookup(
+        pointers.selectExpr("node", "target AS via", "steps AS taken", "arrived AS had_arrived"),
+        onward.selectExpr("node AS via", "target", "steps", "arrived"),
         "via",
-    ).selectExpr("node", "target", "taken + steps AS steps", "arrived")
+        how,
+    )
+    return matched.selectExpr(
+        "node",
+        "coalesce(target, via) AS target",
+        "taken + coalesce(steps, 0) AS steps",
+        "coalesce(arrived, had_arrived) AS arrived",
+    )
 
 
 def find_roots(edges: DataFrame) -> DataFrame:
@@ -40,40 +47,59 @@ def find_roots(edges: DataFrame) -> DataFrame:
     Roots themselves get no row, and neither do nodes that lead into a cycle: they are what is
     left once a pass brings no node to its root. A node that has arrived is never written again.
     """
-    tally = F.array(F.count_if("arrived"), F.count_if(~F.col("arrived")))
-    pointers, (n_arrived, n_under_way) = materialize_measured(_first_steps(edges), tally)
-    arrived = [pointers.where("arrived")]
-    while n_arrived and n_under_way:
-        under_way = pointers.where("NOT arrived")
-        advanced = _advance(under_way, union_all([*arrived, under_way]))
-        pointers, (n_arrived, n_under_way) = materialize_measured(advanced, tally)
+    tally = F.expr("array(count_if(arrived), count_if(NOT arrived))")
+    moved = _flag_arrivals(edges.selectExpr("node", "target", "1L AS steps"), edges)
+    arrived = []
+    while True:
+        pointers, (n_arrived, n_under_way) = materialize_measured(moved, tally)
         arrived.append(pointers.where("arrived"))
-    return union_all(arrived).selectExpr("node", "target AS root", "steps AS depth")
+        if not (n_arrived and n_under_way):
+            return union_all(arrived).selectExpr("node", "target AS root", "steps AS depth")
+        moved, onward = pointers.where("NOT arrived"), union_all([*arrived[:-1], pointers])
+        for how in ["left"] * _BROADCAST_SKIPS if fits_broadcast(onward) else ["inner"]:
+            moved = _advance(moved, onward, how)
 
 
 def find_sinks(edges: DataFrame) -> DataFrame:
-    """Return ``node, sink, distance`` for every end that a node's stored edges lead to.
+    """Return ``node, sink, distance`` for every end that a node's stored, distinct edges lead to.
+
+    Most nodes have one edge. They are first traced to the next sink or fork, which leaves a much
+    smaller graph of forks, and finally inherit the sinks of their fork.
+    """
+    ways = materialize(
+        edges.groupBy("node").agg(F.min("target").alias("target"), F.expr("count(*) > 1 AS forks"))
+    )
+    traced = find_roots(ways.where("NOT forks")).toDF("node", "target", "steps")
+    chains = materialize(_flag_arrivals(traced, ways))
+    branches = lookup(edges, ways.where("forks").select("node"), "node", "left_semi")
+    first_steps = _flag_arrivals(branches.selectExpr("node", "target", "1L AS steps"), ways)
+    forks = _settle(_advance(first_steps, chains, "left"))
+    inherited = _advance(chains.where("NOT arrived"), forks)
+    reached = union_all([chains.where("arrived"), forks, inherited])
+    return reached.selectExpr("node", "target AS sink", "steps AS distance")
+
+
+def _settle(pointers: DataFrame) -> DataFrame:
+    """Return the shortest arrived pointers of nodes that may have several.
 
     Every pass pulls in the sinks known at each target. A pointer skips ahead only if its target
     has a single way left to go, so pointers never multiply, however densely paths fork and meet.
     The distances are shortest once a pass improves none, also in the presence of cycles.
     """
-    state, n_improved = materialize_measured(_first_steps(edges), F.count_if("arrived"))
-    while n_improved:
-        reached = state.where("arrived").select("node", "target", "steps", "arrived")
-        under_way = state.where("NOT arrived")
-        skips = under_way.groupBy("node").agg(
+    tally = F.expr("array(count_if(arrived AND NOT steps <=> known), count_if(NOT arrived))")
+    candidates = pointers.withColumn("known", F.lit(None).cast("bigint"))
+    while True:
+        shortest = candidates.groupBy("node", "target", "arrived").agg(
+            F.min("steps").alias("steps"), F.min("known").alias("known")
+        )
+        state, (n_improved, n_under_way) = materialize_measured(shortest, tally)
+        reached, under_way = state.where("arrived").drop("known"), state.where("NOT arrived")
+        if not (n_improved and n_under_way):
+            return reached
+        skips = under_way.groupBy("node", "arrived").agg(
             F.expr("IF(count(*) = 1, min(target), node) AS target"),
             F.expr("IF(count(*) = 1, min(steps), 0) AS steps"),
-            F.lit(False).alias("arrived"),
-        )
-        advanced = _advance(under_way, reached.unionByName(skips)).where("node <> target")
-        shortest = (
-            union_all([reached.withColumn("known", F.col("steps")), advanced])
-            .where(F.col("steps") < _MAX_STEPS)
-            .groupBy("node", "target", "arrived")
-            .agg(F.min("steps").alias("steps"), F.min("known").alias("known"))
         )
-        improved = F.expr("count_if(arrived AND NOT steps <=> known)")
-        state, n_improved = materialize_measured(shortest, improved)
-    return state.where("arrived").selectExpr("node", "target AS sink", "steps AS distance")
+        moved = _advance(under_way, reached.unionByName(skips))
+        useful = moved.where(f"node <> target AND steps < {_MAX_STEPS}")
+        candidates = union_all([reached.withColumn("known", F.col("steps")), useful])

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from postloom.learning.common import is_held_out, save_and_reload, word_tokenizer
 from postloom.operators.frames import spread_if_few_files
 from postloom.operators.joins import lookup
-from postloom.operators.ranking import top_overall
 from postloom.scratch import materialize, materialize_measured
 
 MIN_POSTS_PER_WORD = 10
@@ -33,7 +32,8 @@ def train_classifier(examples: DataFrame, model_folder: str) -> PipelineModel:
     tokenizer = word_tokenizer()
     tokenized = tokenizer.transform(examples)
     presence = {"inputCol": "words", "outputCol": "features", "binary": True}
-    words = CountVectorizer(minDF=MIN_POSTS_PER_WORD, vocabSize=MAX_WORDS, **presence).fit(tokenized)
+    common = CountVectorizer(minDF=MIN_POSTS_PER_WORD, vocabSize=MAX_WORDS, **presence)
+    words = common.fit(tokenized)
     if not words.vocabulary:
         words = CountVectorizerModel.from_vocabulary([""], **presence)
     classifier = NaiveBayes().fit(words.transform(tokenized))
@@ -64,8 +64,8 @@ def predict_domain(posts: DataFrame, contexts: DataFrame, model_folder: str) ->
     texts = spread_if_few_files(materialize(texts), "id")
     is_training = F.col("annotated") & ~is_held_out()
     examples = lookup(domains, texts.where(is_training), "id")
-    ranked = top_overall(examples.groupBy("domain").count(), [F.desc("count"), "domain"], MAX_CLASSES)
-    classes = [row.domain for row in ranked.orderBy("rank").collect()]
+    ranked = examples.groupBy("domain").count().orderBy(F.desc("count"), "domain")
+    classes = [row.domain for row in ranked.take(MAX_CLASSES)]
     known = F.lit(classes).cast("array<bigint>")
     asked = texts.where(~is_training)
     if len(classes) > 1:

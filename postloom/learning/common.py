@@ -1,10 +1,10 @@
-"""What the models share: the held-out posts, what a word is, and how a model is saved."""
+"""What the models share: held-out posts, words, repeatable draws and saving."""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import RegexTokenizer
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOLD_OUT_ONE_IN = 5
@@ -21,6 +21,12 @@ def word_tokenizer() -> RegexTokenizer:
     return RegexTokenizer(inputCol="content", outputCol="words", pattern=word, gaps=False)
 
 
+def in_fixed_order(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Lay rows out by their content, so that seeded draws repeat in reruns and retried tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique_column).sortWithinPartitions(unique_column)
+
+
 def save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:
     """Save a model into a new folder and return what other jobs would load from there."""
     model.save(folder)

@@ -43,10 +43,9 @@ def predict_likes(
         "contains(content, '#') AS has_tag",
     )
     profiles = authors.select(F.col("id").alias("author_id"), *PROFILE_COUNTS)
-    described = liked.join(reference_flags(references), "id", "left")
-    facts, n_training = materialize_measured(
-        lookup(described, profiles, "author_id", "left", keys_from=posts), F.count_if(~is_held_out())
-    )
+    typed = liked.join(reference_flags(references), "id", "left")
+    described = lookup(typed, profiles, "author_id", "left", keys_from=posts)
+    facts, n_training = materialize_measured(described, F.count_if(~is_held_out()))
     examples = facts.selectExpr(
         "id", "actual", *(f"double({sql}) AS {name}" for name, sql in _FEATURES.items())
     )
@@ -57,5 +56,6 @@ def predict_likes(
         VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
         LinearRegression(labelCol="actual", solver="normal", regParam=0.001),
     ]
-    model = save_and_reload(Pipeline(stages=stages).fit(examples.where(~is_held_out())), model_folder)
+    trained = Pipeline(stages=stages).fit(examples.where(~is_held_out()))
+    model = save_and_reload(trained, model_folder)
     return model.transform(asked).selectExpr("id", "actual", "greatest(prediction, 0) AS predicted")

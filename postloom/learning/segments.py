@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.learning.common import in_fixed_order
 from postloom.model.tables import PROFILE_COUNTS
 from postloom.operators.frames import union_all
 
@@ -14,8 +15,7 @@ from postloom.operators.frames import union_all
 def segment_authors(authors: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     """Add a ``segment`` by the logarithms of the four profile counts.
 
-    An author with a null or negative count is not ``usable`` and gets none. The first centres are
-    drawn per partition, so points are put in a fixed order that no file layout affects.
+    An author with a null or negative count is not ``usable`` and gets none.
     """
     usable = F.expr(" AND ".join(f"coalesce({name} >= 0, false)" for name in PROFILE_COUNTS))
     flagged = authors.select("id", *PROFILE_COUNTS, usable.alias("usable"))
@@ -23,8 +23,7 @@ def segment_authors(authors: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     if counts.isEmpty():
         return flagged.withColumn("segment", F.lit(None).cast("int"))
     point = array_to_vector(F.array(*map(F.log1p, PROFILE_COUNTS))).alias("features")
-    partitions = int(authors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    training = counts.repartition(partitions, "id").sortWithinPartitions("id").select(point)
+    training = in_fixed_order(counts, "id").select(point)
     model = KMeans(k=k, seed=seed, predictionCol="segment", maxIter=50, tol=0.005).fit(training)
     segmented = model.transform(counts.select("*", point)).drop("features")
     return union_all([segmented, flagged.where("NOT usable")])

@@ -4,98 +4,89 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.learning.common import save_and_reload, word_tokenizer
-from postloom.operators.frames import spread_if_few_files
+from postloom.learning.common import in_fixed_order, word_tokenizer
+from postloom.operators.frames import conform, spread_if_few_files, union_all
 from postloom.operators.joins import lookup
-from postloom.scratch import materialize, materialize_measured
+from postloom.scratch import materialize_measured
 
-MAX_WORDS = 20_000
-MIN_POSTS_PER_WORD = 5
+# The model is a matrix of topics by words that is sent to every executor in each iteration.
+MAX_WORDS = 10_000
+MIN_POSTS_PER_WORD = 20
 LEADING_WORDS = 10
-# A filler word is in this share of one language's posts, and hardly occurs in other languages.
-_FILLER_SHARE = 0.005
-_FILLER_CONCENTRATION = 0.9
+# A stop word is in a large share of all posts, or in some share of the posts of one language while
+# most of its occurrences are in that language.
+_STOP_WORD = "overall_share > 0.1 OR (language_share > 0.005 AND concentration > 0.9)"
 _POSTS_PER_POOL = 50
 
 
 def discover_topics(
-    posts: DataFrame, model_folder: str, k: int = 20, iterations: int = 30, seed: int = 1
+    posts: DataFrame, model_folder: str, k: int = 20, iterations: int = 20, seed: int = 1
 ) -> DataFrame:
     """Give every post its main ``topic``, the topic's ``weight`` in it and its ``leading_words``.
 
-    All three are null for a post without any word of the vocabulary.
+    All three are null for a post without any word of the vocabulary. The online optimizer goes
+    through the posts about three times, in ``iterations`` mini-batches.
     """
     tokenizer = word_tokenizer()
-    texts = materialize(
-        tokenizer.transform(posts).select("id", "language", F.array_distinct("words").alias("words"))
-    )
+    texts = tokenizer.transform(posts).selectExpr("id", "language", "array_distinct(words) words")
+    texts, n_posts = materialize_measured(texts, F.count("*"))
     texts = spread_if_few_files(texts, "id")
-    vocabulary, n_words = materialize_measured(_vocabulary(texts), F.count("*"))
-    if not n_words:
-        return texts.selectExpr(
-            "id",
-            "int(NULL) AS topic",
-            "double(NULL) AS weight",
-            "CAST(NULL AS array<string>) AS leading_words",
-        )
-    pools = _pools(texts, vocabulary)
-    counter = CountVectorizer(inputCol="words", outputCol="features").fit(pools)
-    topics = LDA(
-        k=k, maxIter=iterations, seed=seed, subsamplingRate=0.2, learningOffset=2.0
-    ).fit(counter.transform(pools))
-    save_and_reload(PipelineModel([tokenizer, counter, topics]), model_folder)
-    terms = counter.vocabulary
+    vocabulary = _vocabulary(texts, n_posts)
+    if not vocabulary:
+        return conform(texts, "id bigint, topic int, weight double, leading_words array<string>")
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    optimizer = LDA(
+        k=k, maxIter=iterations, subsamplingRate=min(3 / iterations, 1), learningOffset=2, seed=seed
+    )
+    topics = optimizer.fit(counter.transform(_pools(texts)))
+    PipelineModel([tokenizer, counter, topics]).save(model_folder)
     described = topics.describeTopics(LEADING_WORDS).orderBy("topic").collect()
-    leading = F.lit([" ".join(terms[index] for index in row.termIndices) for row in described])
-    weights = vector_to_array(F.col("topicDistribution"))
+    leading = F.lit([" ".join(vocabulary[index] for index in row.termIndices) for row in described])
     return (
         topics.transform(counter.transform(texts))
-        .select("id", weights.alias("weights"))
+        .select("id", vector_to_array(F.col("topicDistribution")).alias("weights"))
         .withColumn("weight", F.expr("array_max(array_remove(weights, 0D))"))
-        .withColumn("topic", F.expr("int(array_position(weights, weight) - 1)"))
-        .select("id", "topic", "weight", F.split(F.get(leading, "topic"), " ").alias("leading_words"))
+        .selectExpr("id", "int(array_position(weights, weight) - 1) AS topic", "weight")
+        .withColumn("leading_words", F.split(F.get(leading, "topic"), " "))
     )
 
 
-def _vocabulary(texts: DataFrame) -> DataFrame:
-    """Choose the most common words that are neither user names nor one language's filler."""
+def _vocabulary(texts: DataFrame, n_posts: int) -> list[str]:
+    """Choose the most common words that are neither user names nor stop words."""
     languages = texts.groupBy("language").agg(F.count("*").alias("language_posts"))
     counts = texts.select("language", F.explode("words").alias("word")).groupBy("language", "word")
-    return (
-        lookup(counts.count().where("word NOT LIKE '@%'"), languages, "language")
+    ranked = (
+        lookup(counts.count().where("word NOT LIKE '@%'"), languages, "language", keys_from=texts)
         .groupBy("word")
         .agg(
             F.sum("count").alias("n_posts"),
+            (F.sum("count") / n_posts).alias("overall_share"),
+            F.max(F.col("count") / F.col("language_posts")).alias("language_share"),
             (F.max("count") / F.sum("count")).alias("concentration"),
-            F.max(F.col("count") / F.col("language_posts")).alias("share"),
         )
-        .where(F.col("n_posts") >= MIN_POSTS_PER_WORD)
-        .where(f"share < {_FILLER_SHARE} OR concentration < {_FILLER_CONCENTRATION}")
+        .where(f"n_posts >= {MIN_POSTS_PER_WORD} AND NOT ({_STOP_WORD})")
         .orderBy(F.desc("n_posts"), "word")
-        .limit(MAX_WORDS)
-        .select("word")
     )
+    return [row.word for row in ranked.take(MAX_WORDS)]
 
 
-def _pools(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _pools(texts: DataFrame) -> DataFrame:
     """Merge posts with the same first hashtag into longer training documents of bounded size.
 
     Single posts are too short to show which words belong together (Mehrotra and others, 2013).
     """
-    keyed = texts.selectExpr(
-        "id", "words", "coalesce(get(filter(words, word -> word LIKE '#%'), 0), string(id)) AS pool"
-    )
-    sizes = keyed.groupBy("pool").agg(F.ceil(F.count("*") / _POSTS_PER_POOL).alias("n_parts"))
+    keyed = texts.selectExpr("id", "words", "get(filter(words, word -> word LIKE '#%'), 0) AS tag")
+    tagged = keyed.where("tag IS NOT NULL")
+    sizes = tagged.groupBy("tag").agg(F.ceil(F.count("*") / _POSTS_PER_POOL).alias("n_pools"))
     pooled = (
-        lookup(keyed, sizes, "pool")
-        .selectExpr("pool", "pmod(xxhash64(id), n_parts) AS part", "explode(words) AS word")
-        .join(F.broadcast(vocabulary), "word", "left_semi")
-        .groupBy("pool", "part")
-        .agg(F.collect_list("word").alias("words"))
+        lookup(tagged, sizes, "tag")
+        .groupBy("tag", F.pmod(F.xxhash64("id"), "n_pools"))
+        .agg(F.min("id").alias("id"), F.flatten(F.collect_list("words")).alias("words"))
     )
-    return spread_if_few_files(materialize(pooled), "pool")
+    documents = union_all([pooled, keyed.where("tag IS NULL")]).select("id", "words")
+    return in_fixed_order(documents, "id")

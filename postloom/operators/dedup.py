@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postloom.operators.frames import fits_broadcast
 from postloom.operators.joins import lookup
 
 
@@ -57,7 +58,8 @@ def surplus_rows(rows: DataFrame, key: str, order: str = "seq") -> DataFrame:
     originals = duplicate_groups(rows, key, order).select(
         F.col("first_row").alias(order), F.col("n_rows").alias("n_copies")
     )
-    kept = rows.join(originals, order).select(key, F.struct(*rows.columns).alias("kept"), "n_copies")
+    whole_row = F.struct(*rows.columns).alias("kept")
+    kept = rows.join(originals, order).select(key, whole_row, "n_copies")
     return lookup(rows, kept, key).where(F.col(order) != F.col("kept")[order])
 
 
@@ -72,5 +74,11 @@ def collapse_repeats(rows: DataFrame) -> DataFrame:
 
 
 def new_rows(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Return what an insert that ignores conflicts adds. ``incoming`` has one row per key."""
-    return incoming.join(stored.select(key).distinct(), key, "left_anti")
+    """Return what an insert that ignores conflicts adds. ``incoming`` has one row per key.
+
+    The keys of a small insert are sent to a large table, so that the table is never shuffled.
+    """
+    known, offered = stored.select(key), incoming.select(key)
+    if not fits_broadcast(known) and fits_broadcast(offered):
+        known = known.join(offered, key, "left_semi")
+    return incoming.join(known.distinct(), key, "left_anti")

@@ -36,10 +36,22 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     )
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread_if_few_files(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Give every core a share of costly per-row work when there are fewer files than cores.
+    """Give every core a share of costly per-row work on input from a few small files.
 
-    Input from many files is already spread and is not shuffled.
+    Input with a file or a full split for every core is already spread and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, unique_column)
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    full_splits = _estimated_bytes(rows) // spark._jconf.filesMaxPartitionBytes()
+    is_spread = max(len(rows.inputFiles()), full_splits) >= cores
+    return rows if is_spread else rows.repartition(cores, unique_column)

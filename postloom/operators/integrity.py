@@ -117,7 +117,8 @@ def _claims(rows: DataFrame, table: Table, spaces: list[str], bits: dict[str, in
             faults.append(f"IF({too_long}, {bit('max length', field)}, 0)")
         if field.references in spaces:
             needs_parent = f"IF({field.name} IS NULL, 0, {bit('foreign key', field)})"
-            claims.append(f"{spaces.index(field.references)}, {field.name}, 0L, NULL, {needs_parent}")
+            parent = f"{spaces.index(field.references)}, {field.name}"
+            claims.append(f"{parent}, 0L, NULL, {needs_parent}")
     own = f"{spaces.index(table.name)}, id, {' | '.join(faults)}"
     claims.append(f"{own}, {bit('primary key', table.fields[0])}, 0L")
     columns = ", ".join(["space", "id", *_MASKS])

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postloom.operators.frames import fits_broadcast
 from postloom.operators.sketches import frequent_values
 
 MAX_HOT_KEYS = 1_000
@@ -21,12 +22,6 @@ MIN_HOT_ROWS = 1_000
 PIECES_PER_PARTITION = 8
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def lookup(
     rows: DataFrame,
     parents: DataFrame,

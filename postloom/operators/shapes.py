@@ -60,11 +60,11 @@ def is_object(tree: Column) -> Column:
 
 def _container_fault(tree: Column, kind: str, judge: Callable[[Column], Column]) -> Column:
     """Unpack a variant and judge its content. Passing it through a lambda unpacks it only once."""
-    unpacked = F.array(F.try_variant_get(tree, "$", kind))
-    faults = F.transform(
-        unpacked, lambda inner: F.when(inner.isNull(), Fault.BAD_VALUE.value).otherwise(judge(inner))
-    )
-    return faults[0]
+
+    def fault(content: Column) -> Column:
+        return F.when(content.isNull(), Fault.BAD_VALUE.value).otherwise(judge(content))
+
+    return F.transform(F.array(F.try_variant_get(tree, "$", kind)), fault)[0]
 
 
 class Shape:
@@ -215,9 +215,8 @@ class Array(Shape):
         return F.array_min(F.transform(raw, judge))
 
     def structure_fault(self, tree: Column) -> Column:
-        return _container_fault(
-            tree, _ARRAY, lambda items: F.array_min(F.transform(items, self.element.structure_fault))
-        )
+        judge = self.element.structure_fault
+        return _container_fault(tree, _ARRAY, lambda items: F.array_min(F.transform(items, judge)))
 
     def stored(self, raw: Column) -> Column:
         return F.transform(raw, self.element.stored)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,13 +11,11 @@ from postloom.model.documents import AUTHOR, AUTHOR_INPUT, POST, POST_INPUT, Inp
 from postloom.model.tables import AUTHORS, CHILD_TABLES, CONVERSATIONS, POST_TABLES, STAGED_TABLES
 from postloom.operators.dedup import keep_first, new_rows
 from postloom.operators.frames import conform, labelled, union_all
-from postloom.operators.numbering import number_rows
 from postloom.operators.parsing import rejected_lines, valid_documents
 from postloom.operators.shredding import count_children, project, shred
-from postloom.scratch import temporary_tables
+from postloom.scratch import materialize_parts, temporary_tables
 from postloom.session import in_parallel
-from postloom.sources import jsonl
-from postloom.sources.archive import Archive, fingerprint, parse_archive
+from postloom.sources.archive import Archive, fingerprint, numbered_lines, parse_archive
 from postloom.sources.warehouse import Snapshot, Transaction, Warehouse
 
 BATCH_LINES = 10_000
@@ -37,16 +34,11 @@ def first_profiles(parsed: DataFrame) -> DataFrame:
     return keep_first(project(valid_documents(parsed), AUTHORS), "id")
 
 
-def stage_authors(change: Transaction, parsed: DataFrame) -> DataFrame:
-    """Insert the authors whose ids are not staged yet, and return them. Staged rows always win."""
+def stage_authors(change: Transaction, parsed: DataFrame) -> None:
+    """Insert the authors whose ids are not staged yet. Staged rows always win."""
     change.create(AUTHORS.staged_name, AUTHORS.staged_schema)
     unknown = new_rows(change.read(AUTHORS.staged_name), first_profiles(parsed), "id")
-    inserted, _ = in_parallel(
-        change.spark,
-        partial(change.append, AUTHORS.staged_name, unknown),
-        partial(quarantine, change, AUTHOR_INPUT, parsed),
-    )
-    return inserted
+    change.append(AUTHORS.staged_name, unknown)
 
 
 def create_post_tables(change: Transaction) -> None:
@@ -103,24 +95,27 @@ def staged_children(snapshot: Snapshot) -> DataFrame:
 
 def load_authors(archive: Archive, warehouse: Warehouse) -> DataFrame:
     """Add an archive's unknown authors and return the whole table. A second load adds nothing."""
-    with temporary_tables(warehouse.spark):
-        change = warehouse.begin()
-        stage_authors(change, parse_archive(warehouse.spark, archive, AUTHOR))
-        change.commit()
+    spark, change = warehouse.spark, warehouse.begin()
+    with temporary_tables(spark):
+        parsed = parse_archive(spark, archive, AUTHOR)
+        in_parallel(
+            spark,
+            partial(stage_authors, change, parsed),
+            partial(quarantine, change, AUTHOR_INPUT, parsed),
+        )
+    change.commit()
     return change.read(AUTHORS.staged_name).select(*AUTHORS.columns)
 
 
 def load_conversations(archive: Archive, warehouse: Warehouse) -> Snapshot:
     """Stage a post archive in one commit. Loading it again changes nothing."""
-    spark = warehouse.spark
-    identity = fingerprint(spark, archive)
-    change = warehouse.begin()
-    if _progress(change, identity):
-        return load_conversations_in_batches(archive, warehouse)
-    with temporary_tables(spark):
-        stage_posts(change, parse_archive(spark, archive, POST))
-    change.progress["post_load"] = {"archive": identity, "complete": True}
-    change.commit()
+    change = _begin_load(archive, warehouse)
+    if _lines_left(change):
+        with temporary_tables(warehouse.spark):
+            if post_lines_loaded(change):
+                archive = _unloaded_lines(archive, change).drop("line_no")
+            stage_posts(change, parse_archive(warehouse.spark, archive, POST))
+        change.commit()
     return change
 
 
@@ -129,50 +124,41 @@ def load_conversations_in_batches(
 ) -> Snapshot:
     """Stage a post archive with a commit per ``batch_lines`` lines, resuming after the last one.
 
-    A batch's tables and the note of how far it reached are one commit, so a stop at any point
-    neither loses, repeats nor renumbers rows. Choose batches large enough to fill the cluster.
+    Every line becomes one staged or quarantined row, so the committed tables themselves tell where
+    to resume, and a stop at any point neither loses, repeats nor renumbers rows. The archive is cut
+    up once and a batch reads only its own lines. Choose batches large enough to fill the cluster.
     """
     if batch_lines < 1:
         raise ValueError("batch_lines must be positive")
-    spark = warehouse.spark
-    identity = fingerprint(spark, archive)
-    change = warehouse.begin()
-    progress = _progress(change, identity)
-    if progress.get("complete"):
+    spark, change = warehouse.spark, _begin_load(archive, warehouse)
+    if not _lines_left(change):
         return change
+    batch_no = F.expr(f"(line_no - {post_lines_loaded(change) + 1}) div {batch_lines}")
     with temporary_tables(spark):
-        lines = jsonl.read_lines(spark, archive) if isinstance(archive, str) else archive
-        remaining = _after(lines, progress.get("last_seq"))
-        for last_seq in _batch_ends(remaining, batch_lines):
-            batch = remaining.where(F.col("seq") <= last_seq)
+        for batch in materialize_parts(_unloaded_lines(archive, change), batch_no):
             with temporary_tables(spark):
-                stage_posts(change, parse_archive(spark, batch, POST))
-            change.progress["post_load"] = {"archive": identity, "last_seq": last_seq}
+                stage_posts(change, parse_archive(spark, batch.drop("line_no"), POST))
             change.commit()
-            remaining = _after(lines, last_seq)
-    create_post_tables(change)
-    change.progress["post_load"] = {"archive": identity, "complete": True}
-    change.commit()
     return change
 
 
-def _progress(snapshot: Snapshot, identity: str) -> dict:
-    """Return how far this archive was loaded. The ``seq`` of two archives must not be mixed."""
-    progress = snapshot.progress.get("post_load", {})
-    if progress.get("archive") == identity:
-        return progress
-    if post_lines_loaded(snapshot):
-        raise ValueError("other posts are staged here; add further archives with append_delivery")
-    return {}
+def _begin_load(archive: Archive, warehouse: Warehouse) -> Transaction:
+    """Create the staged tables for one archive. The ``seq`` of two must not be mixed."""
+    identity = fingerprint(warehouse.spark, archive)
+    change = warehouse.begin()
+    if change.progress.get("post_archive") != identity:
+        if post_lines_loaded(change):
+            raise ValueError("other posts are staged here; add more with append_delivery")
+        change.progress["post_archive"] = identity
+        create_post_tables(change)
+        change.commit()
+    return change
 
 
-def _after(lines: DataFrame, seq: int | None) -> DataFrame:
-    return lines if seq is None else lines.where(F.col("seq") > seq)
+def _lines_left(snapshot: Snapshot) -> int:
+    return snapshot.progress["post_archive"]["n_lines"] - post_lines_loaded(snapshot)
 
 
-def _batch_ends(lines: DataFrame, batch_lines: int) -> Iterator[int]:
-    """Yield the highest ``seq`` of each batch, in order."""
-    numbered = number_rows(lines.select("seq"), "seq", "line_no")
-    batches = numbered.groupBy(F.expr(f"(line_no - 1) div {batch_lines}"))
-    ends = batches.agg(F.max("seq").alias("seq")).orderBy("seq")
-    return (row.seq for row in ends.toLocalIterator())
+def _unloaded_lines(archive: Archive, snapshot: Snapshot) -> DataFrame:
+    numbered = numbered_lines(snapshot.spark, archive)
+    return numbered.where(F.col("line_no") > post_lines_loaded(snapshot))

@@ -299,6 +299,7 @@ def export_conversation_documents(spark: SparkSession, data_dir: str) -> DataFra
 
 def sample_related_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a tenth of the posts with everything they refer to, and count each one's children."""
-    sample = exports.write_sample(Dataset(spark, data_dir).staged_tables(), scratch_warehouse(spark))
+    staged = Dataset(spark, data_dir).staged_tables()
+    sample = exports.write_sample(staged, scratch_warehouse(spark))
     posts = sample.read(CONVERSATIONS.name).select("id", "author_id")
     return count_children(posts, {table: sample.read(table.name) for table in CHILD_TABLES})

@@ -2,35 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import IntegralType, StringType, StructField, TimestampType
+
+from postloom.operators.frames import union_all
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Return ``column_name, n_rows, n_null, n_distinct, max_chars`` for every column, exactly.
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Count each column's rows, nulls and distinct values exactly, and find its longest text.
 
-    The table is scanned once. Its cells are grouped by column and value, so a dominant value is
-    counted before the shuffle. An empty table still gives a row per column.
+    Every table is scanned once and unpivoted into narrow cells, so equal values merge before the
+    one large shuffle. An empty table still gives a row per column.
     """
-    fields = rows.schema.fields
-    figures = rows.selectExpr("count(*) AS n_rows", *(_figures(field) for field in fields))
-    described = ", ".join(f"'{field.name}', `of_{field.name}`" for field in fields)
-    return figures.selectExpr(
-        f"stack({len(fields)}, {described}) AS (column_name, figures)", "n_rows"
-    ).select(
-        "column_name",
-        "n_rows",
-        (F.col("n_rows") - F.col("figures.n_values")).alias("n_null"),
-        "figures.n_distinct",
-        "figures.max_chars",
+    columns, cells = [], []
+    for name, rows in tables.items():
+        values = []
+        for number, field in enumerate(rows.schema, len(columns)):
+            is_text = isinstance(field.dataType, StringType)
+            columns.append(f"({number}, '{name}', '{field.name}', {is_text})")
+            values.append(f"{number}, {_as_cell(field)}")
+        unpivoted = f"stack({len(values)}, {', '.join(values)}) AS (column_no, whole, text)"
+        cells.append(rows.selectExpr(unpivoted))
+    is_null = F.expr("whole IS NULL AND text IS NULL")
+    figures = (
+        union_all(cells)
+        .groupBy("column_no", "whole", "text")
+        .count()
+        .groupBy("column_no")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(is_null, F.col("count"))).alias("n_null"),
+            F.count_if(~is_null).alias("n_distinct"),
+            F.max(F.length("text")).alias("max_chars"),
+        )
+    )
+    names = figures.sparkSession.sql(
+        f"VALUES {', '.join(columns)} AS names (column_no, table_name, column_name, is_text)"
     )
-
-
-def _figures(field: StructField) -> str:
-    column = f"`{field.name}`"
-    longest = f"max(length({column}))" if field.dataType == StringType() else "int(NULL)"
     return (
-        f"named_struct('n_values', count({column}), 'n_distinct', count(DISTINCT {column}),"
-        f" 'max_chars', {longest}) AS `of_{field.name}`"
+        names.join(figures, "column_no", "left")
+        .fillna(0, ["n_rows", "n_null", "n_distinct"])
+        .withColumn("max_chars", F.when(F.col("is_text"), F.col("max_chars")))
+        .drop("column_no", "is_text")
     )
+
+
+def _as_cell(field: StructField) -> str:
+    """Return a column as a whole number or else as text, keeping different values apart."""
+    if isinstance(field.dataType, IntegralType):
+        return f"bigint(`{field.name}`), string(NULL)"
+    if isinstance(field.dataType, TimestampType):
+        return f"unix_micros(`{field.name}`), string(NULL)"
+    return f"bigint(NULL), string(`{field.name}`)"

@@ -139,10 +139,7 @@ def json_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_staged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, nulls and distinct values of every staged column, with its longest text."""
     data = Dataset(spark, data_dir)
-    return union_all(
-        labelled(profile.profile_columns(data.staged(table)), table_name=table.staged_name)
-        for table in STAGED_TABLES
-    )
+    return profile.profile_columns({t.staged_name: data.staged(t) for t in STAGED_TABLES})
 
 
 def missing_parent_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from postloom.model.tables import (
     CONVERSATION_HASHTAGS,
     CONVERSATIONS,
     HASHTAGS,
-    LINKS,
     REFERENCES,
     Table,
 )

@@ -42,17 +42,31 @@ def is_single_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and read them back, in their own session or in ``reader``."""
-    spark = reader or rows.sparkSession
+def _table_folder(spark: SparkSession) -> str:
     folder = scratch_folder(spark, "table")
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back, in their own session or in ``reader``."""
+    spark = reader or rows.sparkSession
+    folder = _table_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_parts(rows: DataFrame, part: Column) -> Iterator[DataFrame]:
+    """Store ``rows`` in one folder per value of the integer ``part``, and yield those in order."""
+    spark, folder = rows.sparkSession, _table_folder(rows.sparkSession)
+    rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
+    names = [name for name in files.list_names(spark, folder) if name.startswith("part=")]
+    for name in sorted(names, key=lambda name: int(name.removeprefix("part="))):
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+
 def materialize_measured(
     rows: DataFrame, measure: Column, reader: SparkSession | None = None
 ) -> tuple[DataFrame, Any]:
@@ -64,7 +78,7 @@ def materialize_measured(
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``materialize`` made inside the block when it ends."""
+    """Remove the tables that were materialized inside the block when it ends."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

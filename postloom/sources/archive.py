@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.operators.frames import spread_if_few_files
+from postloom.operators.numbering import number_rows
 from postloom.operators.parsing import parse_lines
 from postloom.operators.shapes import Object
 from postloom.scratch import materialize
@@ -26,9 +27,15 @@ def parse_archive(spark: SparkSession, archive: Archive, shape: Object) -> DataF
     return materialize(parse_lines(spread_if_few_files(archive, "seq"), shape))
 
 
-def fingerprint(spark: SparkSession, archive: Archive) -> str:
-    """Identify an archive by its lines, however they are named, split or compressed."""
+def numbered_lines(spark: SparkSession, archive: Archive) -> DataFrame:
+    """Return ``seq``, ``line`` and ``line_no``, which counts from 1 without gaps."""
+    if isinstance(archive, str):
+        return jsonl.read_lines(spark, archive).withColumn("line_no", F.col("seq"))
+    return number_rows(archive, "seq", "line_no")
+
+
+def fingerprint(spark: SparkSession, archive: Archive) -> dict[str, int]:
+    """Identify an archive by ``n_lines`` and a ``digest``, however its files are named or cut."""
     lines = jsonl.scan_lines(spark, archive) if isinstance(archive, str) else archive
-    digest = F.sum(F.xxhash64("line").cast("decimal(38,0)"))
-    n_lines, total = lines.agg(F.count("*"), digest).first()
-    return f"{n_lines}:{total or 0}"
+    n_lines, digest = lines.agg(F.count("*"), F.sum(F.xxhash64("line").cast("decimal(28)"))).first()
+    return {"n_lines": n_lines, "digest": int(digest or 0)}

@@ -29,7 +29,9 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     data, change = Dataset(spark, data_dir), scratch_warehouse(spark).begin()
     for table in STAGED_TABLES:
         change.create(table.staged_name, table.staged_schema)
-    in_parallel(spark, *(partial(change.append, t.staged_name, data.staged(t)) for t in STAGED_TABLES))
+    in_parallel(
+        spark, *(partial(change.append, t.staged_name, data.staged(t)) for t in STAGED_TABLES)
+    )
     change.commit()
     return _staged_sizes(change, STAGED_TABLES)
 

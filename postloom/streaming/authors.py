@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postloom.model.documents import AUTHOR
+from postloom.model.documents import AUTHOR, AUTHOR_INPUT
 from postloom.operators.frames import union_all
-from postloom.operators.parsing import parse_lines
+from postloom.operators.parsing import parse_lines, rejected_lines
 from postloom.plans.loading import stage_authors
 from postloom.scratch import materialize
 from postloom.session import in_parallel
@@ -34,7 +34,12 @@ def insert_authors(
     """Add the unknown authors of a stream of ``seq, line`` rows to ``staged_authors``."""
 
     def insert(change: Transaction, batch: DataFrame) -> None:
-        stage_authors(change, materialize(parse_lines(batch, AUTHOR), change.spark))
+        parsed = materialize(parse_lines(batch, AUTHOR), change.spark)
+        in_parallel(
+            change.spark,
+            partial(stage_authors, change, parsed),
+            partial(change.append, AUTHOR_INPUT.quarantine, rejected_lines(parsed)),
+        )
 
     return start_committing(lines, warehouse, "author_lines", insert, every)
 

@@ -52,7 +52,9 @@ def publish_staged_posts(authors: Archive, warehouse: Warehouse) -> Snapshot:
 def summarize_published_posts(snapshot: Snapshot) -> DataFrame:
     """Tell for each published post how often it arrived, what it holds, and if its author did."""
     copies = snapshot.read(CONVERSATIONS.staged_name).groupBy("id").count().toDF("id", "n_copies")
-    authors = snapshot.read(AUTHORS.name).selectExpr("id AS author_id", "name IS NULL author_is_stub")
+    authors = snapshot.read(AUTHORS.name).selectExpr(
+        "id AS author_id", "name IS NULL AS author_is_stub"
+    )
     posts = snapshot.read(CONVERSATIONS.name).select("id", "author_id", "created_at")
     return count_children(
         lookup(posts, authors, "author_id").join(copies, "id"),
@@ -60,7 +62,9 @@ def summarize_published_posts(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def dedup_posts(copies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def dedup_posts(
+    copies: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append the lowest-``seq`` copy of every post to ``first_copies``.
 
     ``dropDuplicates`` would keep an arbitrary one of the copies that share a micro-batch.

@@ -29,9 +29,9 @@ def resolve_references(
     Copies of posts must come in ``seq`` order. A reference that is ahead of its parent waits in
     ``early_references``. A post is new in exactly one batch, which releases all that wait for it.
     """
-    parents = copies.select("seq", "id", "author_id", "created_at").toDF("seq", "parent_id", *_PARENT)
+    parents = copies.select("seq", "id", "author_id", "created_at")
     return start_tracking(
-        union_all([references.select(*_REFERENCE), parents]),
+        union_all([references.select(*_REFERENCE), parents.toDF("seq", "parent_id", *_PARENT)]),
         warehouse,
         RESOLVED,
         _resolve,

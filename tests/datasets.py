@@ -66,7 +66,7 @@ def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
         return rng.choice([None, -1, 0, 1, 1, 7, 2**31 - 1])
 
     def instant() -> datetime.datetime:
-        return SUNDAY_NIGHT + datetime.timedelta(seconds=rng.choice(_SECONDS) + rng.choice(_SECONDS))
+        return SUNDAY_NIGHT + datetime.timedelta(seconds=sum(rng.choices(_SECONDS, k=2)))
 
     def note() -> str | None:
         return rng.choice([None, "", "null", "two\nlines \U0001f600"])
@@ -125,7 +125,9 @@ def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
         "staged_conversation_references": table(
             170, lambda: (child_of(), hot([*post_ids[1:], 998, 999]), rng.choice(_TYPES))
         ),
-        "staged_context_annotations": table(200, lambda: (child_of(), hot(range(9)), hot(range(9)))),
+        "staged_context_annotations": table(
+            200, lambda: (child_of(), hot(range(9)), hot(range(9)))
+        ),
         "staged_context_domains": table(60, mention),
         "staged_context_entities": table(60, mention),
         "staged_conversation_hashtags": table(

@@ -22,6 +22,7 @@ def stopped_at_commit(version: int, *, committed: bool = False) -> Iterator[None
         if is_due:
             raise RuntimeError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Transaction, "commit", commit_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield

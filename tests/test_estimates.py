@@ -61,7 +61,8 @@ def test_hot_keys(spark, data_dir):
     for name, value, n_rows, n_total in rows_of(run_sql(data_dir, sql)):
         if (name, value) in reported:
             assert n_rows >= 0.005 * n_total
-            assert reported.pop((name, value)) == (pytest.approx(n_rows, abs=n_total / 2e3), n_total)
+            close_enough = pytest.approx(n_rows, abs=0.0005 * n_total)
+            assert reported.pop((name, value)) == (close_enough, n_total)
         else:
             assert n_rows < 0.01 * n_total
     assert not reported

@@ -32,8 +32,9 @@ def test_publishing_one_day_leaves_the_other_days_files_alone(spark, awkward_dir
 def test_a_tenth_of_each_day_is_picked_with_all_its_children(spark, typical_dir):
     sample = rows_of(sample_related_tables(spark, typical_dir))
     picked = {row[0] for row in sample}
-    firsts = "SELECT id, arg_min(author_id, seq), arg_min(created_at, seq) FROM staged_conversations"
-    posts = rows_of(run_sql(typical_dir, f"{firsts} GROUP BY id"))
+    firsts = """SELECT id, arg_min(author_id, seq), arg_min(created_at, seq)
+                FROM staged_conversations GROUP BY id"""
+    posts = rows_of(run_sql(typical_dir, firsts))
     for day in {None, *(instant.date() for _, _, instant in posts)}:
         ids = {post_id for post_id, _, instant in posts if day in (None, instant.date())}
         assert abs(len(ids & picked) - len(ids) / 10) <= 1.5 * math.sqrt(len(ids)) + 2

@@ -43,7 +43,8 @@ def data_dir(request) -> str:
 def read_network(data_dir: str) -> tuple[dict[int, int], set[tuple[int, int]]]:
     firsts = "SELECT id, arg_min(author_id, seq) FROM staged_conversations GROUP BY id"
     author_of = dict(rows_of(run_sql(data_dir, firsts)))
-    edges = run_sql(data_dir, "SELECT conversation_id, parent_id FROM staged_conversation_references")
+    references = "SELECT conversation_id, parent_id FROM staged_conversation_references"
+    edges = run_sql(data_dir, references)
     return author_of, {(a, b) for a, b in rows_of(edges) if a != b and {a, b} <= author_of.keys()}
 
 
@@ -106,7 +107,8 @@ def test_pagerank(spark, data_dir):
         for (source, target), weight in weights.items():
             received[target] += scores[source] * weight / outgoing[source]
         scores = {node: (0.15 + 0.85 * idle) / len(nodes) + 0.85 * received[node] for node in nodes}
-    assert dict(rows_of(queries.author_pagerank(spark, data_dir))) == pytest.approx(scores, rel=1e-9)
+    ranked = dict(rows_of(queries.author_pagerank(spark, data_dir)))
+    assert ranked == pytest.approx(scores, rel=1e-9)
 
 
 def test_loosely_joined_cliques_become_communities(spark, tmp_path):
@@ -119,7 +121,8 @@ def test_loosely_joined_cliques_become_communities(spark, tmp_path):
 
 
 def test_communities_keep_most_interactions_inside_despite_a_hub(spark, typical_dir):
-    found, weights = rows_of(queries.author_communities(spark, typical_dir)), author_weights(typical_dir)
+    found = rows_of(queries.author_communities(spark, typical_dir))
+    weights = author_weights(typical_dir)
     community_of = {row[0]: row[1] for row in found}
     assert community_of.keys() == set(itertools.chain(*weights))
     ends = [(community_of[a], community_of[b]) for a, b in weights.elements()]

@@ -50,7 +50,7 @@ def test_a_strict_import_publishes_only_faultless_deliveries(spark, warehouse, t
 
 def test_a_batched_load_resumes_without_losing_or_renumbering(archives, warehouse):
     authors, posts = archives
-    with stopped_at_commit(2):
+    with stopped_at_commit(3):
         loading.load_conversations_in_batches(posts, warehouse, batch_lines=2)
     first_batch = warehouse.snapshot().folders("staged_conversations")
     assert rows_of(warehouse.read("staged_conversations").select("seq")) == [(1,), (2,)]

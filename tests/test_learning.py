@@ -17,7 +17,8 @@ from tests.datasets import rows_of, run_sql
 
 
 def domains_by_post(data_dir: str) -> dict[int, list[int]]:
-    sql = """SELECT conversation_id, list(DISTINCT context_domain_id) FROM staged_context_annotations
+    sql = """SELECT conversation_id, list(DISTINCT context_domain_id)
+             FROM staged_context_annotations
              WHERE conversation_id IN (SELECT id FROM staged_conversations) GROUP BY 1"""
     return dict(rows_of(run_sql(data_dir, sql)))
 
@@ -84,7 +85,8 @@ def test_likes_beat_the_mean_without_seeing_held_out_counts(spark, typical_dir,
     hidden = F.when(is_held_out() & (F.col("like_count") > 0), 0).otherwise(F.col("like_count"))
     posts = data.posts().withColumn("like_count", hidden)
     others = data.staged(AUTHORS), data.staged(REFERENCES), str(tmp_path / "model")
-    assert [row[2] for row in rows_of(likes.predict_likes(posts, *others))] == pytest.approx(predicted)
+    blind = [row[2] for row in rows_of(likes.predict_likes(posts, *others))]
+    assert blind == pytest.approx(predicted)
 
 
 def test_segments_are_tight_and_repeatable(spark, typical_dir):
@@ -101,7 +103,7 @@ def test_segments_are_tight_and_repeatable(spark, typical_dir):
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert np.mean(nearest == segments) >= 0.98
-    assert ((points - centres[segments]) ** 2).sum() <= 0.35 * points.var(axis=0).sum() * len(points)
+    assert ((points - centres[segments]) ** 2).mean() <= 0.35 * points.var(axis=0).mean()
 
 
 def recommendations(spark, data_dir: str) -> dict[int, list[str]]:

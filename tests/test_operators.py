@@ -36,15 +36,14 @@ def test_preceding_totals_for_any_order_values(spark, weights):
 
 def test_numbering_with_more_blocks_than_one_task_may_add_up(spark, monkeypatch):
     monkeypatch.setattr(numbering, "MAX_TOP_BLOCKS", 4)
-    order = sorted({sign * 3**power + n for sign in (-1, 1) for power in range(39) for n in range(5)})
+    order = sorted({sign * 3**k + n for sign in (-1, 1) for k in range(39) for n in range(5)})
     rows = spark.createDataFrame([(seq,) for seq in reversed(order)], "seq bigint")
     assert rows_of(numbering.number_rows(rows, "seq", "n")) == list(zip(order, itertools.count(1)))
 
 
 def test_kept_rows_are_never_filled_from_other_copies(spark):
-    rows = spark.createDataFrame(
-        [(1, 5, "a", None), (1, 2, None, "b"), (1, 3, "c", "d")], "id int, seq int, x string, y string"
-    )
+    copies = [(1, 5, "a", None), (1, 2, None, "b"), (1, 3, "c", "d")]
+    rows = spark.createDataFrame(copies, "id int, seq int, x string, y string")
     assert rows_of(keep_first(rows, "id")) == [(1, 2, None, "b")]
     assert rows_of(keep_last(rows, "id")) == [(1, 5, "a", None)]
 
@@ -76,9 +75,9 @@ def test_lookup_spreads_a_key_with_a_third_of_the_rows(spark, at_scale, configur
 
 def test_exact_percentiles_across_bands(spark):
     rng = random.Random(1)
-    groups = {size: [int(rng.gauss(0, 9_000)) // 50 for _ in range(size)] for size in (1, 2, 10, 333)}
+    groups = {n: [int(rng.gauss(0, 9_000)) // 50 for _ in range(n)] for n in (1, 2, 10, 333)}
     groups[0] = [rng.randrange(-(10**6), 10**6) for _ in range(500)] + [4_096] * 250
-    counted = [(g, value, n) for g, values in groups.items() for value, n in Counter(values).items()]
+    counted = [(g, value, n) for g in groups for value, n in Counter(groups[g]).items()]
     histogram = spark.createDataFrame(counted, "g int, value bigint, count bigint")
     percents = {"p1": 1, "p50": 50, "p90": 90, "p100": 100}
     assert rows_of(exact_percentiles(histogram, ["g"], "value", percents)) == [

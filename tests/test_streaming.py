@@ -78,8 +78,9 @@ def test_first_copies(data, stream, warehouse):
 
 
 def test_a_batch_that_goes_back_in_order_stops_the_stream(stream, warehouse):
+    backwards = stream("staged_conversations", "descending")
     with pytest.raises(Exception, match="arrived after"):
-        posts.dedup_posts(stream("staged_conversations", "descending"), warehouse).awaitTermination()
+        posts.dedup_posts(backwards, warehouse).awaitTermination()
     assert warehouse.version == 1
 
 
