@@ -13,7 +13,8 @@ _SHARED = "postloom.model"
 
 
 def _statements(package: str) -> dict[str, str]:
-    found = sorted((files(package) / "sql").iterdir(), key=lambda file: file.name)
+    folder = files(package) / "sql"
+    found = sorted(folder.iterdir(), key=lambda file: file.name) if folder.is_dir() else []
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
 
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.operators.joins import Salt, lookup
-from postloom.scratch import materialize, materialize_measured
+from postloom.scratch import materialize_measured
+
+_MIN_EDGES_PER_TASK = 100_000
 
 
 def pagerank(
@@ -15,29 +20,37 @@ def pagerank(
     """Return a ``score`` per distinct ``node``, from stored ``node, target, weight`` edges.
 
     Scores sum to 1, so whatever does not travel along an edge, the scores of nodes without targets
-    included, is a ``base`` shared by all. An iteration therefore stores only what nodes received
-    and measures its sum on the way. Edges are partitioned once and never shuffled again.
+    included, is shared evenly by all. An iteration therefore stores only what nodes received and
+    measures its sum on the way. Edges are partitioned once and never shuffled again.
     """
     nodes, n_nodes = materialize_measured(nodes, F.count("*"))
-    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(
-        lookup(edges, outgoing, "node").select(
-            "node", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-        )
-    )
-    salt = Salt.fit(shares, ["node"])
-    placed = salt.scatter(shares).repartition(*salt.join_keys).sortWithinPartitions(*salt.join_keys)
     even_share = 1 / max(n_nodes, 1)
-    received = nodes.where("false").withColumn("received", F.lit(0.0))
+    received = nodes.limit(0).withColumn("received", F.lit(0.0))
     score = F.lit(even_share)
-    placed.persist()
-    try:
+    salt = Salt.fit(edges, ["node"])
+    with _placed_shares(edges, salt, damping) as shares:
         for _ in range(iterations):
-            flows = salt.join(placed, received, "left").groupBy(F.col("target").alias("node"))
+            flows = salt.join(shares, received, "left").groupBy(F.col("target").alias("node"))
             received, total = materialize_measured(
                 flows.agg(F.sum(F.col("share") * score).alias("received")), F.sum("received")
             )
             score = F.coalesce("received", F.lit(0.0)) + (1 - (total or 0.0)) * even_share
+    return nodes.join(received, "node", "left").select("node", score.alias("score"))
+
+
+@contextmanager
+def _placed_shares(edges: DataFrame, salt: Salt, damping: float) -> Iterator[DataFrame]:
+    """Cache the ``share`` of its node's score that each edge carries, laid out for the join."""
+    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares, n_edges = materialize_measured(
+        lookup(edges, outgoing, "node").select("node", "target", share), F.count("*")
+    )
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most, n_edges // _MIN_EDGES_PER_TASK + 1)
+    keys = salt.join_keys
+    placed = salt.scatter(shares).repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        yield placed
     finally:
         placed.unpersist()
-    return nodes.join(received, "node", "left").select("node", score.alias("score"))

@@ -17,7 +17,7 @@ from postloom.scratch import materialize_measured
 
 BLOCK_BITS = 13
 # The most block totals that one task adds up and that are broadcast. More are blocked in turn.
-MAX_TOP_BLOCKS = 100_000
+MAX_TOP_BLOCKS = 2**BLOCK_BITS
 
 
 def with_preceding_totals(rows: DataFrame, order: str, weights: Mapping[str, Column]) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH offered (table_name) AS (
     SELECT 'authors' FROM author_rows
     UNION ALL SELECT 'conversations' FROM post_rows
-    UNION ALL SELECT table_name FROM child_rows
+    UNION ALL SELECT table_name FROM child_rows WHERE table_name <> 'links'
+    UNION ALL SELECT 'links' FROM line_elements SEMI JOIN post_rows USING (seq) WHERE owner = 'url'
     UNION ALL SELECT kind FROM mention_rows
     UNION ALL SELECT 'hashtags' FROM hashtag_rows
 ), sizes AS (

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from postloom.operators import joins
 from postloom.session import build_session
 from postloom.sources.warehouse import Warehouse
 from tests import datasets
+from tests.scaling import as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             # An awkward zone shows up any date that is not computed in UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -45,10 +46,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def at_scale(configure, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Take the paths of large data: nothing fits a broadcast, and a few rows make a key hot."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
+def at_scale(spark: SparkSession) -> Iterator[None]:
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture
