@@ -42,7 +42,7 @@ def daily_trending(
         .where(F.col("n_posts") >= min_posts)
         .withColumn("score", prior_days * F.col("n_posts") / (prior_days + F.col("n_prior")))
     )
-    best = top_per_group(scored, "day", [F.desc("score"), F.desc("n_posts"), "tag"], k)
+    best = top_per_group(scored, ["day"], [F.desc("score"), F.desc("n_posts"), "tag"], k)
     return best.select("day", "rank", "tag", "n_posts", "n_prior", "score")
 
 

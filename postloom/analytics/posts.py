@@ -47,5 +47,5 @@ def top_posts_per_author(posts: DataFrame, references: DataFrame, k: int = 3) ->
         F.col("id").alias("conversation_id"),
         sum(count_or_zero(name) for name in ENGAGEMENT_COUNTS).alias("engagement"),
     ).join(reposts, "conversation_id", "left_anti")
-    best = top_per_group(own, "author_id", [F.desc("engagement"), "conversation_id"], k)
+    best = top_per_group(own, ["author_id"], [F.desc("engagement"), "conversation_id"], k)
     return best.select("author_id", "rank", "conversation_id", "engagement")

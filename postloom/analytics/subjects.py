@@ -18,7 +18,7 @@ def top_entities_per_domain(
     n_posts = F.count_distinct("conversation_id")
     pairs = contexts.groupBy(_DOMAIN, _ENTITY).agg(n_posts.alias("n_posts"))
     return (
-        top_per_group(pairs, _DOMAIN, [F.desc("n_posts"), _ENTITY], k)
+        top_per_group(pairs, [_DOMAIN], [F.desc("n_posts"), _ENTITY], k)
         .join(contexts.groupBy(_DOMAIN).agg(n_posts.alias("domain_posts")), _DOMAIN)
         .join(domains.select("id", "name").toDF(_DOMAIN, "domain_name"), _DOMAIN, "left")
         .join(entities.select("id", "name").toDF(_ENTITY, "entity_name"), _ENTITY, "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import json
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -107,6 +108,14 @@ def _deliver(warehouse: Warehouse, args: Namespace) -> None:
     database.deliver(repair.published_tables(warehouse.snapshot()), TABLES)
 
 
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the many small folders that batched loads and streams leave in a table."""
+    change = warehouse.begin()
+    for name in change.names:
+        change.compact(name)
+    change.commit()
+
+
 def _tables(warehouse: Warehouse, args: Namespace) -> None:
     """List the tables and their sizes."""
     snapshot = warehouse.snapshot()
@@ -152,6 +161,7 @@ def _parser() -> ArgumentParser:
     command("repair", _repair)
     command("append", _append, "staged", "authors", "posts")
     command("deliver", _deliver, "url", "properties")
+    command("compact", _compact)
     command("tables", _tables)
     command("sql", _sql, "output").add_argument("statement")
     command("query", _query, "output").add_argument("name", choices=named_queries(), metavar="name")
@@ -166,6 +176,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:30}{query.__doc__.splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("postloom").setLevel(logging.INFO)
     try:
         args.run(Warehouse(SparkSession.getActiveSession() or build_session(), args.folder), args)
     except IntegrityError as error:

@@ -12,70 +12,74 @@ from postloom.operators.frames import union_all
 from postloom.operators.joins import lookup
 from postloom.operators.numbering import number_rows
 from postloom.operators.ranking import top_per_group
-from postloom.scratch import materialize
+from postloom.scratch import materialize, materialize_measured
 
 # A tag is treated as if it had this many more posts, so that rare tags vouch less for others.
 _SHRINKAGE = 5
 
 
 def recommend_hashtags(
-    posts: DataFrame, uses: DataFrame, k: int = 5, neighbours: int = 20
+    posts: DataFrame, uses: DataFrame, k: int = 5, min_confidence: float = 0.02
 ) -> DataFrame:
     """Give every author with a tag the ``k`` best tags that they have not used, if that many exist.
 
-    The model is item-based nearest neighbours (Deshpande and Karypis, 2004): each tag vouches for
-    its closest ``neighbours``. All other tags rank after those, by their number of authors.
+    The model is a set of association rules: a tag vouches for each tag that is on at least
+    ``min_confidence`` of its posts. All other tags rank after those, by their number of authors.
     """
     authored = materialize(
         with_post(tagged(uses), posts, "author_id")
         .groupBy("conversation_id", "author_id", "tag")
         .agg(F.min("id").alias("id"))
     )
-    tags = materialize(_by_popularity(authored))
+    tags, n_tags = _by_popularity(authored)
     placed = materialize(lookup(authored, tags.select("tag", "place"), "tag").drop("tag", "id"))
-    habits = placed.groupBy("author_id", "place").agg(F.count("*").alias("n_own"))
-    vouched = lookup(habits, _neighbours(placed, tags, neighbours), "place").selectExpr(
-        "author_id", "neighbour AS place", "n_own * closeness AS score"
-    )
-    # The k most popular unused tags all lie within k places after a used tag or after the start.
-    next_popular = habits.selectExpr(
-        "author_id", f"explode(sequence(1, {k}) || sequence(place + 1, place + {k})) AS place"
+    habits = materialize(placed.groupBy("author_id", "place").agg(F.count("*").alias("n_own")))
+    vouched = lookup(habits, _rules(placed, tags, min_confidence), "place").selectExpr(
+        "author_id", "suggested AS place", "n_own * strength AS score"
     )
     unused = (
-        union_all([vouched, next_popular, habits])
-        .where(F.col("place") <= tags.count())
+        union_all([vouched, _next_popular(habits, k).where(F.col("place") <= n_tags), habits])
         .groupBy("author_id", "place")
         .agg(F.sum("score").alias("score"), F.count("n_own").alias("used"))
         .where("used = 0")
     )
-    best = top_per_group(unused, "author_id", [F.desc_nulls_last("score"), "place"], k)
+    best = top_per_group(unused, ["author_id"], [F.desc_nulls_last("score"), "place"], k)
     named = lookup(materialize(best), tags.select("place", "tag"), "place")
     return named.select("author_id", "rank", "tag")
 
 
-def _by_popularity(authored: DataFrame) -> DataFrame:
-    """Give each tag its ``place``, from 1, by its number of authors and then by first use."""
-    tags = materialize(
-        authored.groupBy("tag").agg(
-            F.count_distinct("author_id").alias("n_authors"),
-            F.count("*").alias("n_posts"),
-            F.min("id").alias("id"),
-        )
+def _by_popularity(authored: DataFrame) -> tuple[DataFrame, int]:
+    """Count the tags and give each its ``place``, from 1, by its authors and then by first use."""
+    counted = authored.groupBy("tag").agg(
+        F.count_distinct("author_id").alias("n_authors"),
+        F.count("*").alias("n_posts"),
+        F.min("id").alias("id"),
     )
-    by_age = number_rows(tags, "id", "age")
-    ordered = by_age.withColumn("standing", F.col("age") - F.col("n_authors") * tags.count())
-    return number_rows(ordered, "standing", "place").select("tag", "place", "n_posts")
+    tags, n_tags = materialize_measured(counted, F.count("*"))
+    standing = F.col("age") - F.col("n_authors") * n_tags
+    ordered = number_rows(tags, "id", "age").withColumn("standing", standing)
+    placed = number_rows(ordered, "standing", "place")
+    return materialize(placed.select("tag", "place", "n_posts")), n_tags
 
 
-def _neighbours(placed: DataFrame, tags: DataFrame, limit: int) -> DataFrame:
-    """Return each tag's closest tags. ``closeness`` is whole millionths, so its sums are exact."""
+def _rules(placed: DataFrame, tags: DataFrame, min_confidence: float) -> DataFrame:
+    """Return ``place, suggested, strength``. Strengths are whole millionths, so sums are exact."""
     pairs = repeated_pairs(placed.selectExpr("conversation_id AS basket", "place AS item"))
-    both_ways = pairs.selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (place, neighbour)", "n_baskets"
-    )
-    closest = top_per_group(both_ways, "place", [F.desc("n_baskets"), "neighbour"], limit)
-    return materialize(
-        closest.join(tags, "place").selectExpr(
-            "place", "neighbour", f"1000000 * n_baskets div (n_posts + {_SHRINKAGE}) AS closeness"
-        )
+    both_ways = materialize(pairs).selectExpr(
+        "stack(2, item_a, item_b, item_b, item_a) AS (place, suggested)", "n_baskets"
     )
+    confidence = F.col("n_baskets") / (F.col("n_posts") + _SHRINKAGE)
+    confident = lookup(both_ways, tags, "place").where(confidence >= min_confidence)
+    strength = F.floor(confidence * 1_000_000).alias("strength")
+    return materialize(confident.select("place", "suggested", strength))
+
+
+def _next_popular(habits: DataFrame, k: int) -> DataFrame:
+    """Return a few places per author that are sure to include the first ``k`` unused ones.
+
+    Those lie among the first ``n_used + k``, at most ``k`` after the start or after a used place.
+    """
+    authors = habits.groupBy("author_id").agg(F.count("*").alias("n_used"))
+    in_the_way = lookup(habits, authors, "author_id").where(F.col("place") < F.col("n_used") + k)
+    starts = union_all([in_the_way, authors.withColumn("place", F.lit(0))])
+    return starts.selectExpr("author_id", f"explode(sequence(place + 1, place + {k})) AS place")

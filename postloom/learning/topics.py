@@ -22,6 +22,7 @@ LEADING_WORDS = 10
 # most of its occurrences are in that language.
 _STOP_WORD = "overall_share > 0.1 OR (language_share > 0.005 AND concentration > 0.9)"
 _POSTS_PER_POOL = 50
+_MIN_POSTS_PER_STEP = 5_000
 
 
 def discover_topics(
@@ -30,7 +31,7 @@ def discover_topics(
     """Give every post its main ``topic``, the topic's ``weight`` in it and its ``leading_words``.
 
     All three are null for a post without any word of the vocabulary. The online optimizer goes
-    through the posts about three times, in ``iterations`` mini-batches.
+    through the posts in ``iterations`` mini-batches: once, or more often if they are few.
     """
     tokenizer = word_tokenizer()
     texts = tokenizer.transform(posts).selectExpr("id", "language", "array_distinct(words) words")
@@ -40,9 +41,8 @@ def discover_topics(
     if not vocabulary:
         return conform(texts, "id bigint, topic int, weight double, leading_words array<string>")
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    optimizer = LDA(
-        k=k, maxIter=iterations, subsamplingRate=min(3 / iterations, 1), learningOffset=2, seed=seed
-    )
+    rate = min(max(1 / iterations, _MIN_POSTS_PER_STEP / n_posts), 1)
+    optimizer = LDA(k=k, maxIter=iterations, subsamplingRate=rate, learningOffset=2, seed=seed)
     topics = optimizer.fit(counter.transform(_pools(texts)))
     PipelineModel([tokenizer, counter, topics]).save(model_folder)
     described = topics.describeTopics(LEADING_WORDS).orderBy("topic").collect()

@@ -1,35 +1,26 @@
 """Choose one row per key by load order.
 
-Everything here is an aggregate, so each task shrinks its own copies of a key before the shuffle.
+In everything here, each task shrinks its own copies of a key to one row before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.operators.frames import fits_broadcast
 from postloom.operators.joins import lookup
+from postloom.operators.ranking import top_per_group
 
 
-def _keep_one(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable[..., Column]
-) -> DataFrame:
-    """Pick column by column, so that Spark can skip the columns nobody reads."""
-    values = [pick(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+def keep_first(rows: DataFrame, *keys: str, order: Sequence[Column | str] = ("seq",)) -> DataFrame:
+    """Keep, whole, the row of each key that comes first in ``order``, which must not tie.
 
-
-def keep_first(rows: DataFrame, *keys: str, order: Column | str = "seq") -> DataFrame:
-    """Keep, whole, the row of each key with the lowest ``order``, which must not tie."""
-    return _keep_one(rows, keys, order, F.min_by)
-
-
-def keep_last(rows: DataFrame, *keys: str, order: Column | str = "seq") -> DataFrame:
-    """Keep, whole, the row of each key with the highest ``order``, which must not tie."""
-    return _keep_one(rows, keys, order, F.max_by)
+    ``dropDuplicates`` would keep an arbitrary row, and ``min_by`` is slower on wide rows.
+    """
+    return top_per_group(rows, keys, order, 1).drop("rank")
 
 
 def first_mentions(mentions: DataFrame, key: str) -> DataFrame:
@@ -40,7 +31,7 @@ def first_mentions(mentions: DataFrame, key: str) -> DataFrame:
     """
     variant = [name for name in mentions.columns if name != "seq"]
     variants = mentions.groupBy(*variant).agg(F.min("seq").alias("seq"))
-    return keep_first(variants, key, order=F.struct("seq", "pos") if "pos" in variant else "seq")
+    return keep_first(variants, key, order=["seq", "pos"] if "pos" in variant else ["seq"])
 
 
 def duplicate_groups(rows: DataFrame, key: str, order: str = "seq") -> DataFrame:

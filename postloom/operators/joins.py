@@ -1,7 +1,7 @@
 """An equi-join that stays balanced when a few keys hold much of its left side.
 
 Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
-The right side here is usually a deduplicated table, an aggregate, which rules that out.
+The right side here is usually deduplicated or aggregated first, which rules that out.
 """
 
 from __future__ import annotations

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 _BAND_BITS = 12
 
 
-def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """Keep the first ``k`` rows of each group and add their ``rank``.
 
-    Spark applies the limit in every task before the shuffle, for ``k`` up to 1,000 by default.
+    For ``k`` up to 1,000, Spark also applies the limit before the shuffle, so a group brings at
+    most ``k`` rows from each task into the window, however large it is.
     """
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 

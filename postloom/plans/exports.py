@@ -81,7 +81,8 @@ def nest_documents(posts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
         children.groupBy("conversation_id", *_DOCUMENT_ARRAYS)
         .agg(F.min("id").alias("first_id"))
         .groupBy(F.col("conversation_id").alias("id"))
-        .agg(*(_in_order_of_first_id(name).alias(name) for name in _DOCUMENT_ARRAYS))
+        .agg(F.sort_array(F.collect_list(F.struct("first_id", *_DOCUMENT_ARRAYS))).alias("all"))
+        .select("id", *(F.array_compact(f"all.{name}").alias(name) for name in _DOCUMENT_ARRAYS))
     )
     usernames = tables[AUTHORS.name].select(F.col("id").alias("author_id"), "username")
     nested = posts.select("id", "author_id", "content", "created_at").join(arrays, "id", "left")
@@ -94,11 +95,6 @@ def nest_documents(posts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     )
 
 
-def _in_order_of_first_id(name: str) -> Column:
-    entry = F.when(F.col(name).isNotNull(), F.struct("first_id", name))
-    return F.sort_array(F.collect_list(entry))[name]
-
-
 def write_documents(documents: DataFrame, folder: str) -> None:
     """Write nested documents into a new folder of gzipped JSON Lines files."""
     writer = documents.write.option("timeZone", "UTC")

@@ -92,4 +92,7 @@ class Dataset:
 
     def posts(self) -> DataFrame:
         """Return the first loaded copy of every staged post."""
+        names = self._snapshot.names
+        if CONVERSATIONS.name in names and CONVERSATIONS.staged_name not in names:
+            return self._snapshot.read(CONVERSATIONS.name)
         return keep_first(self.staged(CONVERSATIONS), "id").drop("seq")

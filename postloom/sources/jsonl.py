@@ -15,6 +15,7 @@ from postloom.operators.joins import lookup
 from postloom.scratch import materialize, materialize_measured
 
 _SPLIT = ["file", "split_start"]
+_UNSPLITTABLE = r"\.(gz|zst|lz4|snappy|deflate)$"
 # At a few hundred bytes of path each, this many splits make a broadcast of about 100 MB.
 MAX_BROADCAST_SPLITS = 400_000
 
@@ -46,10 +47,10 @@ def read_lines(
 
 
 def _has_dominant_file(spark: SparkSession, path: str) -> bool:
-    """Tell whether a gzip file, which one task must read alone, would keep other cores waiting."""
+    """Tell whether a file that one task must read alone would keep the other cores waiting."""
     listing = spark.read.format("binaryFile").load(path)
     largest, total = listing.agg(
-        F.max(F.when(F.col("path").endswith(".gz"), F.col("length"))), F.sum("length")
+        F.max(F.when(F.col("path").rlike(_UNSPLITTABLE), F.col("length"))), F.sum("length")
     ).first()
     return bool(largest) and largest * spark.sparkContext.defaultParallelism > 2 * total
 

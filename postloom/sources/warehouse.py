@@ -9,6 +9,7 @@ leaves only folders that no manifest names. One job may write to a warehouse at
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -23,10 +24,12 @@ from postloom.sources import files
 
 _WRITE = "write"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Stored:
-    """A table in a manifest. Folders are relative to the table's own."""
+    """A table in a manifest. Folders are relative to its own; a partitioned one is not counted."""
 
     schema: dict[str, Any]
     folders: list[str]
@@ -166,6 +169,12 @@ class Transaction(Snapshot):
         self._tables[name] = _Stored(self._tables[name].schema, [folder], n_rows)
         return self.read(name)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that grew by many appends as one folder of evenly sized files."""
+        stored = self._tables[name]
+        if len(stored.folders) > 1 and stored.n_rows is not None:
+            self.replace(name, self.read(name).hint("rebalance"))
+
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Write a folder per value of ``column``. Each takes the place of that value's old one."""
         folder, _ = self._write(name, rows, column)
@@ -182,7 +191,9 @@ class Transaction(Snapshot):
         written = Observation()
         counted = conform(rows, self._schema(name)).observe(written, F.count("*").alias("n_rows"))
         counted.write.parquet(f"{self._home(name)}/{folder}", partitionBy=partition_by or None)
-        return folder, written.get["n_rows"]
+        n_rows = written.get["n_rows"]
+        logger.info("wrote %d rows to %s", n_rows, name)
+        return folder, n_rows
 
     def commit(self) -> None:
         """Show all changes at once. Raise ``FileExistsError`` if another job committed first."""
@@ -190,3 +201,4 @@ class Transaction(Snapshot):
         manifest = json.dumps({"tables": tables, "progress": self.progress})
         files.create_text(self.spark, self._warehouse.manifest_path(self.version + 1), manifest)
         self.version += 1
+        logger.info("committed version %d of %s", self.version, self._warehouse.root)

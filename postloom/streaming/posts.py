@@ -32,10 +32,10 @@ def stage_arriving_posts(
     their names, the staged tables equal those of a batch load of the folder.
     """
     spark = warehouse.spark
-    too_few_files = files_per_batch < spark.sparkContext.defaultParallelism
 
     def stage(change: Transaction, lines: DataFrame) -> None:
         parse = partial(parse_lines, shape=POST)
+        too_few_files = lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism / 2
         before = loading.post_lines_loaded(change)
         loading.stage_posts(change, jsonl.number_lines(lines, parse, too_few_files, before))
 

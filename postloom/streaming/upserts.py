@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.operators.dedup import keep_last
+from postloom.operators.dedup import keep_first
 from postloom.sources.warehouse import Snapshot, Transaction
 
 
@@ -42,4 +42,4 @@ class UpsertTable:
         return self._latest(versions).drop("version")
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return keep_last(versions, *self.keys, order="version")
+        return keep_first(versions, *self.keys, order=[F.desc("version")])

@@ -63,8 +63,10 @@ def test_a_batched_load_resumes_without_losing_or_renumbering(archives, warehous
 
     for _ in range(2):
         assert rows_of(loading.load_authors(authors, warehouse)) == PUBLISHED["authors"][:3]
-    staged = loading.staged_tables(warehouse.snapshot())
-    assert published_rows(repair.repair(staged, warehouse)) == PUBLISHED
+    main(["compact", warehouse.root])
+    main(["repair", warehouse.root])
+    assert len(warehouse.snapshot().folders("staged_conversations")) == 1
+    assert published_rows(warehouse.snapshot()) == PUBLISHED
 
 
 def test_appended_deliveries_equal_one_import(spark, warehouse, tmp_path):

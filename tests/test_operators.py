@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postloom.model.tables import AUTHORS, CONVERSATIONS, HASHTAGS, REFERENCES
 from postloom.operators import cooccurrence, numbering
-from postloom.operators.dedup import first_mentions, keep_first, keep_last
+from postloom.operators.dedup import first_mentions, keep_first
 from postloom.operators.frames import conform
 from postloom.operators.integrity import violations
 from postloom.operators.joins import lookup
@@ -45,7 +45,7 @@ def test_kept_rows_are_never_filled_from_other_copies(spark):
     copies = [(1, 5, "a", None), (1, 2, None, "b"), (1, 3, "c", "d")]
     rows = spark.createDataFrame(copies, "id int, seq int, x string, y string")
     assert rows_of(keep_first(rows, "id")) == [(1, 2, None, "b")]
-    assert rows_of(keep_last(rows, "id")) == [(1, 5, "a", None)]
+    assert rows_of(keep_first(rows, "id", order=[F.desc("seq")])) == [(1, 5, "a", None)]
 
 
 def test_mentions_in_one_line_are_ordered_by_position(spark):

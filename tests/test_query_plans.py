@@ -52,12 +52,12 @@ def test_a_child_table_reads_and_shuffles_only_its_own_leaves(spark, data, plan_
 def test_reports_deduplicate_only_the_columns_they_use(spark, data, plan_of):
     plan = plan_of(reports.author_sessions(spark, data.folder))
     assert "ReadSchema: struct<seq:bigint,id:bigint,author_id:bigint,created_at:timestamp>" in plan
-    assert "SortAggregate" not in plan
 
 
-def test_top_rows_are_cut_before_the_shuffle(spark, data, plan_of):
+@pytest.mark.parametrize("group", ["id", "author_id"])
+def test_copies_and_top_rows_are_cut_before_their_shuffle(spark, data, plan_of, group):
     plan = plan_of(reports.top_posts_per_author(spark, data.folder))
-    assert re.search(r"Exchange hashpartitioning\(author_id.*\n.*WindowGroupLimit.*Partial", plan)
+    assert re.search(rf"Exchange hashpartitioning\({group}#.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_all_keys_are_checked_with_one_scan_per_table_and_no_join(data, plan_of):
