@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from postloom.model.tables import TABLES
@@ -97,6 +98,8 @@ def _repair(warehouse: Warehouse, args: Namespace) -> None:
 
 def _append(warehouse: Warehouse, args: Namespace) -> None:
     """Publish earlier rows together with a further delivery."""
+    if Path(args.staged) == Path(warehouse.root):
+        sys.exit("--staged must name another folder, or appended rows would count twice")
     staged = Dataset(warehouse.spark, args.staged).staged_tables()
     deliveries.append_delivery(staged, args.authors, args.posts, warehouse)
 
@@ -182,3 +185,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(Warehouse(SparkSession.getActiveSession() or build_session(), args.folder), args)
     except IntegrityError as error:
         sys.exit(f"nothing was published: {error}")
+    except (AnalysisException, LookupError, ValueError) as error:
+        sys.exit(str(error))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from postloom.operators.joins import Salt, lookup
 from postloom.scratch import materialize_measured
 
-_MIN_EDGES_PER_TASK = 100_000
+_EDGES_PER_TASK = 2_000_000
 
 
 def pagerank(
@@ -46,8 +46,7 @@ def _placed_shares(edges: DataFrame, salt: Salt, damping: float) -> Iterator[Dat
     shares, n_edges = materialize_measured(
         lookup(edges, outgoing, "node").select("node", "target", share), F.count("*")
     )
-    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most, n_edges // _MIN_EDGES_PER_TASK + 1)
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, n_edges // _EDGES_PER_TASK)
     keys = salt.join_keys
     placed = salt.scatter(shares).repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
     try:

@@ -70,15 +70,14 @@ def post_lines_loaded(snapshot: Snapshot) -> int:
 
 
 def staged_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """Return all nine staged tables under the names of their targets; missing ones are empty."""
-    return {
-        table.name: (
-            snapshot.read(table.staged_name)
-            if table.staged_name in snapshot.names
-            else conform(snapshot.spark.range(0), table.staged_schema)
-        )
-        for table in STAGED_TABLES
-    }
+    """Return all nine staged tables under the names of their targets.
+
+    Authors may still be missing. Posts may not, or a repair would publish empty tables.
+    """
+    authors = conform(snapshot.spark.range(0), AUTHORS.staged_schema)
+    if AUTHORS.staged_name in snapshot.names:
+        authors = snapshot.read(AUTHORS.staged_name)
+    return {AUTHORS.name: authors} | {t.name: snapshot.read(t.staged_name) for t in POST_TABLES}
 
 
 def staged_posts(snapshot: Snapshot) -> DataFrame:
@@ -110,7 +109,7 @@ def load_authors(archive: Archive, warehouse: Warehouse) -> DataFrame:
 def load_conversations(archive: Archive, warehouse: Warehouse) -> Snapshot:
     """Stage a post archive in one commit. Loading it again changes nothing."""
     change = _begin_load(archive, warehouse)
-    if _lines_left(change):
+    if _has_lines_left(change):
         with temporary_tables(warehouse.spark):
             if post_lines_loaded(change):
                 archive = _unloaded_lines(archive, change).drop("line_no")
@@ -131,7 +130,7 @@ def load_conversations_in_batches(
     if batch_lines < 1:
         raise ValueError("batch_lines must be positive")
     spark, change = warehouse.spark, _begin_load(archive, warehouse)
-    if not _lines_left(change):
+    if not _has_lines_left(change):
         return change
     batch_no = F.expr(f"(line_no - {post_lines_loaded(change) + 1}) div {batch_lines}")
     with temporary_tables(spark):
@@ -155,8 +154,8 @@ def _begin_load(archive: Archive, warehouse: Warehouse) -> Transaction:
     return change
 
 
-def _lines_left(snapshot: Snapshot) -> int:
-    return snapshot.progress["post_archive"]["n_lines"] - post_lines_loaded(snapshot)
+def _has_lines_left(snapshot: Snapshot) -> bool:
+    return snapshot.progress["post_archive"]["n_lines"] > post_lines_loaded(snapshot)
 
 
 def _unloaded_lines(archive: Archive, snapshot: Snapshot) -> DataFrame:

@@ -59,9 +59,7 @@ class Dataset:
         return Warehouse(self.spark, self.folder).snapshot()
 
     def _published(self, name: str) -> DataFrame:
-        if _PUBLISHED_AS.get(name) not in self._snapshot.names:
-            raise LookupError(f"the warehouse at {self.folder} has no {name}")
-        rows = self._snapshot.read(_PUBLISHED_AS[name])
+        rows = self._snapshot.read(_PUBLISHED_AS.get(name, name))
         if name == CONVERSATION_HASHTAGS.staged_name:
             return decode(rows, self._snapshot.read(HASHTAGS.name))
         return conform(rows.withColumn("seq", rows["id"]), SCHEMAS[name])

@@ -109,7 +109,9 @@ class Snapshot:
         return [f"{self._home(name)}/{folder}" for folder in self._tables[name].folders]
 
     def read(self, name: str) -> DataFrame:
-        """Return the rows of a table."""
+        """Return the rows of a table, or raise ``LookupError``."""
+        if name not in self._tables:
+            raise LookupError(f"the warehouse at {self._warehouse.root} has no table {name}")
         return self._scan(name, self.folders(name))
 
     def create_views(self) -> None:

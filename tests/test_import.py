@@ -108,6 +108,8 @@ def test_command_line_from_archives_to_reports_and_a_database(spark, archives, w
         return rows_of(spark.read.parquet(folder))
 
     main(["import", warehouse.root, "--authors", archives[0], "--posts", archives[1]])
+    with pytest.raises(SystemExit, match="no table staged_conversations"):
+        main(["repair", warehouse.root])
     assert output_of("sql", warehouse.root, "SELECT max(id) FROM authors") == [(9,)]
     assert output_of("query", warehouse.root, "hashtag_spellings") == [
         ("Spark", "Spark", 1, 1),
