@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,11 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """Return a typed frame that the optimizer knows to be empty."""
+    return conform(spark.range(0).limit(0), schema)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

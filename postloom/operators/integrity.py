@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from postloom.model.tables import Field, Table
 from postloom.operators.dedup import duplicate_groups
-from postloom.operators.frames import union_all
+from postloom.operators.frames import labelled, union_all
 from postloom.operators.joins import lookup
 
-_MASKS = ("always", "if_repeated", "if_missing")
-
 
 class IntegrityError(Exception):
     """Tables break their constraints. ``violations`` has one row per broken constraint."""
@@ -59,74 +57,76 @@ def find_orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFr
     return orphans.select(*children.columns)
 
 
+def _row_faults(table: Table) -> dict[str, str]:
+    """Return the constraints that a single row can break, with the SQL condition that does."""
+    faults = {}
+    for field in table.published_fields:
+        column = f"{table.name}.{field.name}"
+        if field.required:
+            faults[f"not null {column}"] = f"{field.name} IS NULL"
+        if field.max_chars:
+            faults[f"max length {column}"] = f"length({field.name}) > {field.max_chars}"
+    return faults
+
+
+def _offenders(rows: Mapping[str, DataFrame], table: Table) -> Iterator[tuple[str, DataFrame]]:
+    own = rows[table.name]
+    yield f"primary key {table.name}.id", duplicate_groups(own, "id", "id").select("id")
+    for constraint, condition in _row_faults(table).items():
+        yield constraint, own.where(condition).select("id")
+    for field in table.published_fields:
+        column = f"{table.name}.{field.name}"
+        if field.unique:
+            yield f"unique {column}", duplicate_groups(own, field.name, "id").select("first_row")
+        if field.references in rows:
+            missing = missing_parents(own, field.name, rows[field.references])
+            yield f"foreign key {column}", missing.select(field.name)
+
+
 def violations(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
     """Return ``constraint, n_ids, example_id`` for every constraint of ``tables`` that fails.
 
     The ids are the repeated ones for a primary key, the missing ones for a foreign key, and
     otherwise those of the offending rows.
-
-    Each table is scanned once and there is no join. Every row makes a claim on its own id and on
-    each id that it refers to, and one aggregation brings the claims on an id together.
     """
-    spaces = [table.name for table in tables]
-    bits: dict[str, int] = {}
-    claims = union_all([_claims(rows[table.name], table, spaces, bits) for table in tables])
-    ids = claims.groupBy("space", "id").agg(
-        F.expr("count(if_repeated) AS owners"),
-        *(F.expr(f"coalesce(bit_or({mask}), 0) AS {mask}") for mask in _MASKS),
+    offenders = union_all(
+        labelled(ids.toDF("id"), constraint=constraint)
+        for table in tables
+        for constraint, ids in _offenders(rows, table)
     )
-    broken = "always | IF(owners > 1, if_repeated, 0) | IF(owners = 0, if_missing, 0)"
-    named = ", ".join(f"('{constraint}', {bit}L)" for constraint, bit in bits.items())
-    found = (
-        ids.selectExpr("id", f"{broken} AS broken")
-        .where("broken <> 0")
-        .selectExpr("*", f"inline(array({named})) AS (constraint, bit)")
-        .where("broken & bit <> 0")
+    return offenders.groupBy("constraint").agg(
+        F.count("*").alias("n_ids"), F.min("id").alias("example_id")
     )
+
+
+def suspect_ids(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
+    """Return a row if and only if there are ``violations``, at a fraction of their cost.
+
+    A sound row scores 1 for its own id, a faulty row 2, and a reference 0 for its parent's id. All
+    keys hold if every id that is mentioned totals exactly 1, which takes one aggregation.
+    """
+    scores = union_all(_scores(rows[table.name], table, list(rows)) for table in tables)
+    totals = scores.groupBy("table_no", "id").agg(F.sum("score").alias("score"))
     repeated = [
-        duplicate_groups(rows[table.name], field.name, "id").selectExpr(
-            f"'unique {table.name}.{field.name}' AS constraint", "first_row AS id"
-        )
+        duplicate_groups(rows[table.name], field.name, "id").selectExpr("first_row AS id")
         for table in tables
         for field in table.published_fields
         if field.unique
     ]
-    return (
-        union_all([found, *repeated])
-        .groupBy("constraint")
-        .agg(F.count("*").alias("n_ids"), F.min("id").alias("example_id"))
-    )
+    return union_all([totals.where("score <> 1").select("id"), *repeated])
 
 
-def _claims(rows: DataFrame, table: Table, spaces: list[str], bits: dict[str, int]) -> DataFrame:
-    """Return the claims of a table's rows, giving each of its constraints the next free bit.
-
-    A claim names an id in the ``space`` of one table and has three masks of constraints: those
-    broken ``always``, those broken if the id is repeated, and those broken if it is missing.
-    """
-
-    def bit(rule: str, field: Field) -> str:
-        return f"{bits.setdefault(f'{rule} {table.name}.{field.name}', 1 << len(bits))}L"
-
-    faults, claims = [], []
-    for field in table.published_fields:
-        if field.required:
-            faults.append(f"IF({field.name} IS NULL, {bit('not null', field)}, 0)")
-        if field.max_chars:
-            too_long = f"length({field.name}) > {field.max_chars}"
-            faults.append(f"IF({too_long}, {bit('max length', field)}, 0)")
-        if field.references in spaces:
-            needs_parent = f"IF({field.name} IS NULL, 0, {bit('foreign key', field)})"
-            parent = f"{spaces.index(field.references)}, {field.name}"
-            claims.append(f"{parent}, 0L, NULL, {needs_parent}")
-    own = f"{spaces.index(table.name)}, id, {' | '.join(faults)}"
-    claims.append(f"{own}, {bit('primary key', table.fields[0])}, 0L")
-    columns = ", ".join(["space", "id", *_MASKS])
-    return rows.selectExpr(f"stack({len(claims)}, {', '.join(claims)}) AS ({columns})")
+def _scores(rows: DataFrame, table: Table, names: list[str]) -> DataFrame:
+    is_faulty = " OR ".join(_row_faults(table).values())
+    mentions = [f"{names.index(table.name)}, id, IF({is_faulty}, 2, 1)"] + [
+        f"{names.index(field.references)}, {field.name}, IF({field.name} IS NULL, NULL, 0)"
+        for field in table.published_fields
+        if field.references in names
+    ]
+    return rows.selectExpr(f"stack({len(mentions)}, {', '.join(mentions)}) (table_no, id, score)")
 
 
 def require_integrity(rows: Mapping[str, DataFrame], tables: Sequence[Table]) -> None:
     """Raise ``IntegrityError`` unless every constraint of ``tables`` holds."""
-    broken = violations(rows, tables).collect()
-    if broken:
-        raise IntegrityError(broken)
+    if suspect_ids(rows, tables).count():
+        raise IntegrityError(violations(rows, tables).collect())

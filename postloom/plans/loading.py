@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postloom.model.documents import AUTHOR, AUTHOR_INPUT, POST, POST_INPUT, Input
 from postloom.model.tables import AUTHORS, CHILD_TABLES, CONVERSATIONS, POST_TABLES, STAGED_TABLES
 from postloom.operators.dedup import keep_first, new_rows
-from postloom.operators.frames import conform, labelled, union_all
+from postloom.operators.frames import labelled, no_rows, union_all
 from postloom.operators.parsing import rejected_lines, valid_documents
 from postloom.operators.shredding import count_children, project, shred
 from postloom.scratch import materialize_parts, temporary_tables
@@ -74,7 +74,7 @@ def staged_tables(snapshot: Snapshot) -> dict[str, DataFrame]:
 
     Authors may still be missing. Posts may not, or a repair would publish empty tables.
     """
-    authors = conform(snapshot.spark.range(0), AUTHORS.staged_schema)
+    authors = no_rows(snapshot.spark, AUTHORS.staged_schema)
     if AUTHORS.staged_name in snapshot.names:
         authors = snapshot.read(AUTHORS.staged_name)
     return {AUTHORS.name: authors} | {t.name: snapshot.read(t.staged_name) for t in POST_TABLES}

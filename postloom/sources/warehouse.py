@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postloom.operators.frames import conform
+from postloom.operators.frames import conform, no_rows
 from postloom.scratch import scratch_folder
 from postloom.sources import files
 
+# Folders are named like partitions of this column, so that Spark finds real partitions below them.
 _WRITE = "write"
 
 logger = logging.getLogger(__name__)
@@ -131,10 +132,10 @@ class Snapshot:
         return StructType.fromJson(self._tables[name].schema)
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self._schema(name))
         reader = self.spark.read.schema(self._schema(name).add(_WRITE, "string"))
-        if folders:
-            reader = reader.option("basePath", self._home(name))
-        return reader.parquet(*folders).drop(_WRITE)
+        return reader.option("basePath", self._home(name)).parquet(*folders).drop(_WRITE)
 
 
 class Transaction(Snapshot):

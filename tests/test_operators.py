@@ -12,11 +12,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from postloom.model.tables import AUTHORS, CONVERSATIONS, HASHTAGS, REFERENCES
+from postloom.model.tables import (
+    AUTHORS,
+    CONTEXT_DOMAINS,
+    CONVERSATION_HASHTAGS,
+    CONVERSATIONS,
+    HASHTAGS,
+    REFERENCES,
+)
 from postloom.operators import cooccurrence, numbering
 from postloom.operators.dedup import first_mentions, keep_first
 from postloom.operators.frames import conform
-from postloom.operators.integrity import violations
+from postloom.operators.integrity import IntegrityError, require_integrity, violations
 from postloom.operators.joins import lookup
 from postloom.operators.ranking import exact_percentiles
 from postloom.scratch import materialize
@@ -104,6 +111,35 @@ def test_a_huge_basket_is_not_paired_up(spark):
     assert rows_of(pairs) == [(item, item + 1, 2) for item in range(0, 1_000, 2)]
 
 
+@pytest.mark.parametrize(
+    ("table", "extra_row", "expected"),
+    [
+        (HASHTAGS, (9, None), None),
+        (CONVERSATION_HASHTAGS, (9, 1, None), None),
+        (HASHTAGS, (5, "b"), ("primary key hashtags.id", 1, 5)),
+        (HASHTAGS, (9, "a"), ("unique hashtags.tag", 1, 5)),
+        (HASHTAGS, (None, "b"), ("not null hashtags.id", 1, None)),
+        (CONTEXT_DOMAINS, (9, None, ""), ("not null context_domains.name", 1, 9)),
+        (CONTEXT_DOMAINS, (9, "n" * 256, ""), ("max length context_domains.name", 1, 9)),
+        (CONVERSATION_HASHTAGS, (9, 1, 7), ("foreign key conversation_hashtags.hashtag_id", 1, 7)),
+    ],
+)
+def test_one_bad_row_is_caught_and_named(spark, table, extra_row, expected):
+    content = {
+        HASHTAGS: [(5, "a"), (6, None)],
+        CONVERSATION_HASHTAGS: [(5, 1, 5), (6, 1, 5), (7, 1, None)],
+        CONTEXT_DOMAINS: [(7, "n" * 255, None)],
+    }
+    content[table].append(extra_row)
+    rows = {model.name: spark.createDataFrame(content[model], model.schema) for model in content}
+    if expected is None:
+        require_integrity(rows, list(content))
+        return
+    with pytest.raises(IntegrityError) as caught:
+        require_integrity(rows, list(content))
+    assert caught.value.violations == [expected]
+
+
 def test_every_kind_of_constraint_is_reported(spark):
     def table(model, rows, columns):
         return conform(spark.createDataFrame(rows, columns), model.schema)

@@ -9,7 +9,7 @@ import pytest
 from postloom.analytics import queries as reports
 from postloom.model.documents import POST, POST_INPUT
 from postloom.model.tables import CONTEXT_ANNOTATIONS, POST_TABLES, STAGED_TABLES
-from postloom.operators.integrity import violations
+from postloom.operators.integrity import suspect_ids
 from postloom.operators.parsing import valid_documents
 from postloom.operators.shredding import shred
 from postloom.sources.archive import parse_archive
@@ -61,6 +61,6 @@ def test_copies_and_top_rows_are_cut_before_their_shuffle(spark, data, plan_of,
 
 
 def test_all_keys_are_checked_with_one_scan_per_table_and_no_join(data, plan_of):
-    plan = plan_of(violations(data.staged_tables(), STAGED_TABLES))
-    assert (plan.count("FileScan"), shuffles(plan)) == (len(STAGED_TABLES), 2)
+    plan = plan_of(suspect_ids(data.staged_tables(), STAGED_TABLES))
+    assert (plan.count("FileScan"), shuffles(plan)) == (len(STAGED_TABLES), 1)
     assert "Join" not in plan
