@@ -13,41 +13,49 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.scratch import materialize_measured
+from postloom.scratch import materialize, materialize_measured
 
 BLOCK_BITS = 13
 # The most block totals that one task adds up and that are broadcast. More are blocked in turn.
 MAX_TOP_BLOCKS = 2**BLOCK_BITS
 
 
-def with_preceding_totals(rows: DataFrame, order: str, weights: Mapping[str, Column]) -> DataFrame:
-    """Add a column per weight: its sum over all rows with a lower ``order``, a unique integer."""
-    block = f"{order}_block"
-    blocked = rows.withColumn(block, F.shiftright(order, BLOCK_BITS))
-    totals = blocked.groupBy(block).agg(
-        *(F.sum(weight).alias(f"{name}_total") for name, weight in weights.items())
-    )
-    offsets = _block_offsets(totals, block, list(weights))
-    so_far = Window.partitionBy(block).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return blocked.join(offsets, block).select(
-        *rows.columns,
-        *(
-            (F.col(f"{name}_offset") + F.sum(weight).over(so_far) - weight).alias(name)
-            for name, weight in weights.items()
-        ),
-    )
-
-
-def _block_offsets(totals: DataFrame, block: str, names: list[str]) -> DataFrame:
-    totals, n_blocks = materialize_measured(totals, F.count("*"))
-    weights = {f"{name}_offset": F.col(f"{name}_total") for name in names}
+def _block(order: str) -> Column:
+    return F.shiftright(order, BLOCK_BITS).alias(f"{order}_block")
+
+
+def block_offsets(rows: DataFrame, order: str, weights: Mapping[str, Column]) -> DataFrame:
+    """Sum every weight over the blocks before each block, in one pass over ``rows``."""
+    sums = [F.sum(weight).alias(f"{name}_total") for name, weight in weights.items()]
+    totals, n_blocks = materialize_measured(rows.groupBy(_block(order)).agg(*sums), F.count("*"))
+    block = totals.columns[0]
+    per_block = {f"{name}_offset": F.col(f"{name}_total") for name in weights}
     if n_blocks > MAX_TOP_BLOCKS:
-        return with_preceding_totals(totals, block, weights).select(block, *weights)
+        summed = with_preceding_totals(totals, block, per_block)
+        return materialize(summed.select(block, *per_block))
     so_far = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = [(F.sum(total).over(so_far) - total).alias(name) for name, total in weights.items()]
+    offsets = [(F.sum(own).over(so_far) - own).alias(name) for name, own in per_block.items()]
     return F.broadcast(totals.coalesce(1).select(block, *offsets))
 
 
+def with_preceding_totals(
+    rows: DataFrame, order: str, weights: Mapping[str, Column], offsets: DataFrame | None = None
+) -> DataFrame:
+    """Add a column per weight: its sum over all rows with a lower ``order``, a unique integer.
+
+    Several calls can share their ``block_offsets`` and may then leave out rows that weigh nothing.
+    """
+    if offsets is None:
+        offsets = block_offsets(rows, order, weights)
+    block = offsets.columns[0]
+    so_far = Window.partitionBy(block).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    preceding = [
+        (F.col(f"{name}_offset") + F.sum(weight).over(so_far) - weight).alias(name)
+        for name, weight in weights.items()
+    ]
+    return rows.select("*", _block(order)).join(offsets, block).select(*rows.columns, *preceding)
+
+
 def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
     """Add the column ``name``, which counts 1, 2, 3 by the unique integer ``order``."""
     return with_preceding_totals(rows, order, {name: F.lit(1)}).withColumn(name, F.col(name) + 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postloom.model.tables import COUNT_NAMES, Field, Table
 from postloom.operators.frames import conform, union_all
-from postloom.operators.numbering import with_preceding_totals
+from postloom.operators.numbering import block_offsets, with_preceding_totals
 from postloom.scratch import materialize
 
 
@@ -64,26 +64,21 @@ def unnest_tables(
 ) -> dict[str, DataFrame]:
     """Unnest several tables and number the serial ones onward from ``last_ids``, by default 0.
 
-    One pass counts the elements of all tables. Each table then shuffles only its own array.
-    ``gathered`` is read repeatedly, so pass stored rows.
+    One pass counts the elements of all tables. Each table then shuffles only its own non-empty
+    arrays. ``gathered`` is read repeatedly, so pass stored rows.
     """
     counts = {f"before_{t.name}": element_count(t.name) for t in tables if t.is_serial}
-    numbered = with_preceding_totals(gathered, "seq", counts) if counts else gathered
-    return {
-        table.name: (
-            _serial_rows(numbered, table, (last_ids or {}).get(table.name, 0))
-            if table.is_serial
-            else unnest(gathered, table)
-        )
-        for table in tables
-    }
-
-
-def _serial_rows(numbered: DataFrame, table: Table, last_id: int) -> DataFrame:
-    before = f"before_{table.name}"
-    rows = unnest(numbered, table, "conversation_id", before)
-    rows = rows.withColumn("id", F.col(before) + F.col("pos") + last_id)
-    return conform(rows, table.staged_schema)
+    offsets = block_offsets(gathered, "seq", counts) if counts else None
+
+    def serial_rows(table: Table) -> DataFrame:
+        before = f"before_{table.name}"
+        own = gathered.select("seq", "conversation_id", table.name).where(counts[before] > 0)
+        numbered = with_preceding_totals(own, "seq", {before: counts[before]}, offsets)
+        serial_id = F.col(before) + F.col("pos") + (last_ids or {}).get(table.name, 0)
+        rows = unnest(numbered, table, "conversation_id", before).withColumn("id", serial_id)
+        return conform(rows, table.staged_schema)
+
+    return {t.name: serial_rows(t) if t.is_serial else unnest(gathered, t) for t in tables}
 
 
 def shred(

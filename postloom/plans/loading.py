@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.model.documents import AUTHOR, AUTHOR_INPUT, POST, POST_INPUT, Input
-from postloom.model.tables import AUTHORS, CHILD_TABLES, CONVERSATIONS, POST_TABLES, STAGED_TABLES
+from postloom.model.tables import AUTHORS, CHILD_TABLES, CONVERSATIONS, POST_TABLES
 from postloom.operators.dedup import keep_first, new_rows
 from postloom.operators.frames import labelled, no_rows, union_all
 from postloom.operators.parsing import rejected_lines, valid_documents
