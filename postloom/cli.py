@@ -119,6 +119,12 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
     change.commit()
 
 
+def _unused(warehouse: Warehouse, args: Namespace) -> None:
+    """List the folders that no table needs any more. Nothing is removed."""
+    for folder in warehouse.snapshot().unused_folders():
+        print(folder)
+
+
 def _tables(warehouse: Warehouse, args: Namespace) -> None:
     """List the tables and their sizes."""
     snapshot = warehouse.snapshot()
@@ -165,6 +171,7 @@ def _parser() -> ArgumentParser:
     command("append", _append, "staged", "authors", "posts")
     command("deliver", _deliver, "url", "properties")
     command("compact", _compact)
+    command("unused", _unused)
     command("tables", _tables)
     command("sql", _sql, "output").add_argument("statement")
     command("query", _query, "output").add_argument("name", choices=named_queries(), metavar="name")

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.operators.frames import no_rows
 from postloom.operators.joins import Salt, lookup
 from postloom.scratch import materialize_measured
 
@@ -25,7 +26,7 @@ def pagerank(
     """
     nodes, n_nodes = materialize_measured(nodes, F.count("*"))
     even_share = 1 / max(n_nodes, 1)
-    received = nodes.limit(0).withColumn("received", F.lit(0.0))
+    received = no_rows(nodes.sparkSession, "node bigint, received double")
     score = F.lit(even_share)
     salt = Salt.fit(edges, ["node"])
     with _placed_shares(edges, salt, damping) as shares:

@@ -1,14 +1,14 @@
 """Classify posts by the words they contain.
 
-Naive Bayes trains in a fixed number of passes and only adds up counts, so a model does not depend
-on partitioning or on the order in which tasks finish.
+Naive Bayes only adds up counts, and ties in the vocabulary are broken by spelling, so a model does
+not depend on partitioning or on the order in which tasks finish.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +30,13 @@ def train_classifier(examples: DataFrame, model_folder: str) -> PipelineModel:
     If no word is common enough, the model knows only how frequent each class is.
     """
     tokenizer = word_tokenizer()
-    tokenized = tokenizer.transform(examples)
-    presence = {"inputCol": "words", "outputCol": "features", "binary": True}
-    common = CountVectorizer(minDF=MIN_POSTS_PER_WORD, vocabSize=MAX_WORDS, **presence)
-    words = common.fit(tokenized)
-    if not words.vocabulary:
-        words = CountVectorizerModel.from_vocabulary([""], **presence)
+    tokenized = materialize(
+        tokenizer.transform(examples).selectExpr("label", "array_distinct(words) AS words")
+    )
+    counts = tokenized.selectExpr("explode(words) AS word").groupBy("word").count()
+    common = counts.where(F.col("count") >= MIN_POSTS_PER_WORD).orderBy(F.desc("count"), "word")
+    vocabulary = [row.word for row in common.take(MAX_WORDS)] or [""]
+    words = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
     classifier = NaiveBayes().fit(words.transform(tokenized))
     return save_and_reload(PipelineModel([tokenizer, words, classifier]), model_folder)
 
@@ -52,7 +53,7 @@ def predict_sensitive(posts: DataFrame, model_folder: str) -> DataFrame:
         score = F.lit(share or 0.0)
     else:
         scored = train_classifier(labelled.where(~is_held_out()), model_folder).transform(scored)
-        score = F.round(vector_to_array(F.col("probability"))[1], 9)
+        score = vector_to_array(F.col("probability"))[1]
     return scored.select("id", F.col("label").cast("boolean"), score.alias("score"))
 
 

@@ -51,7 +51,8 @@ _MICROSECOND_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def publish_days(posts: DataFrame, warehouse: Warehouse, only: datetime.date | None = None) -> None:
     """Publish posts in one folder per UTC day of creation, or just the day ``only``.
 
-    A day's new folder takes the place of its old one in a single commit. Other days are untouched.
+    A day's new folder takes the place of its old one in a single commit. Other days, and days
+    without any of ``posts``, are untouched.
     """
     dated = posts.select(*CONVERSATIONS.columns, utc_day("created_at").alias("day"))
     if only:

@@ -109,6 +109,18 @@ class Snapshot:
         """Return the Parquet folders that make up a table."""
         return [f"{self._home(name)}/{folder}" for folder in self._tables[name].folders]
 
+    def unused_folders(self) -> list[str]:
+        """Return the folders of these tables that were replaced, abandoned or are not committed.
+
+        They can be removed once no job is writing and none reads an older snapshot.
+        """
+        unused = []
+        for name, table in sorted(self._tables.items()):
+            used = {folder.partition("/")[0] for folder in table.folders}
+            found = files.list_names(self.spark, self._home(name))
+            unused += [f"{self._home(name)}/{folder}" for folder in found if folder not in used]
+        return unused
+
     def read(self, name: str) -> DataFrame:
         """Return the rows of a table, or raise ``LookupError``."""
         if name not in self._tables:

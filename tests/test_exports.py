@@ -27,6 +27,7 @@ def test_publishing_one_day_leaves_the_other_days_files_alone(spark, awkward_dir
     for old, new in zip(before, files_and_sources(), strict=True):
         assert new[:2] == old[:2]
         assert new[3] == "corrected" if old[0] == day else new == old
+    assert warehouse.snapshot().unused_folders() == []
 
 
 def test_a_tenth_of_each_day_is_picked_with_all_its_children(spark, typical_dir):

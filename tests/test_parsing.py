@@ -1,4 +1,4 @@
-"""Lines are judged and converted by the declared shapes."""
+"""Lines are judged and converted by the declared shapes. Broken lines are made up for the test."""
 
 from __future__ import annotations
 

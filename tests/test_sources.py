@@ -52,6 +52,7 @@ def test_changes_show_only_when_committed(spark, warehouse):
     assert [rows_of(before.read(name)) for name in "ab"] == [[(0,), (1,)], [(0,)]]
     assert [rows_of(after.read(name)) for name in "ab"] == [[(5,)], [(0,), (0,)]]
     assert [after.row_count(name) for name in "ab"] == [1, 2]
+    assert after.unused_folders() == before.folders("a")
 
 
 def test_the_second_of_two_writers_fails(spark, warehouse):
