@@ -28,19 +28,21 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Return ``rows.join(parents, on, how)`` for an inner, left, left_semi or left_anti join.
 
     A small side is left for Spark to broadcast. Otherwise one pass over the keys finds the hot
     ones; their rows are salted over many tasks and only their parents are copied. Rows are salted
-    by their content, so they should be distinct. If ``rows`` is costly to compute, name a cheaper
-    table with the same hot keys in ``keys_from``. Key types must be equal on both sides.
+    by the columns ``salt_by``, or else by all, which should tell them apart. If ``rows`` is costly
+    to compute, name a cheaper table with the same hot keys in ``keys_from``. Key types must be
+    equal on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(parents) or (how == "inner" and fits_broadcast(rows)):
         return rows.join(parents, keys, how)
     salt = Salt.fit(rows if keys_from is None else keys_from, keys)
-    return salt.join(salt.scatter(rows), parents, how)
+    return salt.join(salt.scatter(rows, salt_by), parents, how)
 
 
 @dataclass(frozen=True)
@@ -70,11 +72,11 @@ class Salt:
         """The columns that scattered rows are joined on."""
         return self.keys if self.pieces is None else [*self.keys, "_salt"]
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Assign every row to a piece of its key."""
+    def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Assign every row to a piece of its key, by the named columns or else by all."""
         if self.pieces is None:
             return rows
-        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self.pieces))
+        return rows.withColumn("_salt", F.pmod(F.hash(*(by or rows.columns)), self.pieces))
 
     def join(self, scattered: DataFrame, parents: DataFrame, how: str) -> DataFrame:
         """Join scattered rows with their parents, of which every piece gets a copy."""

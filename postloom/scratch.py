@@ -42,7 +42,8 @@ def is_single_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def _table_folder(spark: SparkSession) -> str:
+def table_folder(spark: SparkSession) -> str:
+    """Return a new scratch folder that an enclosing ``temporary_tables`` will remove."""
     folder = scratch_folder(spark, "table")
     made = _made_in_scope.get()
     if made is not None:
@@ -53,14 +54,14 @@ def _table_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, in their own session or in ``reader``."""
     spark = reader or rows.sparkSession
-    folder = _table_folder(spark)
+    folder = table_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_parts(rows: DataFrame, part: Column) -> Iterator[DataFrame]:
     """Store ``rows`` in one folder per value of the integer ``part``, and yield those in order."""
-    spark, folder = rows.sparkSession, _table_folder(rows.sparkSession)
+    spark, folder = rows.sparkSession, table_folder(rows.sparkSession)
     rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
     names = [name for name in files.list_names(spark, folder) if name.startswith("part=")]
     for name in sorted(names, key=lambda name: int(name.removeprefix("part="))):
