@@ -32,6 +32,11 @@ def bounds_of(lists: pa.ListArray) -> np.ndarray:
     return offsets - offsets[0]
 
 
+def lists_of(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Cut values into lists at ``bounds``."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum the values between consecutive bounds. An empty range sums to zero."""
     filled = np.diff(bounds) > 0

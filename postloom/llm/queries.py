@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.llm import bpe, licenses, lines, quality, recipe, search, sharding, simhash, wordpiece
+from postloom.llm import (
+    bpe,
+    licenses,
+    lines,
+    quality,
+    recipe,
+    search,
+    sharding,
+    simhash,
+    toxicity,
+    wordpiece,
+)
 from postloom.llm.columns import or_empty
 from postloom.llm.tables import read_documents, read_table, vocabulary_path
 from postloom.scratch import table_folder
@@ -59,6 +70,15 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", *reasons)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, by a model that never sees a held-out fifth of them."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs.where(~held_out), read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each reading of a document in the mixture of domains, languages and sources."""
     mixture = recipe.mix_corpus(read_documents(spark, data_dir))
