@@ -117,7 +117,8 @@ class BandIndex:
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
-    """Apply the output function of the SplitMix64 generator."""
+    """Apply one step of the SplitMix64 generator. Its offset keeps zero from always being least."""
+    values = values + 0x9E3779B97F4A7C15
     values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
     values = (values ^ values >> 27) * 0x94D049BB133111EB
     return values ^ values >> 31
