@@ -59,8 +59,8 @@ def mix(
     """Choose documents worth ``budget`` tokens, by default ``budget_share`` of all there are.
 
     A document comes back once for each ``epoch`` (from 0) that reads it, ``max_epochs`` times at
-    most. It is read if the tokens before it fall short of its leaf's budget, so a leaf exceeds its
-    budget by less than one document. The choice depends on the seed and not on partitioning.
+    most. It is read if at least half of it lies within its leaf's budget, so a leaf misses its
+    budget by half a document at most. The choice depends on the seed and not on partitioning.
 
     Rows with null or no tokens, and those under a weight of zero, are never chosen. Long documents
     are taken whole. Null is a node name like any other. Rows that agree in id (null included) and
@@ -168,4 +168,5 @@ def _last_draws(sizes: DataFrame, quotas: DataFrame) -> DataFrame:
 
     last_ranges = materialize(crossing(drawn, ["path"], "range"))
     inside = drawn.drop("remainder").join(last_ranges, ["path", "range"])
-    return crossing(inside, ["path", "range"], "draw").selectExpr("path", "draw AS last_draw")
+    last_draw = "IF(2 * remainder >= own, draw, draw - 1) AS last_draw"
+    return crossing(inside, ["path", "range"], "draw").selectExpr("path", last_draw)
