@@ -8,13 +8,10 @@ import numpy as np
 import pyarrow as pa
 
 
-def bounded_slices(sizes: np.ndarray, limit: int, used: int = 0) -> Iterator[slice]:
-    """Cut rows into slices that end as soon as their ``sizes`` reach ``limit``.
-
-    The first slice has ``used`` less room. No row is ever cut, however large it is.
-    """
+def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows into slices that end as soon as their ``sizes`` reach ``limit``. No row is cut."""
     ends = np.cumsum(sizes, dtype=np.int64)
-    start, before = 0, -used
+    start, before = 0, 0
     while start < len(ends):
         stop = min(int(np.searchsorted(ends, before + limit)) + 1, len(ends))
         yield slice(start, stop)

@@ -1,8 +1,9 @@
 """Byte-level BPE: texts to token ids and back, with the ids that tiktoken gives.
 
 Merging is a fold of Spark higher-order functions over the bytes of a word, against a literal rank
-map. A task first reduces each block of its documents to their distinct words, so that a common
-word is merged once per block. Nothing is shuffled, and nothing that is sent grows with the corpus.
+map. It runs once for each distinct word of the corpus, from the most frequent down, for as many as
+fit a broadcast table. Texts look their words up there, and the rarer words go through the same fold
+where they stand. So only word counts are shuffled, and never a text or its ids.
 """
 
 from __future__ import annotations
@@ -20,14 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from postloom.llm.batches import bounded_slices
+from postloom.llm.batches import bounded_slices, bounds_of, lists_of
 from postloom.llm.columns import large_literal, let, or_empty
+from postloom.scratch import materialize
 
 # The usual split pattern of byte-level vocabularies with about 50,000 ids.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_WORDS = 2**22
+TABLE_BYTES = 2**26
 
 _IDS = ArrayType(IntegerType())
+_TABLE = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+_TABLE_BYTES_PER_TASK = 2**22
+_WORDS_PER_STEP = 2**19
+_LOWER_HALF = 2**32 - 1
+_NO_MERGE = 2**62
 _SPREAD = 1021
 _CHUNK_BYTES = 128
 _REOPENED_PIECES = (4, 32, 1024, 2**30)
@@ -47,15 +54,15 @@ def encode(
     *,
     pattern: str = SPLIT_PATTERN,
     text_column: str = "text",
-    block_words: int = BLOCK_WORDS,
+    table_bytes: int = TABLE_BYTES,
 ) -> DataFrame:
     """Replace the text of every row by ``ids``, its tokens, without any special ones.
 
     Each match of ``pattern`` is merged by itself: lowest rank first, and leftmost among equals.
     Null and empty texts give no ids, and texts and words of any length are encoded whole. Rows
     are independent, so repeated rows stay repeated and an empty table stays empty. Other columns
-    pass through, nulls included, except one that is already called ``ids``. ``block_words``
-    bounds the memory of a task and does not change the result.
+    pass through, nulls included, except one that is already called ``ids``. ``table_bytes``
+    bounds the table of merged words and does not change the result.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
@@ -64,34 +71,20 @@ def encode(
     stand_ins = [f"passed_{place}" for place in range(len(passed))]
     split = docs.select(*(F.struct("*")[name] for name in passed), matches)
     split = split.toDF(*stand_ins, "words")
-    coded = StructType(split.schema.fields[:-1]).add("words", _IDS)
-    by_rank = _pieces_by_rank(ranks)
-    pieces = pa.array(by_rank, pa.binary())
-    blocks = split.mapInArrow(
-        lambda batches: (_distinct_words(block, pieces) for block in _blocks(batches, block_words)),
-        StructType().add("distinct", ArrayType(_IDS)).add("docs", ArrayType(coded)),
-    )
-    n_buckets = 2 ** len(by_rank).bit_length()
-    lengths = large_literal([len(piece or b"") for piece in by_rank], "array<int>")
+    pieces, merged = pa.array(_pieces_by_rank(ranks), pa.binary()), _merged_stretches(ranks)
 
-    def merge_all(rank_map: Column) -> Column:
-        rank_of = functools.partial(_rank_in, rank_map, n_buckets)
-        return F.transform(
-            "distinct",
-            lambda word: F.when(F.size(word) <= _CHUNK_BYTES, _merge(word, rank_of)).otherwise(
-                _merge_in_chunks(word, rank_of, lengths)
-            ),
+    def with_ids(rows: DataFrame, table: pa.RecordBatch) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(table)
+        spelled = rows.mapInArrow(
+            lambda batches: _stretches(batches, shared.value, pieces),
+            StructType(rows.schema.fields[:-1]).add("stretches", ArrayType(_IDS)),
         )
+        return spelled.select(*rows.columns[:-1], merged.alias("ids"))
 
-    def spell_out(merged: Column) -> Column:
-        def with_ids(doc: Column) -> Column:
-            ids = F.flatten(F.transform(doc["words"], lambda code: F.get(merged, code)))
-            return doc.withField("words", ids)
-
-        return F.transform("docs", with_ids)
-
-    encoded = let(let(_rank_map(ranks, n_buckets), merge_all), spell_out)
-    return blocks.select(F.inline(encoded)).toDF(*passed, "ids")
+    frequent = _frequent_words(split, table_bytes).select("word", F.array("word").alias("words"))
+    nothing = pa.RecordBatch.from_pylist([], _TABLE)
+    entries = with_ids(frequent, nothing).toArrow().cast(_TABLE).to_batches()
+    return with_ids(split, pa.concat_batches([nothing, *entries])).toDF(*passed, "ids")
 
 
 def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
@@ -120,8 +113,45 @@ def _pieces_by_rank(ranks: Mapping[bytes, int]) -> list[bytes | None]:
     return [pieces.get(rank) for rank in range(max(pieces) + 1)]
 
 
+def _frequent_words(split: DataFrame, table_bytes: int) -> DataFrame:
+    """Return the most frequent words that are sure to fit ``table_bytes`` with their ids."""
+    counts = split.select(F.explode("words").alias("word")).groupBy("word").count()
+    words = materialize(counts.select("word", F.floor(4 * F.log2("count")).alias("tier")))
+    # An entry has two offsets, and at worst a four-byte id for each of its bytes.
+    tiers = words.groupBy("tier").agg(F.sum(5 * F.octet_length("word").cast("long") + 8))
+    fitting, n_bytes = [], 0
+    for tier, size in sorted(tiers.collect(), reverse=True):
+        if n_bytes + size <= table_bytes:
+            fitting.append(tier)
+            n_bytes += size
+    n_tasks = n_bytes // _TABLE_BYTES_PER_TASK + 1
+    return words.where(F.col("tier").isin(fitting)).repartition(n_tasks, "word")
+
+
+def _merged_stretches(ranks: Mapping[bytes, int]) -> Column:
+    """Turn ``stretches`` into ids. Every second one is a word that is still single bytes."""
+    pieces = _pieces_by_rank(ranks)
+    n_buckets = 2 ** len(pieces).bit_length()
+    lengths = large_literal([len(piece or b"") for piece in pieces], "array<int>")
+
+    def merge_all(rank_map: Column) -> Column:
+        rank_of = functools.partial(_rank_in, rank_map, n_buckets)
+
+        def merge(word: Column) -> Column:
+            return F.when(F.size(word) <= _CHUNK_BYTES, _merge(word, rank_of)).otherwise(
+                _merge_in_chunks(word, rank_of, lengths)
+            )
+
+        return F.transform(
+            "stretches",
+            lambda ids, at: F.when(at % 2 == 0, ids).otherwise(let(ids.cast("array<long>"), merge)),
+        )
+
+    return F.flatten(let(_rank_map(ranks, n_buckets), merge_all))
+
+
 def _rank_map(ranks: Mapping[bytes, int], n_buckets: int) -> Column:
-    """Map every two ids whose bytes make a piece to its rank, which is also its id.
+    """Map every two ids whose bytes make a piece to its rank, in the upper half of a number.
 
     Spark searches a map from end to end, so this is an array of tiny maps. The bucket and the
     right id together determine the left id, which therefore need not be stored.
@@ -131,10 +161,9 @@ def _rank_map(ranks: Mapping[bytes, int], n_buckets: int) -> Column:
         for cut in range(1, len(piece)):
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
-                buckets.setdefault((left * _SPREAD ^ right) % n_buckets, {})[right] = rank
-    return large_literal(list(map(buckets.get, range(n_buckets))), "array<map<string,int>>").cast(
-        "array<map<int,int>>"
-    )
+                buckets.setdefault((left * _SPREAD ^ right) % n_buckets, {})[right] = rank << 32
+    listed = large_literal(list(map(buckets.get, range(n_buckets))), "array<map<string,long>>")
+    return listed.cast("array<map<long,long>>")
 
 
 def _rank_in(rank_map: Column, n_buckets: int, left: Column, right: Column) -> Column:
@@ -145,31 +174,38 @@ def _rank_in(rank_map: Column, n_buckets: int, left: Column, right: Column) -> C
 def _merge(ids: Column, rank_of: RankOf) -> Column:
     """Fold the ids of single bytes into pieces, by one merge of the lowest rank per step.
 
-    The state holds the ids, and for each the rank of merging it with the one before, if any.
+    The state has a 64-bit number per part. Its upper half is the rank of merging the part with the
+    one before, and its lower half the part's id. Spark interprets lambdas, and one flat array of
+    numbers is what it handles fastest there.
     """
 
-    def state_of(parts: Column, ranks: Column) -> Column:
-        return F.struct(parts.alias("parts"), ranks.alias("ranks"))
+    def packed(left: Column, right: Column) -> Column:
+        rank = F.coalesce(rank_of(left, right), F.lit(_NO_MERGE))
+        return rank.bitwiseOR(right)
 
-    def merge_lowest(state: Column, _: Column) -> Column:
-        parts, ranks = state["parts"], state["ranks"]
+    def id_in(part: Column) -> Column:
+        return part.bitwiseAND(_LOWER_HALF)
 
+    def merge_lowest(parts: Column, _: Column) -> Column:
         def merge_at(right: Column) -> Column:
-            def spliced(values: Column, n_old: int, *new: Column) -> Column:
-                after = F.slice(values, right + n_old, F.size(values))
-                return F.flatten(F.array(F.slice(values, 1, right - 1), F.array(*new), after))
-
-            piece = F.get(ranks, right)
-            before, after = F.get(parts, right - 2), F.get(parts, right + 1)
-            reranked = spliced(ranks, 3, rank_of(before, piece), rank_of(piece, after))
-            return F.when(right.isNull(), state).otherwise(
-                state_of(spliced(parts, 2, piece), reranked)
-            )
+            def splice(piece: Column) -> Column:
+                own = let(id_in(F.get(parts, right - 2)), lambda before: packed(before, piece))
+                following = let(id_in(F.get(parts, right + 1)), lambda after: packed(piece, after))
+                head, tail = F.slice(parts, 1, right - 1), F.slice(parts, right + 3, F.size(parts))
+                return F.flatten(F.array(head, F.array(own, following), tail))
+
+            return let(F.shiftright(F.get(parts, right), 32), splice)
+
+        placed = F.transform(parts, lambda part, at: part.bitwiseAND(~_LOWER_HALF).bitwiseOR(at))
+        merged = let(id_in(F.array_min(placed)).cast("int"), merge_at)
+        return F.when(F.array_min(parts) < _NO_MERGE, merged).otherwise(parts)
 
-        return let(F.array_position(ranks, F.array_min(ranks)).cast("int") - 1, merge_at)
+    def unpacked(parts: Column) -> Column:
+        # A merge at the very end leaves a null where the following part would be.
+        return F.transform(F.array_compact(parts), lambda part: id_in(part).cast("int"))
 
-    unmerged = state_of(ids, F.transform(ids, lambda own, at: rank_of(F.get(ids, at - 1), own)))
-    return F.aggregate(ids, unmerged, merge_lowest, lambda state: state["parts"])
+    unmerged = F.transform(ids, lambda own, at: packed(F.get(ids, at - 1), own))
+    return F.aggregate(ids, unmerged, merge_lowest, unpacked)
 
 
 def _merge_in_chunks(word: Column, rank_of: RankOf, lengths: Column) -> Column:
@@ -203,43 +239,45 @@ def _merge_in_chunks(word: Column, rank_of: RankOf, lengths: Column) -> Column:
     return F.aggregate(chunk_starts, F.array().cast("array<int>"), extend)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.Table]:
-    """Regroup a task's rows into blocks of about ``block_words`` words."""
-    held, n_held = [], 0
+def _stretches(
+    batches: Iterator[pa.RecordBatch], table: pa.RecordBatch, pieces: pa.BinaryArray
+) -> Iterator[pa.RecordBatch]:
+    """Replace ``words`` by lists of ids: in turn, those from ``table`` and a rare word."""
     for batch in batches:
-        sizes = pc.list_value_length(batch["words"]).to_numpy() + 1
-        for rows in bounded_slices(sizes, block_words, n_held):
-            held.append(batch[rows])
-            n_held += int(sizes[rows].sum())
-            if n_held >= block_words:
-                yield pa.Table.from_batches(held)
-                held, n_held = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _distinct_words(block: pa.Table, pieces: pa.BinaryArray) -> pa.RecordBatch:
-    """Return one row: a block's distinct words, and its documents as positions among them."""
-    coded = pc.dictionary_encode(pc.list_flatten(block["words"])).combine_chunks()
-    bounds = np.append(0, pc.list_value_length(block["words"])).cumsum().astype(np.int32)
-    fields = [column.combine_chunks() for column in block.columns[:-1]]
-    docs = pa.StructArray.from_arrays(
-        [*fields, pa.ListArray.from_arrays(bounds, coded.indices)], block.column_names
-    )
-    whole = {"distinct": _byte_ids(coded.dictionary.cast(pa.binary()), pieces), "docs": docs}
-    return pa.record_batch(
-        {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in whole.items()}
-    )
+        coded, bounds = batch["words"].flatten().dictionary_encode(), bounds_of(batch["words"])
+        spellings, is_rare = _spellings(coded.dictionary, table, pieces)
+        for rows in bounded_slices(np.diff(bounds), _WORDS_PER_STEP):
+            own = bounds[rows.start : rows.stop + 1]
+            codes, text_bounds = coded.indices[own[0] : own[-1]].to_numpy(), own - own[0]
+            ids, rare = spellings.take(codes), np.flatnonzero(is_rare[codes])
+            cuts = bounds_of(ids)[np.sort(np.concatenate([text_bounds, rare, rare + 1]))]
+            n_before = np.arange(len(text_bounds)) + 2 * np.searchsorted(rare, text_bounds)
+            stretches = lists_of(lists_of(ids.flatten(), cuts), n_before)
+            yield batch[rows].set_column(batch.num_columns - 1, "stretches", stretches)
+
+
+def _spellings(
+    words: pa.StringArray, table: pa.RecordBatch, pieces: pa.BinaryArray
+) -> tuple[pa.ListArray, np.ndarray]:
+    """Return the ids of distinct words, and which words the table lacks, so are not yet merged."""
+    # Probing with the table, and not into it, spares building a hash table of its size.
+    places = pc.index_in(table["word"], words)
+    found = places.drop_null().to_numpy()
+    is_rare = np.ones(len(words), bool)
+    is_rare[found] = False
+    unmerged = _byte_ids(words.filter(is_rare).cast(pa.binary()), pieces)
+    both = pa.concat_arrays([table["ids"].filter(places.is_valid()), unmerged])
+    return both.take(np.argsort(np.append(found, np.flatnonzero(is_rare)))), is_rare
 
 
 def _byte_ids(words: pa.BinaryArray, pieces: pa.BinaryArray) -> pa.ListArray:
     """Spell words as the ids of their bytes. A word that is itself a piece is never merged."""
     id_of_byte = pc.index_in(pa.array([bytes([byte]) for byte in range(256)]), pieces).to_numpy()
     spelled = id_of_byte[np.frombuffer(b"".join(words.to_pylist()), np.uint8)]
-    bounds = np.append(0, pc.binary_length(words)).cumsum().astype(np.int32)
+    bounds = np.append(0, pc.binary_length(words)).cumsum()
     own = pc.index_in(words, pieces)
-    whole = pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32), own)
-    return pc.if_else(own.is_valid(), whole, pa.ListArray.from_arrays(bounds, spelled))
+    whole = lists_of(own, np.arange(len(words) + 1))
+    return pc.if_else(own.is_valid(), whole, lists_of(spelled, bounds))
 
 
 @functools.cache

@@ -15,8 +15,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
 
     Spark may inline a plain column into a lambda, where it is computed again for every element.
+    A fold over nothing binds the value instead and, unlike ``transform``, copies no result.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def or_empty(text: Column | str) -> Column:
