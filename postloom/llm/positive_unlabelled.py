@@ -16,7 +16,7 @@ from postloom.llm.batches import sums_between
 
 N_STEPS = 300
 LEARNING_RATE = 0.1
-WEIGHT_DECAY = 0.1
+WEIGHT_DECAY = 3e-5
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def fit(
     as_positive = prior * is_positive / is_positive.sum()
     as_negative = is_unlabelled / is_unlabelled.sum() - as_positive
     weights = np.zeros(examples.n_columns + examples.dense.shape[1])
-    decay = (np.arange(len(weights)) < examples.n_columns) * WEIGHT_DECAY / is_unlabelled.sum()
+    decay = (np.arange(len(weights)) < examples.n_columns) * WEIGHT_DECAY
     mean, mean_square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, N_STEPS + 1):
         margins = examples.margins(weights)
