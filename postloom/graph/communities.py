@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.graph.components import rename_nodes
 from postloom.operators.frames import union_all
-from postloom.operators.joins import lookup
+from postloom.operators.joins import Salt, lookup
 from postloom.scratch import materialize, materialize_measured
 
+# Once two sweeps together gain less modularity than this, merging communities gains more.
+_WORTHWHILE_GAIN = 0.005
+_ROUNDING = 1e-12
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """List every ``node, target, weight`` edge from both its ends, merging parallel ones."""
@@ -21,49 +27,69 @@ def _merge_parallel(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node", "target").agg(F.sum("weight").alias("weight"))
 
 
-def find_communities(ties: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
+def find_communities(ties: DataFrame) -> DataFrame:
     """Return ``node, community`` for the stored result of ``both_directions``.
 
-    In a sweep, nodes move to the neighbouring community that raises modularity most. After
-    ``sweeps`` of them, each community becomes one node of the next level. Only half the nodes,
-    chosen by hash, move at a time, so neighbours rarely swap places and reruns agree. Unlike plain
-    label propagation, modularity keeps a hub from drawing everyone into one community.
+    Nodes move to the neighbouring community that raises modularity most. Then each community
+    becomes one node of the next level, and so on until a level raises modularity no more. Unlike
+    plain label propagation, modularity keeps a hub from drawing everyone into one community.
     """
-    assignment = None
-    for level in range(levels):
-        alone = ties.groupBy("node").agg(
-            F.col("node").alias("community"), F.sum("weight").alias("strength")
-        )
-        members, total = materialize_measured(alone, F.sum("strength"))
-        for sweep in range(sweeps):
-            half = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep // 2)), 2) == sweep % 2
-            members = materialize(_move(ties.where(half), members, total or 1))
-        merges = members.select("node", "community")
-        assignment = merges if level == 0 else rename_nodes(assignment, merges, "community")
-        if level < levels - 1:
-            ties = materialize(_merge_parallel(rename_nodes(ties, merges, "node", "target")))
+    assignment, gain = _settle(ties, level=0)
+    merges, levels = assignment, itertools.count(1)
+    while gain > _ROUNDING:
+        ties = materialize(_merge_parallel(rename_nodes(ties, merges, "node", "target")))
+        merges, gain = _settle(ties, next(levels))
+        assignment = materialize(rename_nodes(assignment, merges, "community"))
     return assignment
 
 
-def _move(ties: DataFrame, members: DataFrame, total_strength: int) -> DataFrame:
-    """Let every node choose between its own community and those that ``ties`` lead it to."""
-    neighbours = members.selectExpr("node AS target", "community")
-    pulls = (
-        union_all(
-            [
-                lookup(ties.where("node <> target"), neighbours, "target"),
-                members.selectExpr("node", "community", "0L AS weight"),
-            ]
-        )
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("pull"))
-    )
+def _settle(ties: DataFrame, level: int) -> tuple[DataFrame, float]:
+    """Return the best ``node, community`` that sweeps find at one level, and its gain.
+
+    Only half the nodes, chosen by hash, move at a time, so neighbours rarely swap places and
+    reruns agree. The ties are salted and laid out once for all sweeps.
+    """
+    strengths = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
+    strengths, total = materialize_measured(strengths, F.sum("strength"))
+    members, tried = strengths.withColumn("community", F.col("node")), []
+    salt = Salt.fit(ties, ["target"])
+    with salt.laid_out(lookup(ties.where("node <> target"), strengths, "node")) as placed:
+        for sweep in itertools.count():
+            half = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep // 2)), 2) == sweep % 2
+            moves = _moves(placed, salt, members, half, total or 1)
+            moved, modularity = materialize_measured(moves, F.sum("modularity"))
+            tried.append((round(modularity or 0.0, 12), members))
+            members = moved.drop("modularity")
+            scores = [score for score, _ in tried]
+            if sweep >= 2 and max(scores) - max(scores[:-2]) < _WORTHWHILE_GAIN:
+                best, members = max(tried, key=lambda attempt: attempt[0])
+                return members.select("node", "community"), best - scores[0]
+
+
+def _moves(
+    placed: DataFrame, salt: Salt, members: DataFrame, may_move: Column, total_strength: int
+) -> DataFrame:
+    """Let nodes choose a community, and give each one's part of the ``modularity`` before that."""
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-    movers = members.withColumnRenamed("community", "home")
-    options = lookup(lookup(pulls, volumes, "community"), movers, "node", keys_from=ties)
-    others = F.expr("volume - IF(community = home, strength, 0)")
-    gain = F.col("pull") - F.col("strength") * (others / total_strength)
-    preference = F.struct(gain, F.col("community") == F.col("home"), "community")
-    return options.groupBy("node", "strength").agg(
-        F.max_by("community", preference).alias("community")
+    members = lookup(members, volumes, "community")
+    neighbours = members.selectExpr("node AS target", "community", "volume")
+    reached = salt.join(placed, neighbours, "inner")
+    options = (
+        union_all([reached, members.selectExpr("*", "0L AS weight")])
+        .groupBy("node", "strength", "community", "volume")
+        .agg(F.sum("weight").alias("pull"), F.max(F.col("target").isNull()).alias("is_home"))
+    )
+
+    def beyond_chance(volume: Column) -> Column:
+        return F.col("pull") - F.col("strength") * (volume / total_strength)
+
+    gain = beyond_chance(F.expr("volume - IF(is_home, strength, 0)"))
+    at_home = F.when(F.col("is_home"), beyond_chance(F.col("volume")) / total_strength)
+    return (
+        options.where(may_move | F.col("is_home"))
+        .groupBy("node", "strength")
+        .agg(
+            F.max_by("community", F.struct(gain, "is_home", "community")).alias("community"),
+            F.max(at_home).alias("modularity"),
+        )
     )

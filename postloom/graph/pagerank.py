@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +9,6 @@ from postloom.operators.frames import no_rows
 from postloom.operators.joins import Salt, lookup
 from postloom.scratch import materialize_measured
 
-_EDGES_PER_TASK = 2_000_000
-
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
@@ -29,7 +24,7 @@ def pagerank(
     received = no_rows(nodes.sparkSession, "node bigint, received double")
     score = F.lit(even_share)
     salt = Salt.fit(edges, ["node"])
-    with _placed_shares(edges, salt, damping) as shares:
+    with salt.laid_out(_shares(edges, damping)) as shares:
         for _ in range(iterations):
             flows = salt.join(shares, received, "left").groupBy(F.col("target").alias("node"))
             received, total = materialize_measured(
@@ -39,18 +34,8 @@ def pagerank(
     return nodes.join(received, "node", "left").select("node", score.alias("score"))
 
 
-@contextmanager
-def _placed_shares(edges: DataFrame, salt: Salt, damping: float) -> Iterator[DataFrame]:
-    """Cache the ``share`` of its node's score that each edge carries, laid out for the join."""
+def _shares(edges: DataFrame, damping: float) -> DataFrame:
+    """Return the ``share`` of its node's score that each edge carries."""
     outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    shares, n_edges = materialize_measured(
-        lookup(edges, outgoing, "node").select("node", "target", share), F.count("*")
-    )
-    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, n_edges // _EDGES_PER_TASK)
-    keys = salt.join_keys
-    placed = salt.scatter(shares).repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
-    try:
-        yield placed
-    finally:
-        placed.unpersist()
+    return lookup(edges, outgoing, "node").select("node", "target", share)

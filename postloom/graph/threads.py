@@ -21,6 +21,7 @@ def _edges(posts: DataFrame, references: DataFrame) -> DataFrame:
 
 def thread_roots(posts: DataFrame, references: DataFrame) -> DataFrame:
     """Trace every post up its first reply to a loaded post. Both results are null on a cycle."""
+    posts = materialize(posts.select("id"))
     replies = _edges(posts, references.where(F.col("type") == REPLY))
     parents = materialize(keep_first(replies, "node", order=["id"]).drop("id"))
     return (

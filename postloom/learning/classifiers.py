@@ -1,81 +1,96 @@
-"""Classify posts by the words they contain.
+"""Classify posts by the words they contain, with naive Bayes.
 
-Naive Bayes only adds up counts, and ties in the vocabulary are broken by spelling, so a model does
-not depend on partitioning or on the order in which tasks finish.
+The model is a table with a weight for every word and class that were seen together, and posts are
+scored by a join. So it holds any number of words and classes.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.learning.common import is_held_out, save_and_reload, word_tokenizer
-from postloom.operators.frames import spread_if_few_files
+from postloom.learning.common import MILLION, each_word, in_millionths, is_held_out, word_weight
+from postloom.operators.frames import spread_if_few_files, union_all
 from postloom.operators.joins import lookup
 from postloom.scratch import materialize, materialize_measured
 
-MIN_POSTS_PER_WORD = 10
-# A model holds a weight per word and class and is sent to every executor: at most 64 MB.
-MAX_WORDS = 2**15
-MAX_CLASSES = 256
+_DOUBT = 100
 
 
-def train_classifier(examples: DataFrame, model_folder: str) -> PipelineModel:
-    """Learn ``label``, a class from 0 up, from ``content``, and return the model as saved.
+@dataclass(frozen=True)
+class WordModel:
+    """Logarithms in millionths: ``label, prior`` per class, and ``word, label, weight``."""
 
-    If no word is common enough, the model knows only how frequent each class is.
-    """
-    tokenizer = word_tokenizer()
-    tokenized = materialize(
-        tokenizer.transform(examples).selectExpr("label", "array_distinct(words) AS words")
-    )
-    counts = tokenized.selectExpr("explode(words) AS word").groupBy("word").count()
-    common = counts.where(F.col("count") >= MIN_POSTS_PER_WORD).orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in common.take(MAX_WORDS)] or [""]
-    words = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    classifier = NaiveBayes().fit(words.transform(tokenized))
-    return save_and_reload(PipelineModel([tokenizer, words, classifier]), model_folder)
+    priors: DataFrame
+    weights: DataFrame
+
+    @classmethod
+    def train(cls, examples: DataFrame, folder: str) -> WordModel:
+        """Learn an integer ``label`` from ``content``, and return the model as it was saved."""
+        uses = examples.select("label", each_word()).groupBy("word", "label").count()
+        counts, n_uses = materialize_measured(uses, F.sum("count"))
+        shares = counts.groupBy("label").agg((F.sum("count") / (n_uses or 1)).alias("share"))
+        weight = word_weight(F.col("count"), F.col("share"), _DOUBT).alias("weight")
+        weights = lookup(counts, shares, "label").select("word", "label", weight)
+        weights.write.parquet(f"{folder}/weights")
+        priors = examples.groupBy("label").agg(in_millionths(F.log(F.count("*"))).alias("prior"))
+        priors.write.parquet(f"{folder}/priors")
+        return cls.load(examples.sparkSession, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> WordModel:
+        """Read a saved model."""
+        return cls(spark.read.parquet(f"{folder}/priors"), spark.read.parquet(f"{folder}/weights"))
+
+    def evidence(self, texts: DataFrame) -> DataFrame:
+        """Return ``id, label, weight`` for each word of a text and each class it speaks for."""
+        return lookup(texts.select("id", each_word()), self.weights, "word").drop("word")
+
+    def predict(self, texts: DataFrame) -> DataFrame:
+        """Return each text's ``id`` and likeliest ``label``, or no rows if there is no class.
+
+        Of the classes that none of its words speak for, only the most frequent can win.
+        """
+        usual = [row.label for row in self.priors.orderBy(F.desc("prior"), "label").take(1)]
+        by_default = texts.select("id", F.explode(F.lit(usual).cast("array<long>")).alias("label"))
+        candidates = materialize(
+            union_all([self.evidence(texts), by_default.withColumn("weight", F.lit(0))])
+            .groupBy("id", "label")
+            .agg(F.sum("weight").alias("weight"))
+        )
+        standing = F.struct(-F.col("weight") - F.col("prior"), "label")
+        ranked = lookup(candidates, self.priors, "label").groupBy("id")
+        return ranked.agg(F.min_by("label", standing).alias("label"))
 
 
 def predict_sensitive(posts: DataFrame, model_folder: str) -> DataFrame:
     """Give each held-out post its true ``label`` and a ``score`` from 0 to 1 of being sensitive."""
-    labelled, share = materialize_measured(
-        posts.selectExpr("id", "content", "int(possibly_sensitive) AS label"),
-        F.avg(F.when(~is_held_out(), F.col("label"))),
-    )
+    labelled = materialize(posts.selectExpr("id", "content", "int(possibly_sensitive) AS label"))
     labelled = spread_if_few_files(labelled, "id")
-    scored = labelled.where(is_held_out())
-    if share in (None, 0, 1):
-        score = F.lit(share or 0.0)
+    model = WordModel.train(labelled.where(~is_held_out()), model_folder)
+    priors, asked = dict(model.priors.collect()), labelled.where(is_held_out())
+    if len(priors) < 2:
+        score = F.lit(float(1 in priors))
     else:
-        scored = train_classifier(labelled.where(~is_held_out()), model_folder).transform(scored)
-        score = vector_to_array(F.col("probability"))[1]
-    return scored.select("id", F.col("label").cast("boolean"), score.alias("score"))
+        balance = F.expr("sum(IF(label = 1, weight, -weight)) AS balance")
+        asked = asked.join(model.evidence(asked).groupBy("id").agg(balance), "id", "left")
+        log_odds = (F.coalesce("balance", F.lit(0)) + (priors[1] - priors[0])) / MILLION
+        score = 1 / (1 + F.exp(-log_odds))
+    return asked.select("id", F.col("label").cast("boolean"), score.alias("score"))
 
 
 def predict_domain(posts: DataFrame, contexts: DataFrame, model_folder: str) -> DataFrame:
     """Suggest a context domain for every post that has none or whose domains are ``held_out``."""
-    domains = contexts.selectExpr("conversation_id AS id", "context_domain_id AS domain").distinct()
+    domains = contexts.selectExpr("conversation_id AS id", "context_domain_id AS label").distinct()
     annotated = domains.selectExpr("id", "true AS annotated").distinct()
     texts = posts.select("id", "content").join(annotated, "id", "left").fillna({"annotated": False})
     texts = spread_if_few_files(materialize(texts), "id")
     is_training = F.col("annotated") & ~is_held_out()
-    examples = lookup(domains, texts.where(is_training), "id")
-    ranked = examples.groupBy("domain").count().orderBy(F.desc("count"), "domain")
-    classes = [row.domain for row in ranked.take(MAX_CLASSES)]
-    known = F.lit(classes).cast("array<bigint>")
+    examples = materialize(lookup(domains, texts.where(is_training), "id"))
     asked = texts.where(~is_training)
-    if len(classes) > 1:
-        examples = examples.withColumn("label", F.array_position(known, F.col("domain")) - 1)
-        asked = train_classifier(examples.where("label >= 0"), model_folder).transform(asked)
-    else:
-        asked = asked.withColumn("prediction", F.lit(0))
-    return asked.select(
-        "id",
-        F.col("annotated").alias("held_out"),
-        F.get(known, F.col("prediction").cast("int")).alias("predicted_domain_id"),
+    predicted = WordModel.train(examples, model_folder).predict(asked)
+    return asked.join(predicted, "id", "left").selectExpr(
+        "id", "annotated AS held_out", "label AS predicted_domain_id"
     )

@@ -1,13 +1,13 @@
-"""What the models share: held-out posts, words, repeatable draws and saving."""
+"""What the models share: held-out posts, words, exact sums and saving."""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import RegexTokenizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOLD_OUT_ONE_IN = 5
+MILLION = 1_000_000
 
 
 def is_held_out(post_id: str = "id") -> Column:
@@ -15,16 +15,24 @@ def is_held_out(post_id: str = "id") -> Column:
     return F.col(post_id) % HOLD_OUT_ONE_IN == 0
 
 
-def word_tokenizer() -> RegexTokenizer:
-    """Split ``content`` into lower-case ``words`` of any script, keeping a leading # or @."""
-    word = r"[#@]?[\p{L}\p{M}\p{N}_]+"
-    return RegexTokenizer(inputCol="content", outputCol="words", pattern=word, gaps=False)
+def each_word() -> Column:
+    """Give a row per distinct lower-case ``word`` of ``content``, keeping a leading # or @."""
+    words = F.regexp_extract_all(F.lower("content"), F.lit(r"[#@]?[\p{L}\p{M}\p{N}_]+"), 0)
+    return F.explode(F.array_distinct(words)).alias("word")
 
 
-def in_fixed_order(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Lay rows out by their content, so that seeded draws repeat in reruns and retried tasks."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, unique_column).sortWithinPartitions(unique_column)
+def in_millionths(value: Column) -> Column:
+    """Turn a number into an integer, whose sums do not depend on partitions or on task order."""
+    return F.floor(value * MILLION)
+
+
+def word_weight(count: Column, share: Column | float, doubt: float) -> Column:
+    """Return in millionths how much a word, seen ``count`` times in a class, speaks for it.
+
+    Every word is credited with ``doubt`` more uses, spread by the classes' ``share`` of all words.
+    A rare word therefore counts, but little, and one that a class never used weighs exactly zero.
+    """
+    return in_millionths(F.log1p(count / (doubt * share)))
 
 
 def save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:

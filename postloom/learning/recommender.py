@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from postloom.analytics.hashtags import tagged
 from postloom.analytics.posts import with_post
-from postloom.operators.cooccurrence import repeated_pairs
+from postloom.learning.common import in_millionths
 from postloom.operators.frames import union_all
 from postloom.operators.joins import lookup
 from postloom.operators.numbering import number_rows
 from postloom.operators.ranking import top_per_group
 from postloom.scratch import materialize, materialize_measured
 
-# A tag is treated as if it had this many more posts, so that rare tags vouch less for others.
+# A tag or theme is treated as if it had this many more uses, so that rare ones vouch less.
 _SHRINKAGE = 5
 
 
@@ -23,8 +23,9 @@ def recommend_hashtags(
 ) -> DataFrame:
     """Give every author with a tag the ``k`` best tags that they have not used, if that many exist.
 
-    The model is a set of association rules: a tag vouches for each tag that is on at least
-    ``min_confidence`` of its posts. All other tags rank after those, by their number of authors.
+    A post's theme is its most popular tag. A tag vouches for each theme that has ``min_confidence``
+    of its uses, and a theme likewise for its tags. The model thus has at most a row per use, and no
+    tags are ever paired up. All other tags rank after those, by their number of authors.
     """
     authored = materialize(
         with_post(tagged(uses), posts, "author_id")
@@ -34,8 +35,17 @@ def recommend_hashtags(
     tags, n_tags = _by_popularity(authored)
     placed = materialize(lookup(authored, tags.select("tag", "place"), "tag").drop("tag", "id"))
     habits = materialize(placed.groupBy("author_id", "place").agg(F.count("*").alias("n_own")))
-    vouched = lookup(habits, _rules(placed, tags, min_confidence), "place").selectExpr(
-        "author_id", "suggested AS place", "n_own * strength AS score"
+    themes = placed.groupBy("conversation_id").agg(F.min("place").alias("theme"))
+    themed = materialize(
+        lookup(placed, themes, "conversation_id").groupBy("theme", "place").count()
+    )
+    interests = materialize(
+        lookup(habits, _rules(themed, "place", min_confidence), "place")
+        .groupBy("author_id", "theme")
+        .agg(F.sum(F.col("n_own") * F.col("strength")).alias("interest"))
+    )
+    vouched = lookup(interests, _rules(themed, "theme", min_confidence), "theme").selectExpr(
+        "author_id", "place", "floor(interest / 1000 * strength) AS score"
     )
     unused = (
         union_all([vouched, _next_popular(habits, k).where(F.col("place") <= n_tags), habits])
@@ -51,27 +61,22 @@ def recommend_hashtags(
 def _by_popularity(authored: DataFrame) -> tuple[DataFrame, int]:
     """Count the tags and give each its ``place``, from 1, by its authors and then by first use."""
     counted = authored.groupBy("tag").agg(
-        F.count_distinct("author_id").alias("n_authors"),
-        F.count("*").alias("n_posts"),
-        F.min("id").alias("id"),
+        F.count_distinct("author_id").alias("n_authors"), F.min("id").alias("id")
     )
     tags, n_tags = materialize_measured(counted, F.count("*"))
     standing = F.col("age") - F.col("n_authors") * n_tags
     ordered = number_rows(tags, "id", "age").withColumn("standing", standing)
     placed = number_rows(ordered, "standing", "place")
-    return materialize(placed.select("tag", "place", "n_posts")), n_tags
+    return materialize(placed.select("tag", "place")), n_tags
 
 
-def _rules(placed: DataFrame, tags: DataFrame, min_confidence: float) -> DataFrame:
-    """Return ``place, suggested, strength``. Strengths are whole millionths, so sums are exact."""
-    pairs = repeated_pairs(placed.selectExpr("conversation_id AS basket", "place AS item"))
-    both_ways = materialize(pairs).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (place, suggested)", "n_baskets"
-    )
-    confidence = F.col("n_baskets") / (F.col("n_posts") + _SHRINKAGE)
-    confident = lookup(both_ways, tags, "place").where(confidence >= min_confidence)
-    strength = F.floor(confidence * 1_000_000).alias("strength")
-    return materialize(confident.select("place", "suggested", strength))
+def _rules(themed: DataFrame, given: str, min_confidence: float) -> DataFrame:
+    """Return ``theme, place, strength``: the pair's share of the uses of its ``given`` half."""
+    totals = themed.groupBy(given).agg(F.sum("count").alias("total"))
+    confidence = F.col("count") / (F.col("total") + _SHRINKAGE)
+    confident = lookup(themed, totals, given).where(confidence >= min_confidence)
+    strength = in_millionths(confidence).alias("strength")
+    return materialize(confident.select("theme", "place", strength))
 
 
 def _next_popular(habits: DataFrame, k: int) -> DataFrame:

@@ -1,32 +1,78 @@
-"""Segment authors by audience and activity with k-means."""
+"""Segment authors by audience and activity with k-means.
+
+The starting centres follow from hashed ids and all sums are exact, so the grouping is the same on
+any number of cores and partitions.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.learning.common import in_fixed_order
+from postloom.learning.common import MILLION, in_millionths
 from postloom.model.tables import PROFILE_COUNTS
-from postloom.operators.frames import union_all
+from postloom.scratch import materialize
+
+_STARTING_AUTHORS = 8_192
+_STARTS = 8
+_SETTLED = 0.005 * MILLION
 
 
 def segment_authors(authors: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     """Add a ``segment`` by the logarithms of the four profile counts.
 
-    An author with a null or negative count is not ``usable`` and gets none.
+    An author with a null or negative count is not ``usable`` and gets none. Some thousand authors
+    suggest where to start; the centres then move over all authors until they settle.
     """
     usable = F.expr(" AND ".join(f"coalesce({name} >= 0, false)" for name in PROFILE_COUNTS))
-    flagged = authors.select("id", *PROFILE_COUNTS, usable.alias("usable"))
-    counts = flagged.where("usable")
-    if counts.isEmpty():
-        return flagged.withColumn("segment", F.lit(None).cast("int"))
-    point = array_to_vector(F.array(*map(F.log1p, PROFILE_COUNTS))).alias("features")
-    training = in_fixed_order(counts, "id").select(point)
-    model = KMeans(k=k, seed=seed, predictionCol="segment", maxIter=50, tol=0.005).fit(training)
-    segmented = model.transform(counts.select("*", point)).drop("features")
-    return union_all([segmented, flagged.where("NOT usable")])
+    point = F.array(*(in_millionths(F.log1p(name)) for name in PROFILE_COUNTS))
+    flagged = materialize(
+        authors.select("id", *PROFILE_COUNTS, usable.alias("usable"), point.alias("point"))
+    )
+    points = flagged.where("usable")
+    starters = points.orderBy(F.xxhash64("id", F.lit(seed)), "id").take(_STARTING_AUTHORS)
+    if not starters:
+        return flagged.drop("point").withColumn("segment", F.lit(None).cast("int"))
+    centres = _starting_centres(np.array([row.point for row in starters], float), k, seed)
+    sums = F.array(*(F.sum(F.col("point")[axis]) for axis in range(len(PROFILE_COUNTS))))
+    before = np.full_like(centres, np.inf)
+    while np.abs(centres - before).max() > _SETTLED:
+        before, segments = centres.copy(), points.groupBy(_nearest(centres))
+        for segment, total, size in segments.agg(sums, F.count("*")).collect():
+            centres[segment] = np.array(total) / size
+    return flagged.withColumn("segment", F.when(F.col("usable"), _nearest(centres))).drop("point")
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    distances = ", ".join(
+        " + ".join(f"pow(point[{axis}] - {value:.0f}D, 2)" for axis, value in enumerate(centre))
+        for centre in centres
+    )
+    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))) - 1)")
+
+
+def _starting_centres(points: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Return the tightest of several k-means++ runs on a few points."""
+    random = np.random.default_rng(seed)
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def run() -> np.ndarray:
+        centres = random.choice(points, 1)
+        while len(centres) < k:
+            gaps = distances(centres).min(axis=1) + 1
+            centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
+        before = np.full_like(centres, np.inf)
+        while np.abs(centres - before).max() > _SETTLED:
+            before, nearest = centres.copy(), distances(centres).argmin(axis=1)
+            for segment in np.unique(nearest):
+                centres[segment] = points[nearest == segment].mean(axis=0)
+        return centres
+
+    runs = (run() for _ in range(_STARTS))
+    return min(runs, key=lambda centres: distances(centres).min(axis=1).sum())
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:

@@ -1,92 +1,99 @@
-"""Discover topics in the text of posts with latent Dirichlet allocation."""
+"""Discover topics in the text of posts, as a mixture of word distributions.
+
+A post is too short to have several topics, so it is taken to have one (Nigam and others, 2000).
+Training alternates between the topics' shares in every post and the counts of every word by topic.
+Both are tables, so all posts and words take part at any size, and all sums are exact.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.learning.common import in_fixed_order, word_tokenizer
-from postloom.operators.frames import conform, spread_if_few_files, union_all
-from postloom.operators.joins import lookup
-from postloom.scratch import materialize_measured
+from postloom.learning.common import MILLION, each_word, word_weight
+from postloom.operators.frames import spread_if_few_files
+from postloom.operators.joins import Salt, lookup
+from postloom.operators.ranking import top_per_group
+from postloom.scratch import materialize, materialize_measured
 
-# The model is a matrix of topics by words that is sent to every executor in each iteration.
-MAX_WORDS = 10_000
-MIN_POSTS_PER_WORD = 20
 LEADING_WORDS = 10
 # A stop word is in a large share of all posts, or in some share of the posts of one language while
 # most of its occurrences are in that language.
 _STOP_WORD = "overall_share > 0.1 OR (language_share > 0.005 AND concentration > 0.9)"
-_POSTS_PER_POOL = 50
-_MIN_POSTS_PER_STEP = 5_000
+_DOUBT = 40
 
 
 def discover_topics(
-    posts: DataFrame, model_folder: str, k: int = 20, iterations: int = 20, seed: int = 1
+    posts: DataFrame, model_folder: str, k: int = 20, iterations: int = 10, seed: int = 1
 ) -> DataFrame:
     """Give every post its main ``topic``, the topic's ``weight`` in it and its ``leading_words``.
 
-    All three are null for a post without any word of the vocabulary. The online optimizer goes
-    through the posts in ``iterations`` mini-batches: once, or more often if they are few.
+    All three are null for a post that has only stop words and user names. The model is saved as
+    a table of each ``word`` and its uses, in millionths, per topic.
     """
-    tokenizer = word_tokenizer()
-    texts = tokenizer.transform(posts).selectExpr("id", "language", "array_distinct(words) words")
+    texts = posts.select("id", "language", "content")
     texts, n_posts = materialize_measured(texts, F.count("*"))
-    texts = spread_if_few_files(texts, "id")
-    vocabulary = _vocabulary(texts, n_posts)
-    if not vocabulary:
-        return conform(texts, "id bigint, topic int, weight double, leading_words array<string>")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    rate = min(max(1 / iterations, _MIN_POSTS_PER_STEP / n_posts), 1)
-    optimizer = LDA(k=k, maxIter=iterations, subsamplingRate=rate, learningOffset=2, seed=seed)
-    topics = optimizer.fit(counter.transform(_pools(texts)))
-    PipelineModel([tokenizer, counter, topics]).save(model_folder)
-    described = topics.describeTopics(LEADING_WORDS).orderBy("topic").collect()
-    leading = F.lit([" ".join(vocabulary[index] for index in row.termIndices) for row in described])
-    return (
-        topics.transform(counter.transform(texts))
-        .select("id", vector_to_array(F.col("topicDistribution")).alias("weights"))
-        .withColumn("weight", F.expr("array_max(array_remove(weights, 0D))"))
-        .selectExpr("id", "int(array_position(weights, weight) - 1) AS topic", "weight")
-        .withColumn("leading_words", F.split(F.get(leading, "topic"), " "))
+    uses = materialize(_telling_words(spread_if_few_files(texts, "id"), n_posts))
+    topics, salt = [f"topic_{number}" for number in range(k)], Salt.fit(uses, ["word"])
+    drawn = (f"pmod(xxhash64(id, {seed}, '{own}'), {3 * MILLION}) AS {own}" for own in topics)
+    shares = _shares(texts.selectExpr("id", *drawn), topics)
+    sums = [F.sum(own).alias(own) for own in topics]
+    for _ in range(iterations):
+        by_word = uses.join(shares, "id").groupBy("word").agg(*sums)
+        counts, totals = materialize_measured(by_word, F.array(*map(F.sum, topics)))
+        sizes = [(total or 0) + 1 for total in totals]
+        weights = {
+            own: word_weight(F.col(own) / MILLION, size / sum(sizes), _DOUBT)
+            for own, size in zip(topics, sizes)
+        }
+        weighed = salt.join(salt.scatter(uses), counts.withColumns(weights), "inner")
+        shares = _shares(weighed.groupBy("id").agg(*sums), topics)
+    counts.write.parquet(model_folder)
+    main = materialize(
+        shares.selectExpr("id", f"array({', '.join(topics)}) AS shares").selectExpr(
+            "id",
+            "int(array_position(shares, array_max(shares)) - 1) AS topic",
+            f"array_max(shares) / {MILLION} AS weight",
+        )
     )
+    described = lookup(main, materialize(_leading_words(counts, topics)), "topic", "left")
+    return texts.join(described, "id", "left").select("id", "topic", "weight", "leading_words")
 
 
-def _vocabulary(texts: DataFrame, n_posts: int) -> list[str]:
-    """Choose the most common words that are neither user names nor stop words."""
+def _telling_words(texts: DataFrame, n_posts: int) -> DataFrame:
+    """Return ``id, word`` for all words that are neither user names nor stop words."""
+    uses = materialize(texts.select("id", "language", each_word()).where("word NOT LIKE '@%'"))
     languages = texts.groupBy("language").agg(F.count("*").alias("language_posts"))
-    counts = texts.select("language", F.explode("words").alias("word")).groupBy("language", "word")
-    ranked = (
-        lookup(counts.count().where("word NOT LIKE '@%'"), languages, "language", keys_from=texts)
+    stop_words = (
+        lookup(uses.groupBy("language", "word").count(), languages, "language", keys_from=texts)
         .groupBy("word")
         .agg(
-            F.sum("count").alias("n_posts"),
-            (F.sum("count") / n_posts).alias("overall_share"),
+            (F.sum("count") / max(n_posts, 1)).alias("overall_share"),
             F.max(F.col("count") / F.col("language_posts")).alias("language_share"),
             (F.max("count") / F.sum("count")).alias("concentration"),
         )
-        .where(f"n_posts >= {MIN_POSTS_PER_WORD} AND NOT ({_STOP_WORD})")
-        .orderBy(F.desc("n_posts"), "word")
+        .where(_STOP_WORD)
     )
-    return [row.word for row in ranked.take(MAX_WORDS)]
+    return lookup(uses.drop("language"), materialize(stop_words), "word", "left_anti")
+
 
+def _shares(scores: DataFrame, topics: list[str]) -> DataFrame:
+    """Turn each post's log scores into shares that sum to one, both in millionths."""
+    odds = scores.withColumn("top", F.array_max(F.array(*topics))).selectExpr(
+        "id", *(f"exp(({own} - top) / {MILLION}) AS {own}" for own in topics)
+    )
+    return odds.selectExpr("*", f"{' + '.join(topics)} AS total").selectExpr(
+        "id", *(f"floor({own} / total * {MILLION}) AS {own}" for own in topics)
+    )
 
-def _pools(texts: DataFrame) -> DataFrame:
-    """Merge posts with the same first hashtag into longer training documents of bounded size.
 
-    Single posts are too short to show which words belong together (Mehrotra and others, 2013).
-    """
-    keyed = texts.selectExpr("id", "words", "get(filter(words, word -> word LIKE '#%'), 0) AS tag")
-    tagged = keyed.where("tag IS NOT NULL")
-    sizes = tagged.groupBy("tag").agg(F.ceil(F.count("*") / _POSTS_PER_POOL).alias("n_pools"))
-    pooled = (
-        lookup(tagged, sizes, "tag")
-        .groupBy("tag", F.pmod(F.xxhash64("id"), "n_pools"))
-        .agg(F.min("id").alias("id"), F.flatten(F.collect_list("words")).alias("words"))
+def _leading_words(counts: DataFrame, topics: list[str]) -> DataFrame:
+    """Name each topic by the words that are both frequent in it and peculiar to it."""
+    in_topics = counts.selectExpr(
+        "word",
+        f"{' + '.join(topics)} AS overall",
+        f"posexplode(array({', '.join(topics)})) AS (topic, own)",
     )
-    documents = union_all([pooled, keyed.where("tag IS NULL")]).select("id", "words")
-    return in_fixed_order(documents, "id")
+    order = [F.expr("own / overall * own").desc(), "word"]
+    ranked = top_per_group(in_topics, ["topic"], order, LEADING_WORDS).groupBy("topic")
+    return ranked.agg(F.expr("sort_array(collect_list(struct(rank, word))).word AS leading_words"))

@@ -7,7 +7,8 @@ The right side here is usually deduplicated or aggregated first, which rules tha
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 
 from postloom.operators.frames import fits_broadcast
 from postloom.operators.sketches import frequent_values
+from postloom.scratch import materialize_measured
 
 MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 1_000
 # A hot key is cut into pieces this many times smaller than an average shuffle partition.
 PIECES_PER_PARTITION = 8
+_CACHED_ROWS_PER_TASK = 2_000_000
 
 
 def lookup(
@@ -78,6 +81,18 @@ class Salt:
             return rows
         return rows.withColumn("_salt", F.pmod(F.hash(*(by or rows.columns)), self.pieces))
 
+    @contextmanager
+    def laid_out(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Store, scatter and cache narrow rows so that repeated joins never shuffle them again."""
+        stored, n_rows = materialize_measured(rows, F.count("*"))
+        cores, keys = rows.sparkSession.sparkContext.defaultParallelism, self.join_keys
+        dealt = self.scatter(stored).repartition(max(cores, n_rows // _CACHED_ROWS_PER_TASK), *keys)
+        placed = dealt.sortWithinPartitions(*keys).persist()
+        try:
+            yield placed
+        finally:
+            placed.unpersist()
+
     def join(self, scattered: DataFrame, parents: DataFrame, how: str) -> DataFrame:
         """Join scattered rows with their parents, of which every piece gets a copy."""
         if self.pieces is not None:

@@ -130,3 +130,14 @@ def test_communities_keep_most_interactions_inside_despite_a_hub(spark, typical_
     by_chance = sum((n / len(ends) / 2) ** 2 for n in Counter(itertools.chain(*ends)).values())
     assert inside == sum(row[4] for row in found) / sum(row[3] for row in found)
     assert inside > 0.5 and inside - by_chance > 0.35
+
+
+def test_no_two_communities_would_gain_by_merging(spark, tmp_path):
+    edges = [(node, node + 1) for node in range(1, 1_500)]
+    found = rows_of(queries.author_communities(spark, network_dir(tmp_path, edges)))
+    community_of, volumes = {row[0]: row[1] for row in found}, Counter()
+    for _, community, _, n_interactions, _ in found:
+        volumes[community] += n_interactions
+    borders = {(community_of[a], community_of[b]) for a, b in edges}
+    gains = [1 - volumes[a] * volumes[b] / (2 * len(edges)) for a, b in borders if a != b]
+    assert sum(gain for gain in gains if gain > 0) / len(edges) < 0.001

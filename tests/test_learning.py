@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postloom.learning import classifiers, likes, queries
+from postloom.learning import classifiers, likes, queries, recommender, segments, topics
 from postloom.learning.common import is_held_out
 from postloom.model.tables import AUTHORS, PROFILE_COUNTS, REFERENCES
 from postloom.sources.dataset import Dataset
@@ -74,6 +74,22 @@ def test_suggested_domains_beat_the_most_common_one(spark, typical_dir):
     assert sum(guess in truth for truth, guess in judged) >= 1.5 * baseline
 
 
+def test_the_rarest_of_many_domains_is_predicted(spark, tmp_path):
+    numbers = spark.range(3_000).selectExpr("id", "id div 10 AS domain")
+    posts = numbers.selectExpr("id", "concat('about w', domain) AS content")
+    contexts = numbers.selectExpr("id AS conversation_id", "domain AS context_domain_id")
+    found = classifiers.predict_domain(posts, contexts.where("id < 2995"), str(tmp_path / "model"))
+    assert {(row[0] // 10, row[2]) for row in rows_of(found)} == {(n, n) for n in range(300)}
+
+
+def test_a_word_seen_once_among_very_many_still_moves_the_score(spark, tmp_path):
+    common = "array_join(transform(sequence(1, 40000), n -> concat('w', n)), ' ')"
+    content = f"IF(id % 5 = 0, '', {common}) || IF(id < 2, ' zzz', '')"
+    posts = spark.range(6).selectExpr("id", f"{content} AS content", "id < 3 AS possibly_sensitive")
+    with_word, without = rows_of(classifiers.predict_sensitive(posts, str(tmp_path / "model")))
+    assert with_word[2] > without[2] == 0.5
+
+
 def test_likes_beat_the_mean_without_seeing_held_out_counts(spark, typical_dir, tmp_path):
     data = Dataset(spark, typical_dir)
     _, actual, predicted = np.array(rows_of(queries.predict_likes(spark, typical_dir))).T
@@ -99,11 +115,25 @@ def test_segments_are_tight_and_repeatable(spark, typical_dir):
         (key, flag, flag) for key, flag in usable.items()
     ]
     points = np.log1p([counts[row[0]] for row in segmented if row[1]])
-    segments = np.array([row[2] for row in segmented if row[1]])
-    centres = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
+    found = np.array([row[2] for row in segmented if row[1]])
+    centres = np.array([points[found == segment].mean(axis=0) for segment in range(5)])
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-    assert np.mean(nearest == segments) >= 0.98
-    assert ((points - centres[segments]) ** 2).mean() <= 0.35 * points.var(axis=0).mean()
+    assert np.mean(nearest == found) >= 0.98
+    assert ((points - centres[found]) ** 2).mean() <= 0.35 * points.var(axis=0).mean()
+
+
+def test_segments_and_topics_are_the_same_on_any_number_of_cores(
+    spark, typical_dir, configure, monkeypatch, tmp_path
+):
+    data, outcomes = Dataset(spark, typical_dir), []
+    for cores in (4, 8, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", cores)
+        grouping = segments.segment_authors(data.staged(AUTHORS).repartition(cores))
+        posts, folder = data.posts().repartition(cores), str(tmp_path / str(cores))
+        found = topics.discover_topics(posts, folder, k=3, iterations=2)
+        outcomes.append((rows_of(grouping), rows_of(found)))
+    assert outcomes[0] == outcomes[1] == outcomes[2]
 
 
 def recommendations(spark, data_dir: str) -> dict[int, list[str]]:
@@ -135,6 +165,15 @@ def test_recommendations_run_out_with_the_tags(spark, awkward_dir, at_scale):
     assert min(map(len, recommendations(spark, awkward_dir).values())) < 5
 
 
+def test_posts_with_very_many_shared_tags_are_not_paired_up(spark):
+    posts = spark.range(3).selectExpr("id", "id AS author_id")
+    uses = spark.range(100_001).selectExpr(
+        "id", "id div 50000 AS conversation_id", "string(id % 50000) AS tag"
+    )
+    found = rows_of(recommender.recommend_hashtags(posts, uses))
+    assert found == [(2, rank, str(rank)) for rank in range(1, 6)]
+
+
 def test_topics_follow_the_context_domains_that_they_never_saw(spark, large_dir):
     found, domains = rows_of(queries.discover_topics(spark, large_dir)), domains_by_post(large_dir)
     assert [row[0] for row in found] == post_ids(large_dir)
