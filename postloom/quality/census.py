@@ -2,64 +2,59 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.operators.frames import spread_if_few_files
 from postloom.operators.shapes import Object
 
-_COUNTS = ("n_lines", "n_values", "n_null")
+_NODES = "array<struct<path: string, value: variant, is_key: boolean>>"
+# The members of the objects, and the elements of the arrays, among one level's nodes.
+_NEXT_LEVEL = """
+    flatten(transform(walk.level, node -> coalesce(
+        transform(
+            map_entries(try_variant_get(node.value, '$', 'map<string,variant>')),
+            member -> struct(concat_ws('.', node.path, member.key) AS path,
+                             member.value AS value, true AS is_key)),
+        transform(
+            IF(node.path IS NULL, NULL, try_variant_get(node.value, '$', 'array<variant>')),
+            element -> struct(node.path AS path, element AS value, false AS is_key)),
+        array())))
+"""
+# A line has no more levels than opening brackets, and a step below its last level costs nothing.
+_KEYS = f"""
+    aggregate(
+        sequence(0, regexp_count(line, '[\\\\[{{]')),
+        named_struct(
+            'level', CAST(array(struct(NULL, try_parse_json(line), false)) AS {_NODES}),
+            'keys', CAST(array() AS array<struct<path: string, is_null: boolean>>)),
+        (walk, step) -> IF(size(walk.level) = 0, walk, named_struct(
+            'level', {_NEXT_LEVEL},
+            'keys', concat(walk.keys, transform(
+                filter(walk.level, node -> node.is_key),
+                node -> struct(node.path AS path,
+                               node.value IS NULL OR is_variant_null(node.value) AS is_null))))),
+        walk -> sort_array(walk.keys))
+"""
 
 
 def key_census(lines: DataFrame, shape: Object) -> DataFrame:
     """Return each dotted key path with its lines, values, nulls and whether ``shape`` knows it.
 
-    No Spark expression walks JSON of unknown depth, so this step runs in Python. Each Arrow batch
-    is reduced to one row per path before the shuffle. The walker is a closure over the standard
-    library, so executors need not have this package.
+    Each line is unfolded level by level, to any depth, inside one expression. Its keys are sorted,
+    which shows the first of each path, so only one row per task and path is shuffled.
     """
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def members(line: str) -> Iterator[tuple[str, object]]:
-        try:
-            root = json.loads(line, parse_int=str, parse_float=str, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return
-        containers = [("", root)] if isinstance(root, dict) else []
-        while containers:
-            prefix, container = containers.pop()
-            if isinstance(container, list):
-                containers += [(prefix, item) for item in container]
-            elif isinstance(container, dict):
-                for key, value in container.items():
-                    yield prefix + key, value
-                    if isinstance(value, (dict, list)):
-                        containers.append((f"{prefix}{key}.", value))
-
-    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_lines, n_values, n_null = counters = Counter(), Counter(), Counter()
-            for line in batch["line"].to_pylist():
-                found = list(members(line))
-                n_lines.update({path for path, _ in found})
-                n_values.update([path for path, _ in found])
-                n_null.update([path for path, value in found if value is None])
-            paths = pa.array([path.encode(errors="replace") for path in n_lines], pa.string())
-            counts = [pa.array([count[path] for path in n_lines], pa.int64()) for count in counters]
-            yield pa.record_batch([paths, *counts], ["path", *_COUNTS])
-
+    marked = """transform(keys, (key, at) -> struct(
+        key.path, key.is_null, NOT key.path <=> get(keys, at - 1).path))"""
     return (
         spread_if_few_files(lines, "seq")
-        .select("line")
-        .mapInArrow(count_paths, "path string, n_lines bigint, n_values bigint, n_null bigint")
+        .selectExpr(f"explode(array({_KEYS})) AS keys")
+        .selectExpr(f"inline({marked}) AS (path, is_null, is_first)")
         .groupBy("path")
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .agg(
+            F.count_if("is_first").alias("n_lines"),
+            F.count("*").alias("n_values"),
+            F.count_if("is_null").alias("n_null"),
+        )
         .withColumn("is_known", F.col("path").isin(*shape.members))
     )
