@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from postloom.functions.dates import utc_day
 from postloom.model.tables import ENGAGEMENT_COUNTS, REPOST
 from postloom.operators.joins import lookup
+from postloom.operators.numbering import with_preceding_maximum
 from postloom.operators.ranking import top_per_group
+from postloom.scratch import materialize
 
 
 def with_post(children: DataFrame, posts: DataFrame, *columns: Column | str) -> DataFrame:
@@ -49,3 +51,22 @@ def top_posts_per_author(posts: DataFrame, references: DataFrame, k: int = 3) ->
     ).join(reposts, "conversation_id", "left_anti")
     best = top_per_group(own, ["author_id"], [F.desc("engagement"), "conversation_id"], k)
     return best.select("author_id", "rank", "conversation_id", "engagement")
+
+
+def late_arrivals(copies: DataFrame) -> DataFrame:
+    """Measure how far each staged copy lies behind the latest post that was loaded before it.
+
+    Only first copies move that mark, so a repeat with a changed time makes nothing look late.
+    """
+    firsts = copies.groupBy("id").agg(F.min("seq").alias("seq"), F.lit(False).alias("is_repeat"))
+    flagged = copies.select("seq", "id", "created_at").join(firsts.drop("id"), "seq", "left")
+    first_time = F.when(~F.col("is_repeat"), F.col("created_at"))
+    marked = with_preceding_maximum(materialize(flagged), "seq", first_time, "latest_before")
+    return marked.selectExpr(
+        "seq",
+        "id",
+        "created_at",
+        "latest_before",
+        "greatest(unix_seconds(latest_before) - unix_seconds(created_at), 0) AS late_seconds",
+        "coalesce(is_repeat, true) AS is_repeat",
+    )

@@ -145,3 +145,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "tag": CONVERSATION_HASHTAGS,
     }
     return union_all(estimates.hot_keys(data.staged(table), key) for key, table in keys.items())
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each staged post came, to choose batch windows and retention."""
+    return posts.late_arrivals(Dataset(spark, data_dir).staged(CONVERSATIONS))

@@ -14,9 +14,10 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from postloom.model.documents import INPUTS
 from postloom.model.tables import TABLES
 from postloom.operators.integrity import IntegrityError
-from postloom.plans import deliveries, importing, loading, repair
+from postloom.plans import deliveries, erasure, importing, loading, repair
 from postloom.scratch import temporary_tables
 from postloom.session import build_session
 from postloom.sources.database import Database
@@ -42,7 +43,12 @@ _OPTIONS = {
     "batch-lines": {"type": int, "help": "commit after this many lines, and resume from there"},
     "inbox": {"required": True, "help": "folder in which post files arrive"},
     "every": {"help": "keep running and look this often, such as '1 minute'"},
-    "staged": {"required": True, "help": "dataset or warehouse with the earlier rows"},
+    "further": {"action": "store_true", "help": "put the archive after posts that are staged"},
+    "staged": {"help": "dataset or warehouse to start from, if nothing is published here yet"},
+    "corrections": {"required": True, "help": "dataset folder with the corrected lines"},
+    "delivery": {"type": int, "default": 1, "help": "the delivery whose lines are corrected"},
+    "requests": {"required": True, "help": "Parquet table with the author_id of each request"},
+    "into": {"required": True, "help": "root of a new warehouse for what remains"},
     "url": {"required": True, "help": "JDBC URL of a PostgreSQL or Derby database"},
     "properties": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
     "output": {"help": "new folder for the result as Parquet; without it, the top is shown"},
@@ -75,15 +81,18 @@ def _import(warehouse: Warehouse, args: Namespace) -> None:
 
 def _load_authors(warehouse: Warehouse, args: Namespace) -> None:
     """Stage the authors of an archive whose ids are not staged yet."""
-    loading.load_authors(args.authors, warehouse)
+    if args.batch_lines is None:
+        loading.load_authors(args.authors, warehouse)
+    else:
+        loading.load_authors_in_batches(args.authors, warehouse, args.batch_lines)
 
 
 def _load_posts(warehouse: Warehouse, args: Namespace) -> None:
     """Split a post archive into the eight staged tables."""
     if args.batch_lines is None:
-        loading.load_conversations(args.posts, warehouse)
+        loading.load_conversations(args.posts, warehouse, args.further)
     else:
-        loading.load_conversations_in_batches(args.posts, warehouse, args.batch_lines)
+        loading.load_conversations_in_batches(args.posts, warehouse, args.batch_lines, args.further)
 
 
 def _watch(warehouse: Warehouse, args: Namespace) -> None:
@@ -97,13 +106,27 @@ def _repair(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _append(warehouse: Warehouse, args: Namespace) -> None:
-    """Publish earlier rows together with a further delivery."""
-    if Path(args.staged) == Path(warehouse.root):
-        sys.exit("--staged must name another folder, or appended rows would count twice")
-    staged = Dataset(warehouse.spark, args.staged).staged_tables()
+    """Add a further delivery to the published tables."""
+    staged = Dataset(warehouse.spark, args.staged).staged_tables() if args.staged else None
     deliveries.append_delivery(staged, args.authors, args.posts, warehouse)
 
 
+def _reload(warehouse: Warehouse, args: Namespace) -> None:
+    """Load corrected copies of quarantined lines into the published tables."""
+    corrections = map(Dataset(warehouse.spark, args.corrections).corrections, INPUTS)
+    deliveries.reload_rejected(*corrections, warehouse, args.delivery)
+
+
+def _erase(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish the tables without the named authors in a new warehouse."""
+    spark, snapshot = warehouse.spark, warehouse.snapshot()
+    tables = repair.published_tables(snapshot)
+    tables[repair.DANGLING_REFERENCES] = snapshot.read(repair.DANGLING_REFERENCES)
+    requests, target = spark.read.parquet(args.requests), Warehouse(spark, args.into)
+    if refusal := erasure.erase_authors(tables, requests, target).refusal:
+        raise refusal
+
+
 def _deliver(warehouse: Warehouse, args: Namespace) -> None:
     """Copy the published rows that a relational database lacks into it."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
@@ -164,11 +187,13 @@ def _parser() -> ArgumentParser:
         return added
 
     command("import", _import, "authors", "posts", "rejects")
-    command("load-authors", _load_authors, "authors")
-    command("load-posts", _load_posts, "posts", "batch-lines")
+    command("load-authors", _load_authors, "authors", "batch-lines")
+    command("load-posts", _load_posts, "posts", "batch-lines", "further")
     command("watch", _watch, "inbox", "every")
     command("repair", _repair)
     command("append", _append, "staged", "authors", "posts")
+    command("reload", _reload, "corrections", "delivery")
+    command("erase", _erase, "requests", "into")
     command("deliver", _deliver, "url", "properties")
     command("compact", _compact)
     command("unused", _unused)

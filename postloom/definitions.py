@@ -7,28 +7,31 @@ documentation and as an independent test. No job runs them.
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _SHARED = "postloom.model"
 
 
+@cache
 def _statements(package: str) -> dict[str, str]:
     folder = files(package) / "sql"
     found = sorted(folder.iterdir(), key=lambda file: file.name) if folder.is_dir() else []
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in found}
 
 
-def definitions(package: str) -> dict[str, str]:
-    """Return a package's statements by query name, each with the shared views that it reads."""
+def complete(sql: str) -> str:
+    """Put the shared views that a statement reads in front of it."""
     views = _statements(_SHARED)
 
-    def needed_by(sql: str) -> list[str]:
-        read = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", sql) if name in views]
+    def needed_by(reader: str) -> list[str]:
+        read = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", reader) if name in views]
         return [view for name in read for view in (*needed_by(views[name]), name)]
 
-    def complete(sql: str) -> str:
-        needed = dict.fromkeys(needed_by(sql))
-        parts = [f"{name} AS MATERIALIZED (\n{views[name]})" for name in needed]
-        return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{sql})" if parts else sql
+    parts = [f"{name} AS MATERIALIZED (\n{views[name]})" for name in dict.fromkeys(needed_by(sql))]
+    return f"WITH {', '.join(parts)}\nSELECT * FROM (\n{sql})" if parts else sql
+
 
+def definitions(package: str) -> dict[str, str]:
+    """Return a package's statements by query name, each with the shared views that it reads."""
     return {name: complete(sql) for name, sql in _statements(package).items()}

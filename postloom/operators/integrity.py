@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from postloom.model.tables import Table
@@ -45,11 +45,23 @@ def stub_parents(children: DataFrame, column: str, parents: DataFrame) -> DataFr
     return missing_parents(children, column, parents).select(F.col(column).alias("id"))
 
 
+def is_stub(table: Table) -> Column:
+    """Tell whether a row has nothing but its id."""
+    return F.expr(" AND ".join(f"{name} IS NULL" for name in table.columns if name != "id"))
+
+
 def prune_orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Keep the children whose ``column`` is some parent's id."""
     return lookup(children, _ids_as(parents, column), column, "left_semi").select(*children.columns)
 
 
+def flag_orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """Add ``is_orphan``, which is true unless ``column`` is some parent's id."""
+    known = _ids_as(parents, column).withColumn("is_orphan", F.lit(False))
+    is_orphan = F.col("is_orphan").isNull().alias("is_orphan")
+    return lookup(children, known, column, "left").select(*children.columns, is_orphan)
+
+
 def find_orphans(children: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """Keep the children whose ``column`` is set but is no parent's id."""
     referring = children.where(F.col(column).isNotNull())

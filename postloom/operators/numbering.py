@@ -59,3 +59,22 @@ def with_preceding_totals(
 def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
     """Add the column ``name``, which counts 1, 2, 3 by the unique integer ``order``."""
     return with_preceding_totals(rows, order, {name: F.lit(1)}).withColumn(name, F.col(name) + 1)
+
+
+def with_preceding_maximum(rows: DataFrame, order: str, value: Column, name: str) -> DataFrame:
+    """Add the column ``name``: the greatest ``value`` among rows of a lower, unique ``order``."""
+    peaks = rows.groupBy(_block(order)).agg(F.max(value).alias("peak"))
+    peaks, n_blocks = materialize_measured(peaks, F.count("*"))
+    block, carried = peaks.columns[0], f"{name}_carried"
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    if n_blocks > MAX_TOP_BLOCKS:
+        earlier = materialize(with_preceding_maximum(peaks, block, F.col("peak"), carried))
+    else:
+        so_far = F.max("peak").over(before.orderBy(block))
+        earlier = F.broadcast(peaks.coalesce(1).withColumn(carried, so_far))
+    inside = F.max(value).over(before.partitionBy(block).orderBy(order))
+    return (
+        rows.select("*", _block(order))
+        .join(earlier.select(block, carried), block)
+        .select(*rows.columns, F.greatest(carried, inside).alias(name))
+    )

@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.model.tables import TABLES
+from postloom.model.tables import POST_TABLES, TABLES
 from postloom.operators.frames import union_all
 from postloom.operators.integrity import find_orphans
+from postloom.sources.warehouse import Snapshot
 
 # Per table, the columns shown as conversation_id, ref_id and label.
 _LAYOUT = {
@@ -52,3 +53,35 @@ def list_rows_with_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     flagged = list_rows(tables).join(orphans.distinct(), ["table_name", "id"], "left")
     return flagged.fillna({"orphan": False})
+
+
+def list_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a ``status`` to the rows of ``after``: added, filled (an id-only author) or kept."""
+    earlier = list_rows(before).selectExpr(
+        "table_name", "id", "table_name = 'authors' AND label IS NULL AS was_stub"
+    )
+    status = (
+        F.when(F.col("was_stub").isNull(), "added")
+        .when(F.col("was_stub") & F.col("label").isNotNull(), "filled")
+        .otherwise("kept")
+    )
+    both = list_rows(after).join(earlier, ["table_name", "id"], "left")
+    return both.withColumn("status", status).drop("was_stub")
+
+
+def list_staged_growth(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Count for every id of the staged post tables its ``old_rows`` and its ``new_rows``."""
+    rows = union_all(
+        snapshot.read(table.staged_name).selectExpr(
+            f"'{table.name}' AS table_name",
+            "id",
+            f"bigint({'conversation_id' if table.is_serial else 'NULL'}) AS conversation_id",
+            f"{snapshot is before} AS is_before",
+        )
+        for snapshot in (before, after)
+        for table in POST_TABLES
+    )
+    return rows.groupBy("table_name", "id", "conversation_id").agg(
+        F.expr("count_if(is_before) AS old_rows"),
+        F.expr("count_if(NOT is_before) - count_if(is_before) AS new_rows"),
+    )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.model.documents import AUTHOR, AUTHOR_INPUT, POST, POST_INPUT, Input
+from postloom.model.documents import AUTHOR_INPUT, POST_INPUT, Input
 from postloom.model.tables import AUTHORS, CHILD_TABLES, CONVERSATIONS, POST_TABLES
 from postloom.operators.dedup import keep_first, new_rows
 from postloom.operators.frames import labelled, no_rows, union_all
@@ -15,18 +16,32 @@ from postloom.operators.parsing import rejected_lines, valid_documents
 from postloom.operators.shredding import count_children, project, shred
 from postloom.scratch import materialize_parts, temporary_tables
 from postloom.session import in_parallel
-from postloom.sources.archive import Archive, fingerprint, numbered_lines, parse_archive
+from postloom.sources.archive import (
+    Archive,
+    Fingerprint,
+    numbered_lines,
+    parse_archive,
+    with_line_hash,
+)
 from postloom.sources.warehouse import Snapshot, Transaction, Warehouse
 
 BATCH_LINES = 10_000
+QUARANTINE_SCHEMA = "seq bigint, reason string, line string, delivery int"
 
 
-def quarantine(change: Transaction, kind: Input, parsed: DataFrame) -> DataFrame:
-    """Add the invalid lines that are not in the quarantine yet, and return them."""
-    rejected = rejected_lines(parsed)
-    if kind.quarantine in change.names:
-        rejected = rejected.join(change.read(kind.quarantine), ["seq", "line"], "left_anti")
-    return change.append(kind.quarantine, rejected)
+def rejects(parsed: DataFrame, delivery: int | None) -> DataFrame:
+    """Return invalid lines as a quarantine holds them.
+
+    ``delivery`` numbers a warehouse's archives from 1, and ``seq`` is the place in that archive.
+    Lines from a stream belong to no delivery.
+    """
+    return rejected_lines(parsed).withColumn("delivery", F.lit(delivery).cast("int"))
+
+
+def highest(tables: Mapping[str, DataFrame], column: str) -> dict[str, int]:
+    """Return the highest value of ``column`` in each table that has one."""
+    values = union_all(labelled(rows.select(column), table=name) for name, rows in tables.items())
+    return dict(values.dropna().groupBy("table").agg(F.max(column)).collect())
 
 
 def first_profiles(parsed: DataFrame) -> DataFrame:
@@ -34,35 +49,56 @@ def first_profiles(parsed: DataFrame) -> DataFrame:
     return keep_first(project(valid_documents(parsed), AUTHORS), "id")
 
 
-def stage_authors(change: Transaction, parsed: DataFrame) -> None:
-    """Insert the authors whose ids are not staged yet. Staged rows always win."""
-    change.create(AUTHORS.staged_name, AUTHORS.staged_schema)
-    unknown = new_rows(change.read(AUTHORS.staged_name), first_profiles(parsed), "id")
-    change.append(AUTHORS.staged_name, unknown)
+def create_staging(change: Transaction, kind: Input) -> None:
+    """Create the staged tables of an input and its quarantine, unless they exist."""
+    for table in kind.tables:
+        change.create(table.staged_name, table.staged_schema)
+    change.create(kind.quarantine, QUARANTINE_SCHEMA)
 
 
-def create_post_tables(change: Transaction) -> None:
-    """Create the eight staged post tables and their quarantine, unless they exist."""
-    for table in POST_TABLES:
-        change.create(table.staged_name, table.staged_schema)
-    change.create(POST_INPUT.quarantine, "seq bigint, reason string, line string")
+def stage_authors(change: Transaction, parsed: DataFrame, delivery: int | None) -> None:
+    """Insert the authors whose ids are not staged yet. Staged rows always win."""
+    create_staging(change, AUTHOR_INPUT)
+    unknown = new_rows(change.read(AUTHORS.staged_name), first_profiles(parsed), "id")
+    in_parallel(
+        change.spark,
+        partial(change.append, AUTHORS.staged_name, unknown),
+        partial(change.append, AUTHOR_INPUT.quarantine, rejects(parsed, delivery)),
+    )
 
 
-def stage_posts(change: Transaction, parsed: DataFrame) -> None:
+def stage_posts(change: Transaction, parsed: DataFrame, delivery: int | None) -> None:
     """Append posts and their children, repeats included, continuing each table's serial ids.
 
-    The lines must come after all lines staged so far.
+    The lines must come after all lines of their archive that are staged so far.
     """
-    create_post_tables(change)
-    last_ids = {table.name: change.row_count(table.staged_name) for table in CHILD_TABLES}
-    rows = shred(valid_documents(parsed), POST_TABLES, last_ids)
+    create_staging(change, POST_INPUT)
+    gaps = change.progress.get("gaps_in_ids", {})
+    last_ids = {t.name: change.row_count(t.staged_name) + gaps.get(t.name, 0) for t in CHILD_TABLES}
+    placed = F.col("seq") + change.progress.get("shift_of_seq", 0)
+    rows = shred(valid_documents(parsed).withColumn("seq", placed), POST_TABLES, last_ids)
     in_parallel(
         change.spark,
-        partial(change.append, POST_INPUT.quarantine, rejected_lines(parsed)),
+        partial(change.append, POST_INPUT.quarantine, rejects(parsed, delivery)),
         *(partial(change.append, table.staged_name, rows[table.name]) for table in POST_TABLES),
     )
 
 
+def _place_after_staged_posts(change: Transaction, lines: DataFrame) -> None:
+    """Note what makes the ids and ``seq`` of a further archive follow all that are staged."""
+    staged = {table.name: change.read(table.staged_name) for table in POST_TABLES}
+    last_ids, last_seqs, (first_seq,) = in_parallel(
+        change.spark,
+        partial(highest, {table.name: staged[table.name] for table in CHILD_TABLES}, "id"),
+        partial(highest, {t.name: staged[t.name] for t in POST_TABLES if not t.is_serial}, "seq"),
+        lines.agg(F.min("seq")).first,
+    )
+    change.progress["gaps_in_ids"] = {
+        t.name: last_ids.get(t.name, 0) - change.row_count(t.staged_name) for t in CHILD_TABLES
+    }
+    change.progress["shift_of_seq"] = max(last_seqs.values(), default=0) + 1 - (first_seq or 0)
+
+
 def post_lines_loaded(snapshot: Snapshot) -> int:
     """Count the post lines that were staged or quarantined."""
     names = {CONVERSATIONS.staged_name, POST_INPUT.quarantine}.intersection(snapshot.names)
@@ -94,70 +130,108 @@ def staged_children(snapshot: Snapshot) -> DataFrame:
 
 def load_authors(archive: Archive, warehouse: Warehouse) -> DataFrame:
     """Add an archive's unknown authors and return the whole table. A second load adds nothing."""
-    spark, change = warehouse.spark, warehouse.begin()
-    with temporary_tables(spark):
-        parsed = parse_archive(spark, archive, AUTHOR)
-        in_parallel(
-            spark,
-            partial(stage_authors, change, parsed),
-            partial(quarantine, change, AUTHOR_INPUT, parsed),
-        )
-    change.commit()
-    return change.read(AUTHORS.staged_name).select(*AUTHORS.columns)
+    return _authors(_Load(warehouse, AUTHOR_INPUT, further=True).at_once(archive))
+
+
+def load_authors_in_batches(
+    archive: Archive, warehouse: Warehouse, batch_lines: int = BATCH_LINES
+) -> DataFrame:
+    """Like ``load_authors`` with a commit per ``batch_lines`` lines, resuming after the last."""
+    return _authors(_Load(warehouse, AUTHOR_INPUT, further=True).in_batches(archive, batch_lines))
 
 
-def load_conversations(archive: Archive, warehouse: Warehouse) -> Snapshot:
-    """Stage a post archive in one commit. Loading it again changes nothing."""
-    change = _begin_load(archive, warehouse)
-    if _has_lines_left(change):
-        with temporary_tables(warehouse.spark):
-            if post_lines_loaded(change):
-                archive = _unloaded_lines(archive, change).drop("line_no")
-            stage_posts(change, parse_archive(warehouse.spark, archive, POST))
-        change.commit()
-    return change
+def _authors(snapshot: Snapshot) -> DataFrame:
+    return snapshot.read(AUTHORS.staged_name).select(*AUTHORS.columns)
+
+
+def load_conversations(archive: Archive, warehouse: Warehouse, further: bool = False) -> Snapshot:
+    """Stage a post archive in one commit, reading it once. Loading it again changes nothing.
+
+    Staging keeps repeats, so an archive is put after other posts only if it is called ``further``.
+    Its rows then follow theirs in ``seq`` and in serial ids, and no earlier row is rewritten.
+    """
+    return _Load(warehouse, POST_INPUT, further).at_once(archive)
 
 
 def load_conversations_in_batches(
-    archive: Archive, warehouse: Warehouse, batch_lines: int = BATCH_LINES
+    archive: Archive, warehouse: Warehouse, batch_lines: int = BATCH_LINES, further: bool = False
 ) -> Snapshot:
     """Stage a post archive with a commit per ``batch_lines`` lines, resuming after the last one.
 
-    Every line becomes one staged or quarantined row, so the committed tables themselves tell where
-    to resume, and a stop at any point neither loses, repeats nor renumbers rows. The archive is cut
-    up once and a batch reads only its own lines. Choose batches large enough to fill the cluster.
+    A stop at any point neither loses, repeats nor renumbers rows. The archive is cut up once and a
+    batch reads only its own lines. Choose batches large enough to fill the cluster.
+    """
+    return _Load(warehouse, POST_INPUT, further).in_batches(archive, batch_lines)
+
+
+class _Load:
+    """The load of one archive, which may finish what an earlier run left open.
+
+    Each commit records the fingerprint of the archive's lines so far. A later run goes on only if
+    its archive begins with exactly those lines in the same places.
     """
-    if batch_lines < 1:
-        raise ValueError("batch_lines must be positive")
-    spark, change = warehouse.spark, _begin_load(archive, warehouse)
-    if not _has_lines_left(change):
-        return change
-    batch_no = F.expr(f"(line_no - {post_lines_loaded(change) + 1}) div {batch_lines}")
-    with temporary_tables(spark):
-        for batch in materialize_parts(_unloaded_lines(archive, change), batch_no):
-            with temporary_tables(spark):
-                stage_posts(change, parse_archive(spark, batch.drop("line_no"), POST))
-            change.commit()
-    return change
-
-
-def _begin_load(archive: Archive, warehouse: Warehouse) -> Transaction:
-    """Create the staged tables for one archive. The ``seq`` of two must not be mixed."""
-    identity = fingerprint(warehouse.spark, archive)
-    change = warehouse.begin()
-    if change.progress.get("post_archive") != identity:
-        if post_lines_loaded(change):
-            raise ValueError("other posts are staged here; add more with append_delivery")
-        change.progress["post_archive"] = identity
-        create_post_tables(change)
-        change.commit()
-    return change
-
-
-def _has_lines_left(snapshot: Snapshot) -> bool:
-    return snapshot.progress["post_archive"]["n_lines"] > post_lines_loaded(snapshot)
-
-
-def _unloaded_lines(archive: Archive, snapshot: Snapshot) -> DataFrame:
-    numbered = numbered_lines(snapshot.spark, archive)
-    return numbered.where(F.col("line_no") > post_lines_loaded(snapshot))
+
+    def __init__(self, warehouse: Warehouse, kind: Input, further: bool) -> None:
+        self.change, self.kind, self.further = warehouse.begin(), kind, further
+        self.notes = self.change.progress.setdefault(kind.name, {"finished": [], "open": None})
+
+    def at_once(self, archive: Archive) -> Snapshot:
+        spark = self.change.spark
+        with temporary_tables(spark):
+            unloaded = self._begin(parse_archive(spark, archive, self.kind.shape))
+            if unloaded is not None:
+                self._stage(unloaded)
+                self._finish()
+        return self.change
+
+    def in_batches(self, archive: Archive, batch_lines: int) -> Snapshot:
+        if batch_lines < 1:
+            raise ValueError("batch_lines must be positive")
+        spark = self.change.spark
+        with temporary_tables(spark):
+            unloaded = self._begin(with_line_hash(numbered_lines(spark, archive)))
+            if unloaded is None:
+                return self.change
+            self.change.commit()
+            batch_no = F.expr(f"(line_no - {self._loaded.n_lines + 1}) div {batch_lines}")
+            for batch in materialize_parts(unloaded.drop("line_hash"), batch_no):
+                with temporary_tables(spark):
+                    self._stage(parse_archive(spark, batch, self.kind.shape))
+                self.change.commit_batch()
+            self._finish()
+        return self.change
+
+    @property
+    def _loaded(self) -> Fingerprint:
+        return Fingerprint(*self.notes["open"] or ())
+
+    def _begin(self, lines: DataFrame) -> DataFrame | None:
+        """Return the lines that are still to be loaded, or nothing for a finished archive."""
+        if self._loaded.n_lines:
+            is_loaded = F.col("seq") <= self._loaded.last_seq
+            if Fingerprint.of(lines.where(is_loaded)) != self._loaded:
+                raise ValueError("cannot resume: the committed lines have changed or moved")
+            return lines.where(~is_loaded)
+        if self.notes["finished"] and list(Fingerprint.of(lines)) in self.notes["finished"]:
+            return None
+        create_staging(self.change, self.kind)
+        if any(self.change.row_count(table.staged_name) for table in self.kind.tables):
+            if not self.further:
+                raise ValueError("other posts are staged here; load these as a further archive")
+            if self.kind is POST_INPUT:
+                _place_after_staged_posts(self.change, lines)
+        return lines
+
+    def _stage(self, parsed: DataFrame) -> None:
+        stage = stage_posts if self.kind is POST_INPUT else stage_authors
+        added, _ = in_parallel(
+            self.change.spark,
+            partial(Fingerprint.of, parsed),
+            partial(stage, self.change, parsed, len(self.notes["finished"]) + 1),
+        )
+        self.notes["open"] = list(self._loaded.followed_by(added))
+
+    def _finish(self) -> None:
+        self.notes["finished"].append(list(self._loaded))
+        self.notes["open"] = None
+        self.change.commit()

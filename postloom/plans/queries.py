@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postloom.model.documents import AUTHOR_INPUT, POST_INPUT
+from postloom.model.documents import AUTHOR_INPUT, INPUTS, POST_INPUT
 from postloom.model.tables import (
     ANNOTATIONS,
     AUTHORS,
@@ -38,11 +37,22 @@ from postloom.operators.integrity import (
 )
 from postloom.operators.joins import lookup
 from postloom.operators.shredding import count_children, extract, gather, unnest_tables
-from postloom.plans import deliveries, exports, importing, listing, loading, repair
+from postloom.plans import (
+    deliveries,
+    erasure,
+    exports,
+    handover,
+    history,
+    importing,
+    listing,
+    loading,
+    repair,
+)
 from postloom.scratch import materialize, scratch_folder
 from postloom.session import in_parallel
-from postloom.sources.database import Database, private_database
-from postloom.sources.dataset import STORED_HASHTAGS, Dataset
+from postloom.sources.archive import parse_archive
+from postloom.sources.database import named_or_private
+from postloom.sources.dataset import ERASURE_REQUESTS, STORED_HASHTAGS, Dataset
 from postloom.sources.warehouse import scratch_warehouse, working_copy
 
 _CONTEXT_KINDS = {"domain": CONTEXT_DOMAINS, "entity": CONTEXT_ENTITIES}
@@ -83,14 +93,30 @@ def import_to_database(
 ) -> DataFrame:
     """Import into the database at ``url``, by default a private one, and report its table sizes."""
     data = Dataset(spark, data_dir)
-    opened = nullcontext(Database(spark, url, properties)) if url else private_database(spark)
-    with opened as database:
+    with named_or_private(spark, url, properties) as database:
         importing.import_into_database(
             data.lines(AUTHOR_INPUT), data.lines(POST_INPUT), database, scratch_warehouse(spark)
         )
         return materialize(database.table_sizes(TABLES))
 
 
+def continue_database_ids(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Deliver the staged children to a database, then let it number those of a new archive."""
+    data, change = Dataset(spark, data_dir), scratch_warehouse(spark).begin()
+    parsed = parse_archive(spark, data.lines(POST_INPUT), POST_INPUT.shape)
+    change.append(POST_INPUT.quarantine, loading.rejects(parsed, delivery=1))
+    change.commit()
+    with named_or_private(spark, url, properties) as database:
+        last_ids = handover.deliver_children(data.staged_tables(), database)
+        handover.insert_children(parsed, database)
+        return materialize(handover.children_by_post(database, last_ids))
+
+
 def import_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of names spotted in posts, with serial ids and rounded probabilities."""
     return extract(_post_documents(spark, data_dir), [ANNOTATIONS])[ANNOTATIONS.name].drop("seq")
@@ -152,6 +178,32 @@ def append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.growth(staged, repair.published_tables(merged))
 
 
+def reload_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import, load the corrections of quarantined lines, and list every row with what befell it."""
+    data, target = Dataset(spark, data_dir), scratch_warehouse(spark)
+    before = importing.run_import(*map(data.lines, INPUTS), target)
+    after = deliveries.reload_rejected(*map(data.corrections, INPUTS), target)
+    return listing.list_changes(repair.published_tables(before), repair.published_tables(after))
+
+
+def erase_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the authors who asked for it from the repaired tables, and list every row left."""
+    data, work = Dataset(spark, data_dir), scratch_warehouse(spark).begin()
+    repair.write_repaired(data.staged_tables(), work)
+    outcome = erasure.erase_authors(
+        repair.published_tables(work), data.table(ERASURE_REQUESTS), scratch_warehouse(spark)
+    )
+    return listing.list_rows(outcome.tables)
+
+
+def author_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each author's profile, from the staged one through a new delivery."""
+    data = Dataset(spark, data_dir)
+    return history.write_profile_history(
+        data.staged(AUTHORS), data.lines(AUTHOR_INPUT), scratch_warehouse(spark)
+    )
+
+
 def merge_hashtag_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the stored tag dictionary by the staged tags, and count each entry's uses."""
     data = Dataset(spark, data_dir)
@@ -184,7 +236,7 @@ def fill_stub_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     authors, parsed = data.staged(AUTHORS), materialize(data.parsed(AUTHOR_INPUT))
     change = scratch_warehouse(spark).begin()
     change.append(AUTHORS.name, authors)
-    loading.quarantine(change, AUTHOR_INPUT, parsed)
+    change.append(AUTHOR_INPUT.quarantine, loading.rejects(parsed, delivery=1))
     profiles = loading.first_profiles(parsed)
     stubs = change.append(AUTHORS.name, deliveries.fill_stubs(authors, data.posts(), profiles))
     change.commit()

@@ -21,7 +21,7 @@ from postloom.operators.dedup import duplicate_groups
 from postloom.operators.frames import labelled, union_all
 from postloom.operators.integrity import missing_parents
 from postloom.operators.parsing import rejected_lines
-from postloom.plans.loading import quarantine
+from postloom.plans.loading import rejects
 from postloom.quality import census, lines, profile, reconcile
 from postloom.scratch import materialize
 from postloom.session import in_parallel
@@ -31,7 +31,7 @@ from postloom.sources.warehouse import scratch_warehouse
 
 def _quarantined(data: Dataset, kind: Input) -> DataFrame:
     change = scratch_warehouse(data.spark).begin()
-    rejected = quarantine(change, kind, data.parsed(kind))
+    rejected = change.append(kind.quarantine, rejects(data.parsed(kind), delivery=1))
     change.commit()
     return rejected.select("seq", "reason")
 

@@ -6,12 +6,14 @@ Unlike a cache or an RDD checkpoint, it also gives later steps column pruning an
 
 from __future__ import annotations
 
+import itertools
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -60,12 +62,12 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 
 def materialize_parts(rows: DataFrame, part: Column) -> Iterator[DataFrame]:
-    """Store ``rows`` in one folder per value of the integer ``part``, and yield those in order."""
+    """Store ``rows`` in one folder per ``part``, a gapless count from 0, and yield each."""
     spark, folder = rows.sparkSession, table_folder(rows.sparkSession)
     rows.withColumn("part", part).write.partitionBy("part").parquet(folder)
-    names = [name for name in files.list_names(spark, folder) if name.startswith("part=")]
-    for name in sorted(names, key=lambda name: int(name.removeprefix("part="))):
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    paths = (f"{folder}/part={number}" for number in itertools.count())
+    for path in itertools.takewhile(partial(files.exists, spark), paths):
+        yield spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +18,17 @@ Archive = str | DataFrame
 
 
 def parse_archive(spark: SparkSession, archive: Archive, shape: Object) -> DataFrame:
-    """Parse an archive once into a scratch table of ``seq, reason, line, doc``.
+    """Parse an archive once into a scratch table of ``seq, line_hash, reason, line, doc``.
 
     Every table that is derived from it afterwards reads only its own columns.
     """
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_lines(with_line_hash(lines), shape)
+
     if isinstance(archive, str):
-        return jsonl.read_lines(spark, archive, partial(parse_lines, shape=shape))
-    return materialize(parse_lines(spread_if_few_files(archive, "seq"), shape))
+        return jsonl.read_lines(spark, archive, parse)
+    return materialize(parse(spread_if_few_files(archive.select("seq", "line"), "seq")))
 
 
 def numbered_lines(spark: SparkSession, archive: Archive) -> DataFrame:
@@ -34,8 +38,26 @@ def numbered_lines(spark: SparkSession, archive: Archive) -> DataFrame:
     return number_rows(archive, "seq", "line_no")
 
 
-def fingerprint(spark: SparkSession, archive: Archive) -> dict[str, int]:
-    """Identify an archive by ``n_lines`` and a ``digest``, however its files are named or cut."""
-    lines = jsonl.scan_lines(spark, archive) if isinstance(archive, str) else archive
-    n_lines, digest = lines.agg(F.count("*"), F.sum(F.xxhash64("line").cast("decimal(28)"))).first()
-    return {"n_lines": n_lines, "digest": int(digest or 0)}
+def with_line_hash(lines: DataFrame) -> DataFrame:
+    """Add ``line_hash``, from which a ``Fingerprint`` is taken without reading the lines again."""
+    return lines.withColumn("line_hash", F.xxhash64("line"))
+
+
+class Fingerprint(NamedTuple):
+    """Identifies lines together with their places, however their files are named or cut."""
+
+    n_lines: int = 0
+    digest: int = 0
+    last_seq: int | None = None
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> Fingerprint:
+        """Summarize the columns ``seq`` and ``line_hash``."""
+        placed = F.xxhash64("seq", "line_hash").cast("decimal(28)")
+        n_lines, digest, last_seq = lines.agg(F.count("*"), F.sum(placed), F.max("seq")).first()
+        return cls(n_lines, int(digest or 0), last_seq)
+
+    def followed_by(self, later: Fingerprint) -> Fingerprint:
+        """Return the fingerprint of these lines and ``later`` ones together."""
+        last_seq = later.last_seq if later.n_lines else self.last_seq
+        return Fingerprint(self.n_lines + later.n_lines, self.digest + later.digest, last_seq)

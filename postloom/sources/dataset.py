@@ -27,9 +27,11 @@ from postloom.operators.parsing import decode_lines, parse_lines, valid_document
 from postloom.sources.warehouse import Snapshot, Warehouse
 
 STORED_HASHTAGS = "stored_hashtags"
+ERASURE_REQUESTS = "erasure_requests"
 
 SCHEMAS = {
     **{kind.name: "seq bigint, line string" for kind in INPUTS},
+    **{f"corrected_{kind.name}": "seq bigint, line string" for kind in INPUTS},
     **{table.staged_name: table.schema for table in STAGED_TABLES},
     **{
         table.staged_name: f"seq bigint, {table.schema}"
@@ -37,6 +39,7 @@ SCHEMAS = {
     },
     CONVERSATION_HASHTAGS.staged_name: f"{CONVERSATION_HASHTAGS.schema}, tag string",
     STORED_HASHTAGS: HASHTAGS.schema,
+    ERASURE_REQUESTS: "id bigint, author_id bigint",
 }
 _PUBLISHED_AS = {STORED_HASHTAGS: HASHTAGS.name} | {t.staged_name: t.name for t in STAGED_TABLES}
 
@@ -68,6 +71,10 @@ class Dataset:
         """Return ``seq`` and ``line`` of a raw input."""
         return self.table(kind.name)
 
+    def corrections(self, kind: Input) -> DataFrame:
+        """Return each corrected ``line`` with the ``seq`` of the one that it replaces."""
+        return self.table(f"corrected_{kind.name}")
+
     def decoded(self, kind: Input) -> DataFrame:
         """Return ``seq`` and the unjudged ``raw`` values of every line."""
         return decode_lines(spread_if_few_files(self.lines(kind), "seq"), kind.shape)

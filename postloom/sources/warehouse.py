@@ -11,10 +11,11 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,8 @@ from postloom.sources import files
 
 # Folders are named like partitions of this column, so that Spark finds real partitions below them.
 _WRITE = "write"
+# Small folders are merged once this many have gathered.
+MERGED_FOLDERS = 8
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +37,7 @@ class _Stored:
 
     schema: dict[str, Any]
     folders: list[str]
-    n_rows: int | None
+    sizes: list[int] | None
 
 
 class Warehouse:
@@ -125,7 +128,7 @@ class Snapshot:
         """Return the rows of a table, or raise ``LookupError``."""
         if name not in self._tables:
             raise LookupError(f"the warehouse at {self._warehouse.root} has no table {name}")
-        return self._scan(name, self.folders(name))
+        return self._scan(name, self._tables[name].folders).drop(_WRITE)
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -134,8 +137,8 @@ class Snapshot:
 
     def row_count(self, name: str) -> int:
         """Return the size of a table, from the manifest if it was recorded."""
-        recorded = self._tables[name].n_rows
-        return self.read(name).count() if recorded is None else recorded
+        sizes = self._tables[name].sizes
+        return self.read(name).count() if sizes is None else sum(sizes)
 
     def _home(self, name: str) -> str:
         return f"{self._warehouse.root}/{name}"
@@ -144,10 +147,15 @@ class Snapshot:
         return StructType.fromJson(self._tables[name].schema)
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        home, schema = self._home(name), self._schema(name).add(_WRITE, "string")
         if not folders:
-            return no_rows(self.spark, self._schema(name))
-        reader = self.spark.read.schema(self._schema(name).add(_WRITE, "string"))
-        return reader.option("basePath", self._home(name)).parquet(*folders).drop(_WRITE)
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", home)
+        return reader.parquet(*(f"{home}/{folder}" for folder in folders))
+
+
+def _evenly(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")
 
 
 class Transaction(Snapshot):
@@ -160,7 +168,7 @@ class Transaction(Snapshot):
         """Create an empty table unless it exists."""
         if name not in self._tables:
             typed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._tables[name] = _Stored(typed.toNullable().jsonValue(), [], 0)
+            self._tables[name] = _Stored(typed.toNullable().jsonValue(), [], [])
 
     def create_as(self, name: str, rows: DataFrame) -> DataFrame:
         """Create a table from ``rows`` unless it exists, and return the table."""
@@ -170,25 +178,58 @@ class Transaction(Snapshot):
         """Add rows to a table and return them as read back.
 
         Columns are matched by name and given the table's types. Those that ``rows`` lacks become
-        null, and those that the table lacks are left out. A missing table is created.
+        null, and one that the table lacks is an error. A missing table is created.
         """
         folder, n_rows = self._write(name, rows)
         old = self._tables[name]
         if n_rows:
-            self._tables[name] = _Stored(old.schema, [*old.folders, folder], old.n_rows + n_rows)
-        return self._scan(name, [f"{self._home(name)}/{folder}"])
+            self._tables[name] = _Stored(old.schema, [*old.folders, folder], [*old.sizes, n_rows])
+        return self._scan(name, [folder]).drop(_WRITE)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, as ``append`` would to an empty one."""
         folder, n_rows = self._write(name, rows)
-        self._tables[name] = _Stored(self._tables[name].schema, [folder], n_rows)
+        self._tables[name] = _Stored(self._tables[name].schema, [folder], [n_rows])
         return self.read(name)
 
+    def remove(self, name: str, ids: DataFrame, among: Column) -> None:
+        """Drop the rows with these ``id`` values, and rewrite only the folders that hold one.
+
+        ``among`` is a condition that all those rows meet. It lets the search skip other files.
+        """
+        rows = self._scan(name, self._tables[name].folders).where(among)
+        hit = rows.join(ids.select("id"), "id", "left_semi").select(_WRITE).distinct().collect()
+        folders = [f"{_WRITE}={row[_WRITE]}" for row in hit]
+        if folders:
+            self._rewrite(name, folders, lambda old: old.join(ids.select("id"), "id", "left_anti"))
+
     def compact(self, name: str) -> None:
         """Rewrite a table that grew by many appends as one folder of evenly sized files."""
         stored = self._tables[name]
-        if len(stored.folders) > 1 and stored.n_rows is not None:
-            self.replace(name, self.read(name).hint("rebalance"))
+        if len(stored.sizes or []) > 1:
+            self._rewrite(name, stored.folders, _evenly)
+
+    def merge_small_folders(
+        self, name: str, combine: Callable[[DataFrame], DataFrame] = _evenly
+    ) -> None:
+        """Merge the latest folders if they are many and together outweigh the oldest of them.
+
+        Called after every append, it keeps the number of folders, and of times that a row is
+        rewritten, logarithmic in the size of the table.
+        """
+        sizes = self._tables[name].sizes or []
+        for oldest in range(len(sizes) - MERGED_FOLDERS + 1):
+            if sizes[oldest] <= sum(sizes[oldest + 1 :]):
+                self._rewrite(name, self._tables[name].folders[oldest:], combine)
+                return
+
+    def _rewrite(
+        self, name: str, folders: list[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self.append(name, change(self._scan(name, folders).drop(_WRITE)))
+        old = self._tables[name]
+        kept = {own: size for own, size in zip(old.folders, old.sizes) if own not in folders}
+        self._tables[name] = _Stored(old.schema, list(kept), list(kept.values()))
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Write a folder per value of ``column``. Each takes the place of that value's old one."""
@@ -202,6 +243,8 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> tuple[str, int]:
         self.create(name, rows.schema)
+        if unknown := sorted(set(rows.columns) - set(self._schema(name).names)):
+            raise ValueError(f"the table {name} has no column {', '.join(unknown)}")
         folder = f"{_WRITE}={uuid.uuid4().hex}"
         written = Observation()
         counted = conform(rows, self._schema(name)).observe(written, F.count("*").alias("n_rows"))
@@ -210,6 +253,12 @@ class Transaction(Snapshot):
         logger.info("wrote %d rows to %s", n_rows, name)
         return folder, n_rows
 
+    def commit_batch(self) -> None:
+        """Commit one of many small changes, so that neither manifests nor file counts pile up."""
+        for name in self.names:
+            self.merge_small_folders(name)
+        self.commit()
+
     def commit(self) -> None:
         """Show all changes at once. Raise ``FileExistsError`` if another job committed first."""
         tables = {name: asdict(table) for name, table in sorted(self._tables.items())}

@@ -1,4 +1,4 @@
-"""Keep author profiles and author totals current."""
+"""Keep author profiles and author totals current. A batch reads neither of those tables."""
 
 from __future__ import annotations
 
@@ -9,48 +9,87 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postloom.model.documents import AUTHOR, AUTHOR_INPUT
+from postloom.model.tables import AUTHORS
+from postloom.operators.dedup import new_rows
 from postloom.operators.frames import union_all
-from postloom.operators.parsing import parse_lines, rejected_lines
-from postloom.plans.loading import stage_authors
-from postloom.scratch import materialize
+from postloom.operators.parsing import parse_lines, valid_documents
+from postloom.operators.shredding import project
+from postloom.plans.loading import create_staging, rejects
 from postloom.session import in_parallel
-from postloom.sources.warehouse import Transaction, Warehouse
-from postloom.streaming.sink import start_committing
+from postloom.sources import files
+from postloom.sources.warehouse import Snapshot, Transaction, Warehouse
 from postloom.streaming.tracking import TrackedBatch, start_tracking
 from postloom.streaming.upserts import UpsertTable
 
+# An author has one row that adds up first copies, and one per repeated post with its correction.
 AUTHOR_TOTALS = UpsertTable(
     "author_totals",
-    "author_id bigint, n_posts bigint, likes bigint, last_at timestamp",
-    keys=("author_id",),
+    "author_id bigint, repeated_id bigint, n_posts bigint, likes bigint, last_at timestamp",
+    keys=("author_id", "repeated_id"),
+    merges={
+        "n_posts": "sum(n_posts)",
+        "likes": "IF(repeated_id IS NULL, sum(likes), max_by(likes, version))",
+        "last_at": "max(last_at)",
+    },
 )
-# The likes that the totals hold for those few posts whose first like count was revised.
-_REVISED_LIKES = UpsertTable("revised_likes", "id bigint, counted bigint", keys=("id",))
 
 
 def insert_authors(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Add the unknown authors of a stream of ``seq, line`` rows to ``staged_authors``."""
+    """Add the unknown authors of a stream of ``seq, line`` rows, in order, to ``staged_authors``.
 
-    def insert(change: Transaction, batch: DataFrame) -> None:
-        parsed = materialize(parse_lines(batch, AUTHOR), change.spark)
+    The ids that are stored when the stream first starts enter its state with the first batch. Only
+    if another job has added authors since must batches also be compared with the table.
+    """
+    spark, table, note = warehouse.spark, AUTHORS.staged_name, "authors_in_state"
+    stored_ids = _ids_at_first_start(warehouse)
+    n_stored = spark.read.schema("id bigint").parquet(stored_ids).count()
+
+    def insert(change: Transaction, batch: TrackedBatch) -> None:
+        create_staging(change, AUTHOR_INPUT)
+        firsts = batch.state.where("is_new AND NOT was_stored").selectExpr("first AS seq")
+        unknown = project(valid_documents(batch.rows), AUTHORS).join(firsts, "seq", "left_semi")
+        n_foreign = change.row_count(table) - change.progress.get(note, n_stored)
+        if n_foreign:
+            unknown = new_rows(change.read(table), unknown, "id")
         in_parallel(
-            change.spark,
-            partial(stage_authors, change, parsed),
-            partial(change.append, AUTHOR_INPUT.quarantine, rejected_lines(parsed)),
+            spark,
+            partial(change.append, table, unknown),
+            partial(change.append, AUTHOR_INPUT.quarantine, rejects(batch.rows, delivery=None)),
         )
+        change.progress[note] = change.row_count(table) - n_foreign
+
+    parsed = parse_lines(lines, AUTHOR).withColumn("id", F.col("doc.id"))
+    return start_tracking(
+        union_all([parsed, spark.readStream.schema("id bigint").parquet(stored_ids)]),
+        warehouse,
+        AUTHOR_INPUT.name,
+        insert,
+        key="id",
+        order="seq",
+        aggregates=[F.expr("max(seq IS NULL) AS was_stored")],
+        every=every,
+    )
+
 
-    return start_committing(lines, warehouse, "author_lines", insert, every)
+def _ids_at_first_start(warehouse: Warehouse) -> str:
+    """Return a folder with the staged author ids, which is written only once."""
+    folder = f"{warehouse.root}/_checkpoints/stored_author_ids"
+    if not files.exists(warehouse.spark, f"{folder}/_SUCCESS"):
+        view = warehouse.begin()
+        create_staging(view, AUTHOR_INPUT)
+        view.read(AUTHORS.staged_name).select("id").write.mode("append").parquet(folder)
+    return folder
 
 
 def total_by_author(
     copies: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``AUTHOR_TOTALS`` from copies of posts in ``seq`` order.
+    """Keep ``author_totals`` current from copies of posts in ``seq`` order.
 
     A post belongs to the author of its first copy and has the likes of the last copy that knows
-    them. A repeat adds only the difference to what was counted before.
+    them. A repeat replaces only the correction to what its first copy counted.
     """
     return start_tracking(
         copies.select("seq", "id", "author_id", "created_at", "like_count"),
@@ -64,32 +103,25 @@ def total_by_author(
             F.expr("min_by(created_at, seq) AS created_at"),
             F.expr("coalesce(min_by(like_count, seq), 0L) AS first_likes"),
             F.expr("coalesce(max_by(like_count, IF(like_count IS NULL, NULL, seq)), 0L) AS likes"),
+            F.expr("count(*) > 1 AS is_repeated"),
         ],
         every=every,
     )
 
 
 def _update_totals(change: Transaction, batch: TrackedBatch) -> None:
-    AUTHOR_TOTALS.create(change)
-    _REVISED_LIKES.create(change)
-    revised = _REVISED_LIKES.read(change, only=batch.state.where("NOT is_new"))
-    posts = batch.state.join(revised, "id", "left")
-    posts = posts.withColumn("revision", F.expr("likes - coalesce(counted, first_likes)"))
-    gains = _add_up(
-        posts.where("is_new OR revision <> 0").selectExpr(
-            "author_id",
-            "bigint(is_new) AS n_posts",
-            "IF(is_new, likes, revision) AS likes",
-            "created_at AS last_at",
-        )
+    firsts = batch.state.where("is_new").selectExpr(
+        "author_id", "1L AS n_posts", "first_likes AS likes", "created_at AS last_at"
     )
-    totals = _add_up(union_all([gains, AUTHOR_TOTALS.read(change, only=gains)]))
-    revisions = posts.where("revision <> 0").selectExpr("id", "likes AS counted")
-    in_parallel(
-        change.spark,
-        partial(AUTHOR_TOTALS.upsert, change, totals),
-        partial(_REVISED_LIKES.upsert, change, revisions),
+    corrections = batch.state.where("is_repeated").selectExpr(
+        "author_id", "id AS repeated_id", "likes - first_likes AS likes"
     )
+    AUTHOR_TOTALS.upsert(change, union_all([_add_up(firsts), corrections]))
+
+
+def author_totals(snapshot: Snapshot) -> DataFrame:
+    """Return each author's ``n_posts``, ``likes`` and ``last_at`` as of a snapshot."""
+    return _add_up(AUTHOR_TOTALS.read(snapshot))
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ HASHTAG_HOURS = UpsertTable(
     "hashtag_hours",
     "hour_start timestamp, tag string, n_posts bigint, n_uses bigint",
     keys=("hour_start", "tag"),
+    merges={"n_posts": "sum(n_posts)"},
 )
 
 
@@ -55,21 +56,26 @@ def count_by_hour(
 ) -> StreamingQuery:
     """Keep ``HASHTAG_HOURS`` from a stream of ``seq, line`` rows of posts, in any order.
 
-    Every use casts two votes: one as its post and one as itself. Dropping repeated votes leaves
-    distinct posts and all uses, so one parse and one aggregation give both counts.
+    One aggregation counts the uses per hour, tag and post, and per hour and tag under a null post.
+    It also notes the time of the first and the latest batch, which are equal while a post is new.
     """
     uses = valid_documents(parse_lines(lines, POST)).select(
-        "seq",
         "id",
         utc_hour("created_at").alias("hour_start"),
-        F.posexplode("entities.hashtags.tag").alias("pos", "tag"),
+        F.explode("entities.hashtags.tag").alias("tag"),
+        F.current_timestamp().alias("batch_time"),
     )
-    votes = uses.where("tag IS NOT NULL").selectExpr(
-        "hour_start", "tag", "stack(2, id, NULL, seq, pos) AS (voter, pos)"
+    state = (
+        uses.where("tag IS NOT NULL")
+        .selectExpr("*", "stack(2, id, NULL) AS post")
+        .groupBy("hour_start", "tag", "post")
+        .agg(F.count("*").alias("n_uses"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
-    counts = (
-        votes.dropDuplicates()
-        .groupBy("hour_start", "tag")
-        .agg(F.count_if(F.col("pos").isNull()).alias("n_posts"), F.count("pos").alias("n_uses"))
+    return start_committing(state, warehouse, HASHTAG_HOURS.name, _add_to_hours, every)
+
+
+def _add_to_hours(change: Transaction, changed: DataFrame) -> None:
+    gains = changed.groupBy("hour_start", "tag").agg(
+        F.expr("count_if(is_new AND post IS NOT NULL) AS n_posts"), F.max("n_uses").alias("n_uses")
     )
-    return start_committing(counts, warehouse, HASHTAG_HOURS.name, HASHTAG_HOURS.upsert, every)
+    HASHTAG_HOURS.upsert(change, gains)

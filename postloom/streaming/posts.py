@@ -37,7 +37,8 @@ def stage_arriving_posts(
         parse = partial(parse_lines, shape=POST)
         too_few_files = lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism / 2
         before = loading.post_lines_loaded(change)
-        loading.stage_posts(change, jsonl.number_lines(lines, parse, too_few_files, before))
+        parsed = jsonl.number_lines(lines, parse, too_few_files, before)
+        loading.stage_posts(change, parsed, delivery=None)
 
     arriving = jsonl.stream_lines(spark, inbox, files_per_batch)
     return start_committing(arriving, warehouse, "post_files", stage, every)

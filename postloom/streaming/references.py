@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postloom.operators.frames import labelled, union_all
 from postloom.operators.joins import lookup
+from postloom.scratch import materialize
 from postloom.session import in_parallel
 from postloom.sources.warehouse import Snapshot, Transaction, Warehouse
 from postloom.streaming.tracking import TrackedBatch, start_tracking
@@ -28,6 +29,7 @@ def resolve_references(
 
     Copies of posts must come in ``seq`` order. A reference that is ahead of its parent waits in
     ``early_references``. A post is new in exactly one batch, which releases all that wait for it.
+    The state knows the first reference to each post, so older waiting ones are not even read.
     """
     parents = copies.select("seq", "id", "author_id", "created_at")
     return start_tracking(
@@ -37,7 +39,10 @@ def resolve_references(
         _resolve,
         key="parent_id",
         order="seq",
-        aggregates=[F.min_by(name, "seq").alias(name) for name in _PARENT],
+        aggregates=[
+            *(F.min_by(name, "seq").alias(name) for name in _PARENT),
+            F.min("id").alias("first_asked"),
+        ],
         every=every,
     )
 
@@ -46,8 +51,13 @@ def _resolve(change: Transaction, batch: TrackedBatch) -> None:
     fresh = batch.rows.where("seq IS NULL").select(*_REFERENCE)
     change.create(EARLY, fresh.schema)
     arrived = batch.state.where("first IS NOT NULL")
-    released = lookup(change.read(EARLY), arrived.where("is_new"), "parent_id")
-    resolved = union_all([lookup(fresh, arrived, "parent_id"), released])
+    resolved, new = lookup(fresh, arrived, "parent_id"), arrived.where("is_new")
+    (first_asked,) = new.agg(F.min("first_asked")).first()
+    if first_asked is not None and change.row_count(EARLY):
+        may_wait = F.col("id") >= first_asked
+        released = materialize(lookup(change.read(EARLY).where(may_wait), new, "parent_id"))
+        change.remove(EARLY, released, among=may_wait)
+        resolved = union_all([resolved, released])
     in_parallel(
         change.spark,
         partial(change.append, RESOLVED, resolved.select(*_REFERENCE, *_PARENT)),
@@ -57,7 +67,6 @@ def _resolve(change: Transaction, batch: TrackedBatch) -> None:
 
 def reference_status(snapshot: Snapshot) -> DataFrame:
     """Return every reference so far with its ``status``: resolved, or still pending."""
-    resolved = snapshot.read(RESOLVED)
-    pending = snapshot.read(EARLY).join(resolved, "id", "left_anti")
+    resolved, pending = snapshot.read(RESOLVED), snapshot.read(EARLY)
     both = union_all([labelled(resolved, status="resolved"), labelled(pending, status="pending")])
     return both.select(*_REFERENCE, "status", *_PARENT)

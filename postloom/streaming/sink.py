@@ -47,7 +47,7 @@ def start_committing(
         with temporary_tables(warehouse.spark):
             apply_batch(change, batch)
         change.progress[note] = batch_id
-        change.commit()
+        change.commit_batch()
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -1,45 +1,43 @@
-"""Warehouse tables whose rows are replaced by key, a few at a time."""
+"""Warehouse tables whose rows change by key, a few at a time."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.operators.dedup import keep_first
 from postloom.sources.warehouse import Snapshot, Transaction
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Changed rows are appended, and readers take the latest version of each key.
+    """Changes are appended without reading the table, and readers merge those of each key.
 
-    After ``max_versions`` appends the table is rewritten without the superseded rows.
+    A column takes its latest value, unless ``merges`` has an SQL aggregate for it, such as a sum
+    of differences. Small folders of changes are merged in the same way as they pile up.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...]
-    max_versions: int = 32
-
-    def create(self, change: Transaction) -> None:
-        """Create the table unless it exists."""
-        change.create(self.name, f"{self.schema}, version bigint")
+    merges: Mapping[str, str] = field(default_factory=dict)
 
     def upsert(self, change: Transaction, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which have one row per key. Call it once per commit."""
-        self.create(change)
+        """Apply ``rows``, which have one row per key. Call it once per commit."""
+        change.create(self.name, f"{self.schema}, version bigint")
         change.append(self.name, rows.withColumn("version", F.lit(change.version + 1)))
-        if len(change.folders(self.name)) > self.max_versions:
-            change.replace(self.name, self._latest(change.read(self.name)))
-
-    def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, all of them or just those whose keys occur in ``only``."""
-        versions = snapshot.read(self.name)
-        if only is not None:
-            versions = versions.join(only, list(self.keys), "left_semi")
-        return self._latest(versions).drop("version")
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return keep_first(versions, *self.keys, order=[F.desc("version")])
+        change.merge_small_folders(self.name, self._merged)
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """Return the current row of every key."""
+        return self._merged(snapshot.read(self.name)).drop("version")
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        values = (
+            F.expr(self.merges.get(name, f"max_by({name}, version)")).alias(name)
+            for name in versions.columns
+            if name not in self.keys
+        )
+        return versions.groupBy(*self.keys).agg(*values)

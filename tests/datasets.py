@@ -108,7 +108,14 @@ def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
     def lines(texts: list[str]) -> list[tuple]:
         return list(zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts))
 
-    return {
+    def corrections(delivered: list[tuple], make_line) -> list[tuple]:
+        named = [seq for seq, _ in delivered if rng.random() < 0.7]
+        return [(seq, make_line() if rng.random() < 0.9 else "{") for seq in [*named, 2**50]]
+
+    def author_line() -> str:
+        return samples.author(id=hot([*author_ids, 77, 78]), name=rng.choice(["Al", "Bo"]))
+
+    tables = {
         "author_lines": lines([line for line, _ in samples.AUTHOR_CASES] * 2),
         "conversation_lines": lines(
             [line for line, _ in samples.POST_CASES] + [post_line() for _ in range(90)]
@@ -135,6 +142,11 @@ def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
         ),
         "stored_hashtags": table(9, lambda: (rng.choice([*_TAGS[:6], "unused"]),)),
     }
+    return tables | {
+        "corrected_author_lines": corrections(tables["author_lines"], author_line),
+        "corrected_conversation_lines": corrections(tables["conversation_lines"], post_line),
+        "erasure_requests": list(enumerate([9, 9, None, 2, 24, 404, 2**63 - 1])),
+    }
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

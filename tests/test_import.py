@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from postloom.cli import main, named_queries
-from postloom.model.documents import POST_INPUT
-from postloom.model.tables import TABLES
+from postloom.model.documents import AUTHOR_INPUT, INPUTS, POST_INPUT
+from postloom.model.tables import COUNT_NAMES, TABLES
 from postloom.operators.integrity import IntegrityError
 from postloom.plans import deliveries, importing, loading, repair
+from postloom.sources import jsonl
 from postloom.sources.database import private_database
 from postloom.sources.dataset import Dataset
 from postloom.sources.warehouse import Warehouse
 from tests.datasets import rows_of
 from tests.delivery import AUTHOR_LINES, BROKEN_POST, POST_LINES, PUBLISHED, published_rows
 from tests.faults import stopped_at_commit
-from tests.samples import lines_frame, post, write_lines
+from tests.samples import author, lines_frame, post, write_lines
 
 
 @pytest.fixture
@@ -32,7 +35,14 @@ def test_a_stopped_import_shows_nothing_and_reruns_agree(archives, warehouse):
     for _ in range(2):
         importing.run_import(*archives, warehouse)
         assert published_rows(warehouse.snapshot()) == PUBLISHED
-        assert rows_of(warehouse.read(POST_INPUT.quarantine)) == [(3, "null_value", BROKEN_POST)]
+        assert rows_of(warehouse.read(POST_INPUT.quarantine)) == [(3, "null_value", BROKEN_POST, 1)]
+
+
+def test_importing_a_corrected_archive_clears_the_quarantine(spark, archives, warehouse):
+    importing.run_import(*archives, warehouse)
+    corrected = lines_frame(spark, [line for line in POST_LINES if line != BROKEN_POST])
+    importing.run_import(archives[0], corrected, warehouse)
+    assert rows_of(warehouse.read(POST_INPUT.quarantine)) == []
 
 
 def test_a_strict_import_publishes_only_faultless_deliveries(spark, warehouse, tmp_path):
@@ -45,7 +55,7 @@ def test_a_strict_import_publishes_only_faultless_deliveries(spark, warehouse, t
     assert attempt([line for line in POST_LINES if line != BROKEN_POST]) == {("valid", True)}
     assert attempt([post(id="7"), "{"]) == {("valid", False), ("malformed", False)}
     assert published_rows(warehouse.snapshot()) == PUBLISHED
-    assert rows_of(rejects.read(POST_INPUT.quarantine)) == [(2, "malformed", "{")]
+    assert rows_of(rejects.read(POST_INPUT.quarantine)) == [(2, "malformed", "{", 1)]
 
 
 def test_a_batched_load_resumes_without_losing_or_renumbering(archives, warehouse):
@@ -69,6 +79,71 @@ def test_a_batched_load_resumes_without_losing_or_renumbering(archives, warehous
     assert published_rows(warehouse.snapshot()) == PUBLISHED
 
 
+def test_a_load_resumes_on_files_cut_anew_but_not_on_reordered_ones(warehouse, tmp_path):
+    def archive(name: str, *parts: list[int]) -> str:
+        for number, ids in enumerate(parts):
+            write_lines(tmp_path / name / f"{number}.jsonl", [post(id=own) for own in ids])
+        return str(tmp_path / name)
+
+    with stopped_at_commit(3):
+        loading.load_conversations_in_batches(archive("first", [1, 2], [3, 4]), warehouse, 2)
+    with pytest.raises(ValueError, match="changed or moved"):
+        loading.load_conversations_in_batches(archive("reordered", [3, 4], [1, 2]), warehouse, 2)
+    resumed = loading.load_conversations(archive("cut", [1], [2, 3, 4]), warehouse)
+    staged = resumed.read("staged_conversations").select("seq", "id")
+    assert rows_of(staged) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_a_fresh_load_reads_its_archive_once_and_lists_what_each_line_gave(
+    archives, warehouse, monkeypatch
+):
+    scans, scan_lines = [], jsonl.scan_lines
+    monkeypatch.setattr(jsonl, "scan_lines", lambda *args: scans.append(1) or scan_lines(*args))
+    loaded = loading.load_conversations(archives[1], warehouse)
+    assert len(scans) == 1
+    assert rows_of(loading.staged_posts(loaded).select("seq", "id", *COUNT_NAMES.values())) == [
+        (1, 100, 1, 1, 2, 1, 4),
+        (2, 101, 0, 0, 0, 0, 0),
+        (4, 100, 0, 0, 1, 1, 3),
+        (5, 102, 1, 1, 1, 0, 0),
+    ]
+    lines = {
+        "annotations": [1, 5],
+        "context_annotations": [1, 4],
+        "conversation_hashtags": [1, 1, 1, 1, 4, 4, 4],
+        "conversation_references": [1, 1, 4, 5],
+        "links": [1, 5],
+    }
+    assert rows_of(loading.staged_children(loaded)) == [
+        (name, serial_id, 102 if seq == 5 else 100, seq)
+        for name, seqs in lines.items()
+        for serial_id, seq in enumerate(seqs, 1)
+    ]
+
+
+def test_a_further_archive_continues_the_staged_ids(archives, warehouse, tmp_path):
+    first, second = (str(tmp_path / "posts" / name) for name in ("1.jsonl.gz", "2.jsonl"))
+    main(["load-posts", warehouse.root, "--posts", first])
+    for _ in range(2):
+        main(["load-posts", warehouse.root, "--posts", second, "--further"])
+    loading.load_authors(archives[0], warehouse)
+    repaired = repair.repair(loading.staged_tables(warehouse.snapshot()), warehouse)
+    assert published_rows(repaired) == PUBLISHED
+    assert rows_of(repaired.read(POST_INPUT.quarantine)) == [(1, "null_value", BROKEN_POST, 2)]
+
+
+def test_a_batched_author_load_resumes_without_replacing_anyone(spark, warehouse):
+    lines = ["{", *AUTHOR_LINES, "["]
+    with stopped_at_commit(3):
+        loading.load_authors_in_batches(lines_frame(spark, lines), warehouse, 2)
+    assert rows_of(warehouse.read("staged_authors").select("id")) == [(1,)]
+    with pytest.raises(ValueError, match="changed or moved"):
+        loading.load_authors_in_batches(lines_frame(spark, lines[1:]), warehouse, 2)
+    loaded = loading.load_authors_in_batches(lines_frame(spark, lines), warehouse, 3)
+    assert rows_of(loaded) == PUBLISHED["authors"][:3]
+    assert rows_of(warehouse.read(AUTHOR_INPUT.quarantine).select("seq")) == [(1,), (6,)]
+
+
 def test_appended_deliveries_equal_one_import(spark, warehouse, tmp_path):
     def append(authors: list[str], posts: list[str]):
         archives = lines_frame(spark, authors), lines_frame(spark, posts)
@@ -77,10 +152,62 @@ def test_appended_deliveries_equal_one_import(spark, warehouse, tmp_path):
     earlier = Warehouse(spark, str(tmp_path / "earlier"))
     loading.load_conversations(lines_frame(spark, POST_LINES[:1]), earlier)
     staged = loading.staged_tables(earlier.snapshot())
-    append([], POST_LINES[1:4])
-    merged = append(AUTHOR_LINES, POST_LINES[4:])
+    first = append([], POST_LINES[1:4])
+    merged = append(AUTHOR_LINES, ["{", *POST_LINES[4:]])
     assert published_rows(merged) == PUBLISHED
     assert append([], POST_LINES[1:4]).version == merged.version
+    for name in set(PUBLISHED) - {"authors"}:
+        assert merged.folders(name)[: len(first.folders(name))] == first.folders(name)
+    rejected = merged.read(POST_INPUT.quarantine).select("delivery", "seq", "reason")
+    assert rows_of(rejected) == [(1, 2, "null_value"), (2, 1, "malformed")]
+
+
+def test_a_broken_key_blocks_a_delivery_and_inherited_orphans_do_not(spark, awkward_dir, warehouse):
+    staged, nothing = Dataset(spark, awkward_dir).staged_tables(), lines_frame(spark, [])
+    doubled = staged | {"links": staged["links"].union(staged["links"])}
+    with pytest.raises(IntegrityError, match="primary key links.id"):
+        deliveries.append_delivery(doubled, nothing, nothing, warehouse)
+    assert warehouse.version == 0
+    merged = deliveries.append_delivery(staged, nothing, nothing, warehouse)
+    assert merged.progress["inherited_orphans"]["foreign key links.conversation_id"] > 0
+
+
+def test_corrections_release_references_fill_stubs_and_leave_the_quarantine(spark, warehouse):
+    authors = lines_frame(spark, [*AUTHOR_LINES, "{", "["])
+    importing.run_import(authors, lines_frame(spark, POST_LINES), warehouse)
+    new_authors = lines_frame(spark, [author(id=50), "", "", "", author(id=9, name="Ida"), "["])
+    new_posts = lines_frame(spark, [post(id="50"), "", post(id="999")])
+    reloaded = deliveries.reload_rejected(new_authors, new_posts, warehouse)
+    found = published_rows(reloaded)
+    assert [row[:2] for row in found["authors"]] == [(1, "Alex"), (2, "Bo"), (3, "Cy"), (9, "Ida")]
+    assert [row[0] for row in found["conversations"]] == [100, 101, 102, 999]
+    released, *earlier = found["conversation_references"]
+    assert released == (1, 100, 999, "replied_to")
+    assert earlier == PUBLISHED["conversation_references"]
+    still_rejected = [rows_of(reloaded.read(kind.quarantine).select("seq")) for kind in INPUTS]
+    assert still_rejected == [[(6,)], []]
+    assert deliveries.reload_rejected(new_authors, new_posts, warehouse).version == reloaded.version
+
+
+def test_erased_rows_never_reach_the_new_warehouse(spark, archives, warehouse, tmp_path):
+    def erase(into: str, *author_ids: int) -> None:
+        requests = tmp_path / "requests.parquet"
+        pq.write_table(pa.table({"author_id": pa.array([*author_ids, None], pa.int64())}), requests)
+        main(["erase", warehouse.root, "--requests", str(requests), "--into", into])
+
+    importing.run_import(*archives, warehouse)
+    target = Warehouse(spark, str(tmp_path / "remaining"))
+    with stopped_at_commit(2):
+        erase(target.root, 2, 9)
+    erase(target.root, 9, 2, 2)
+    assert published_rows(target.snapshot()) == PUBLISHED | {
+        "authors": PUBLISHED["authors"][::2],
+        "conversation_references": [],
+        **{name: PUBLISHED[name][:1] for name in ("conversations", "annotations", "links")},
+    }
+    for used in (warehouse.root, target.root):
+        with pytest.raises(SystemExit, match="erase into a new folder"):
+            erase(used, 1)
 
 
 def test_orphans_block_publishing(spark, awkward_dir, warehouse):

@@ -8,14 +8,19 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from postloom import scratch
-from postloom.model.tables import AUTHORS, CONVERSATIONS, HASHTAGS, LINKS
-from postloom.sources import jsonl
+from postloom.definitions import complete
+from postloom.model.tables import AUTHORS, CHILD_TABLES, CONVERSATIONS, HASHTAGS, LINKS
+from postloom.operators.integrity import IntegrityError
+from postloom.plans.queries import continue_database_ids
+from postloom.sources import database as databases
+from postloom.sources import jsonl, outlines
 from postloom.sources.database import DIALECTS, Database, create_table_sql, private_database
 from postloom.sources.warehouse import Warehouse
-from tests.datasets import rows_of
-from tests.samples import url_of_length, write_lines
+from tests.datasets import rows_of, run_sql
+from tests.samples import author, post, tags, url_of_length, write_lines
 
 
 @pytest.mark.parametrize(("split_bytes", "open_cost"), [(700, 0), (1 << 27, 0), (1 << 27, 1 << 22)])
@@ -67,12 +72,29 @@ def test_the_second_of_two_writers_fails(spark, warehouse):
 def test_an_existing_table_keeps_its_columns_and_rows(spark, warehouse):
     change = warehouse.begin()
     change.create("a", "note string, id int")
-    change.append("a", spark.range(1).selectExpr("id", "'dropped' AS extra"))
+    change.append("a", spark.range(1))
+    with pytest.raises(ValueError, match="no column notte"):
+        change.append("a", spark.range(1).selectExpr("id", "'misspelt' AS notte"))
     change.create("a", "other date")
     kept = change.create_as("a", spark.range(9))
     assert (kept.dtypes, rows_of(kept)) == ([("note", "string"), ("id", "int")], [(None, 0)])
 
 
+def test_many_small_commits_leave_few_folders_and_large_ones_alone(spark, warehouse):
+    change = warehouse.begin()
+    change.append("a", spark.range(100, numPartitions=1))
+    large = change.folders("a")
+    for number in range(100, 116):
+        change.append("a", spark.range(number, number + 1, numPartitions=1))
+        change.commit_batch()
+        assert change.folders("a")[:1] == large and len(change.folders("a")) < 10
+    assert rows_of(warehouse.read("a")) == [(number,) for number in range(116)]
+
+    change.remove("a", spark.range(110, 200), among=F.lit(True))
+    assert change.folders("a")[:1] == large and change.row_count("a") == 110
+    assert rows_of(change.read("a")) == [(number,) for number in range(110)]
+
+
 def test_only_tables_made_inside_the_block_are_removed(spark):
     def is_on_disk(table) -> bool:
         return os.path.exists(table.inputFiles()[0].removeprefix("file:"))
@@ -92,9 +114,10 @@ def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
 
 def test_postgresql_tables_get_their_types_and_keys():
     statements = [create_table_sql(table, DIALECTS["postgresql"]) for table in (HASHTAGS, LINKS)]
+    serial_key = '"id" BIGINT GENERATED BY DEFAULT AS IDENTITY NOT NULL PRIMARY KEY'
     assert statements == [
-        'CREATE TABLE hashtags ("id" BIGINT NOT NULL PRIMARY KEY, "tag" TEXT UNIQUE)',
-        'CREATE TABLE links ("id" BIGINT NOT NULL PRIMARY KEY, '
+        f'CREATE TABLE hashtags ({serial_key}, "tag" TEXT UNIQUE)',
+        f"CREATE TABLE links ({serial_key}, "
         '"conversation_id" BIGINT NOT NULL REFERENCES conversations ("id"), '
         '"url" VARCHAR(2048) NOT NULL, "title" TEXT, "description" TEXT)',
     ]
@@ -125,6 +148,62 @@ def test_replayed_tasks_and_reruns_deliver_each_row_once_and_whole(spark, monkey
 def test_a_refused_row_leaves_every_database_table_as_it_was(spark):
     tables = [AUTHORS, CONVERSATIONS, LINKS]
     with private_database(spark) as database:
-        with pytest.raises(Py4JJavaError, match="foreign key"):
+        with pytest.raises(IntegrityError, match="foreign key"):
             database.deliver(_related_rows(spark, post_of_link=404), tables)
         assert {row[1] for row in rows_of(database.table_sizes(tables))} == {0}
+
+
+def test_a_row_that_the_database_keeps_refusing_fails_the_delivery(spark):
+    rows = _related_rows(spark, post_of_link=404)
+    with private_database(spark) as database:
+        database.create_tables([AUTHORS, CONVERSATIONS])
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            database.deliver({LINKS.name: rows[LINKS.name]}, [LINKS])
+
+
+def test_profiles_fill_id_only_authors_but_never_replace_others(spark, monkeypatch):
+    def deliver(names: dict[int, str | None]) -> None:
+        rows = [(key, name, None, name, None, None, None, None) for key, name in names.items()]
+        database.deliver({AUTHORS.name: spark.createDataFrame(rows, AUTHORS.schema)}, [AUTHORS])
+
+    monkeypatch.setattr(databases, "BATCH_ROWS", 1)
+    with private_database(spark) as database:
+        deliver({1: "Al", 2: None, 3: None, 4: None})
+        deliver({1: None, 2: "Bo", 3: None, 4: "Di", 5: "Ed"})
+        with pytest.raises(databases.ConflictError, match="authors 2"):
+            deliver({2: "Somebody else", 6: "Flo"})
+        stored = rows_of(database.read_table(AUTHORS).select("id", "description"))
+        assert stored == [(1, "Al"), (2, "Bo"), (3, None), (4, "Di"), (5, "Ed")]
+        assert database.table_names() == {AUTHORS.name}
+
+
+@pytest.mark.parametrize("folder", ["typical_dir", "awkward_dir", "empty_dir"])
+def test_the_database_numbers_new_children_above_the_delivered_ones(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    staged = "".join(
+        f" UNION ALL SELECT '{table.name}', conversation_id, id FROM {table.staged_name}"
+        for table in CHILD_TABLES
+    )
+    sql = f"""SELECT table_name, conversation_id, count(old), count(*) - count(old), min(old)
+              FROM (SELECT table_name, conversation_id, NULL AS old FROM child_rows {staged})
+              GROUP BY ALL"""
+    found = rows_of(continue_database_ids(spark, data_dir))
+    assert [row[:5] for row in found] == rows_of(run_sql(data_dir, complete(sql)))
+    assert all((row[3] == 0) == (row[5] is None) for row in found)
+
+
+def test_outlines_show_every_line_as_it_was_written(spark, tmp_path):
+    lines = [author(id=7, name="A\x00", description=None), "[1]", '{"public_metrics": 3}']
+    authors = outlines.outline_author_files(spark, write_lines(tmp_path / "a.jsonl.gz", lines))
+    assert rows_of(authors) == [
+        (1, True, "7", "A\x00", "al", None, 10),
+        (2, False, None, None, None, None, None),
+        (3, True, None, None, None, None, None),
+    ]
+    entities = {"hashtags": tags("a", None), "urls": []}
+    lines = ["", post(created_at="soon", entities=entities, referenced_tweets=None)]
+    posts = outlines.outline_post_files(spark, write_lines(tmp_path / "p.jsonl", lines))
+    assert rows_of(posts) == [
+        (1, False, None, None, None, None, None, None, None),
+        (2, True, "100", "soon", None, 2, None, 0, None),
+    ]

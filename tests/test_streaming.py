@@ -16,15 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from postloom.functions.dates import utc_hour
 from postloom.model.documents import AUTHOR_INPUT, POST_INPUT
 from postloom.operators.dictionary import build_dictionary, encode
-from postloom.operators.parsing import rejected_lines
-from postloom.plans.loading import first_profiles
+from postloom.plans.loading import first_profiles, load_authors, rejects
 from postloom.sources.dataset import SCHEMAS, Dataset
+from postloom.sources.warehouse import Snapshot
 from postloom.streaming import authors, hashtags, posts, references
 from postloom.streaming.upserts import UpsertTable
 from tests.datasets import rows_of
 from tests.delivery import AUTHOR_LINES, BROKEN_POST, POST_LINES, PUBLISHED, published_rows
 from tests.faults import stopped_at_commit
-from tests.samples import lines_frame, write_lines
+from tests.samples import author, lines_frame, write_lines
 
 
 @pytest.fixture
@@ -49,12 +49,20 @@ def stream(spark, awkward_dir, tmp_path: Path) -> Callable[..., DataFrame]:
     return in_three_batches
 
 
-def run_with_crashes(start: Callable[[], StreamingQuery]) -> None:
+@pytest.fixture
+def tables_read(monkeypatch) -> list[str]:
+    names, read = [], Snapshot.read
+    monkeypatch.setattr(Snapshot, "read", lambda own, name: names.append(name) or read(own, name))
+    return names
+
+
+def run_with_crashes(start: Callable[[], StreamingQuery]) -> StreamingQuery:
     with stopped_at_commit(1, committed=True):
         start().awaitTermination()
     with stopped_at_commit(2):
         start().awaitTermination()
-    start().awaitTermination()
+    (finished := start()).awaitTermination()
+    return finished
 
 
 def test_streamed_files_equal_the_batch_import(spark, warehouse, tmp_path):
@@ -64,7 +72,7 @@ def test_streamed_files_equal_the_batch_import(spark, warehouse, tmp_path):
     run_with_crashes(partial(posts.stage_arriving_posts, str(inbox), warehouse, 1))
     published = posts.publish_staged_posts(lines_frame(spark, AUTHOR_LINES), warehouse)
     assert published_rows(published) == PUBLISHED
-    assert rows_of(published.read(POST_INPUT.quarantine)) == [(3, "null_value", BROKEN_POST)]
+    assert rows_of(published.read(POST_INPUT.quarantine)) == [(3, "null_value", BROKEN_POST, None)]
     assert rows_of(posts.summarize_published_posts(published).drop("created_at")) == [
         (100, 1, False, 2, 1, 1, 2, 2, 7),
         (101, 9, True, 1, 0, 0, 0, 0, 0),
@@ -84,22 +92,35 @@ def test_a_batch_that_goes_back_in_order_stops_the_stream(stream, warehouse):
     assert warehouse.version == 1
 
 
-def test_inserted_authors(data, stream, warehouse):
+def test_inserted_authors(data, stream, warehouse, tables_read):
     run_with_crashes(partial(authors.insert_authors, stream("author_lines"), warehouse))
+    assert tables_read == ["staged_authors"]
     parsed = data.parsed(AUTHOR_INPUT)
     assert rows_of(warehouse.read("staged_authors")) == rows_of(first_profiles(parsed))
-    assert rows_of(warehouse.read(AUTHOR_INPUT.quarantine)) == rows_of(rejected_lines(parsed))
+    assert rows_of(warehouse.read(AUTHOR_INPUT.quarantine)) == rows_of(rejects(parsed, None))
+
+
+def test_authors_stored_before_or_between_runs_are_not_inserted(spark, stream, warehouse):
+    start = partial(authors.insert_authors, stream("author_lines"), warehouse)
+    load_authors(lines_frame(spark, [author(id=1, name="Stored")]), warehouse)
+    with stopped_at_commit(2):
+        start().awaitTermination()
+    load_authors(lines_frame(spark, [author(id=2, name="Stored")]), warehouse)
+    start().awaitTermination()
+    both = warehouse.read("staged_authors").where("id IN (1, 2)").select("id", "name")
+    assert rows_of(both) == [(1, "Stored"), (2, "Stored")]
 
 
-def test_author_totals(data, stream, warehouse):
+def test_author_totals(data, stream, warehouse, tables_read):
     run_with_crashes(partial(authors.total_by_author, stream("staged_conversations"), warehouse))
+    assert tables_read == []
     copies = rows_of(data.table("staged_conversations").select("seq", "id", "like_count"))
     likes = {post_id: count for _, post_id, count in copies if count is not None}
     totals = {}
     for at, post_id, author_id in rows_of(data.posts().select("created_at", "id", "author_id")):
         _, n_posts, total, _ = totals.get(author_id, (None, 0, 0, None))
         totals[author_id] = (author_id, n_posts + 1, total + likes.get(post_id, 0), at)
-    assert rows_of(authors.AUTHOR_TOTALS.read(warehouse.snapshot())) == sorted(totals.values())
+    assert rows_of(authors.author_totals(warehouse.snapshot())) == sorted(totals.values())
 
 
 def test_growing_dictionary(data, stream, warehouse):
@@ -113,11 +134,13 @@ def test_growing_dictionary(data, stream, warehouse):
 
 def test_hourly_counts_in_reverse_arrival_order(data, stream, warehouse):
     lines = stream("conversation_lines", "descending")
-    run_with_crashes(partial(hashtags.count_by_hour, lines, warehouse))
+    query = run_with_crashes(partial(hashtags.count_by_hour, lines, warehouse))
     uses = data.documents(POST_INPUT).withColumn("tag", F.explode("entities.hashtags.tag"))
     hours = uses.dropna(subset="tag").groupBy(utc_hour("created_at"), "tag")
     expected = hours.agg(F.count_distinct("id"), F.count("*"))
     assert rows_of(hashtags.HASHTAG_HOURS.read(warehouse.snapshot())) == rows_of(expected)
+    n_kept = sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+    assert n_kept == sum(n_posts + 1 for _, _, n_posts, _ in rows_of(expected))
 
 
 def test_references_wait_for_their_parents(data, stream, warehouse, at_scale):
@@ -132,11 +155,12 @@ def test_references_wait_for_their_parents(data, stream, warehouse, at_scale):
     ]
     snapshot = warehouse.snapshot()
     assert rows_of(references.reference_status(snapshot)) == expected
-    assert snapshot.row_count(references.EARLY) > sum(row[3] == "pending" for row in expected) > 0
+    assert snapshot.row_count(references.EARLY) == sum(row[3] == "pending" for row in expected) > 0
 
 
-def test_upserts_are_compacted_without_changing_the_table(spark, warehouse):
-    table = UpsertTable("t", "id bigint, step int", keys=("id",), max_versions=2)
+def test_upserts_are_compacted_without_changing_the_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("postloom.sources.warehouse.MERGED_FOLDERS", 3)
+    table = UpsertTable("t", "id bigint, step int", keys=("id",))
     change = warehouse.begin()
     for step in range(4):
         table.upsert(change, spark.range(step, step + 2).withColumn("step", F.lit(step)))
