@@ -66,7 +66,7 @@ def _path(depth: int) -> Column:
 def _small_pairs(
     leaves: DataFrame, depth: int, budget: int, capacity: int
 ) -> Iterator[tuple[int, DataFrame, int]]:
-    """Yield each depth, the pairs whose nodes are both small from there on, and their leaf count."""
+    """Yield each depth, the pairs whose nodes have both become small there, and their size."""
 
     def nodes_at(level: int) -> DataFrame:
         return leaves.groupBy("turn", _path(level).alias("path")).count()

@@ -106,7 +106,7 @@ class LineRuns:
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
-        """Lend a catalog name, which bucketing needs. Dropping an external table keeps its files."""
+        """Lend a catalog name, which bucketing needs. The files outlast the name."""
         name = f"line_run_{uuid.uuid4().hex}"
         try:
             yield name

@@ -143,5 +143,5 @@ def _counts(texts: pa.Array, automaton: Automaton) -> pa.StructArray:
     is_word = pc.binary_length(coded.dictionary).to_numpy() > 0
     is_unknown = is_word & (lengths == 0)
     codes, bounds = coded.indices.to_numpy(), bounds_of(words)
-    per_word = (is_word, lengths + is_unknown, is_unknown)
-    return pa.StructArray.from_arrays([sums_between(own[codes], bounds) for own in per_word], COUNTS)
+    sums = [sums_between(own[codes], bounds) for own in (is_word, lengths + is_unknown, is_unknown)]
+    return pa.StructArray.from_arrays(sums, COUNTS)

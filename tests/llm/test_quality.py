@@ -59,7 +59,8 @@ def test_each_stratum_gets_the_cutoff_that_its_own_labels_allow(spark, at_scale)
     kinds = [("code", 40, 1), ("code", 150, 0), (None, 0, 1), (None, 40, 0)]
     rows = [(n, text(n, kinds[n % 4][1]), kinds[n % 4][0]) for n in range(480)]
     marks = [(n, kinds[n % 4][2]) for n in range(400)] + [(0, 0), (1, None), (None, 1), (999, 1)]
-    docs = table(spark, [*rows, (480, text(0, 150), "new")], "doc_id long, text string, lang string")
+    rows.append((480, text(0, 150), "new"))
+    docs = table(spark, rows, "doc_id long, text string, lang string")
     verdicts = quality.judge(docs, table(spark, marks, "doc_id long, quality int"))
     assert rows_of(verdicts.docs.select("doc_id", "kept")) == [(n, n % 2 == 0) for n in range(481)]
     evidence = verdicts.cutoffs.select("pooled", "n_good", "n_good_rejected", "n_bad_rejected")
@@ -104,8 +105,8 @@ def test_small_strata_are_certified_as_one(spark):
 
 def test_the_whole_corpus_is_measured_and_loses_its_junk(spark, typical_dir):
     found = rows_of(queries.quality_rules(spark, typical_dir).select("doc_id", *BASE, "kept"))
-    docs = stored(typical_dir, "documents")
-    assert [row[:-1] for row in found] == sorted((d["doc_id"], *plain_base(d["text"])) for d in docs)
+    plain = [(doc["doc_id"], *plain_base(doc["text"])) for doc in stored(typical_dir, "documents")]
+    assert [row[:-1] for row in found] == sorted(plain)
     labels = {row["doc_id"]: row["quality"] for row in stored(typical_dir, "labels")}
     outcomes = Counter((labels.get(row[0]), row[-1]) for row in found if not row[-2])
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]

@@ -79,7 +79,8 @@ def test_texts_are_shuffled_once(spark, typical_dir):
 
 def test_the_whole_corpus_is_written_in_random_order(spark, typical_dir):
     found = rows_of(queries.shuffled_shards(spark, typical_dir))
-    texts = sorted((doc["doc_id"], doc["text"].encode()) for doc in stored(typical_dir, "documents"))
+    docs = stored(typical_dir, "documents")
+    texts = sorted((doc["doc_id"], doc["text"].encode()) for doc in docs)
     expected = [(doc_id, len(text) + 8, zlib.crc32(text), "rows", None) for doc_id, text in texts]
     assert [(*row[:4], row[6]) for row in found] == expected
     assert_even_and_gapless([row[4:6] for row in found], 24)

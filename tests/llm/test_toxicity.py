@@ -54,8 +54,8 @@ def test_toxic_examples_without_words_teach_only_the_prior(spark):
 
 def test_memorizing_the_positives_cannot_push_the_risk_below_zero():
     n_examples, prior = 220, 0.3
-    own_feature = np.arange(n_examples)
-    examples = Examples(own_feature, np.arange(n_examples + 1), np.ones((n_examples, 1)), n_examples)
+    own_feature, constant = np.arange(n_examples), np.ones((n_examples, 1))
+    examples = Examples(own_feature, np.arange(n_examples + 1), constant, n_examples)
     is_positive = own_feature < 20
     weights = positive_unlabelled.fit(examples, is_positive, ~is_positive, prior)
     as_negative = np.logaddexp(0, examples.margins(weights))
