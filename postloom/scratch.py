@@ -6,8 +6,10 @@ Unlike a cache or an RDD checkpoint, it also gives later steps column pruning an
 
 from __future__ import annotations
 
+import atexit
 import itertools
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -35,7 +37,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="postloom-"))
+    own = tempfile.mkdtemp(prefix="postloom-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
