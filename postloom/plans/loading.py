@@ -38,6 +38,14 @@ def rejects(parsed: DataFrame, delivery: int | None) -> DataFrame:
     return rejected_lines(parsed).withColumn("delivery", F.lit(delivery).cast("int"))
 
 
+def next_delivery(change: Transaction, *kinds: Input) -> int:
+    """Take the lowest number above those that archives of these inputs have had."""
+    latest = change.progress.setdefault("latest_delivery", {})
+    number = max(latest.get(kind.name, 0) for kind in kinds) + 1
+    latest |= {kind.name: number for kind in kinds}
+    return number
+
+
 def highest(tables: Mapping[str, DataFrame], column: str) -> dict[str, int]:
     """Return the highest value of ``column`` in each table that has one."""
     values = union_all(labelled(rows.select(column), table=name) for name, rows in tables.items())
@@ -220,6 +228,7 @@ class _Load:
                 raise ValueError("other posts are staged here; load these as a further archive")
             if self.kind is POST_INPUT:
                 _place_after_staged_posts(self.change, lines)
+        self.notes["delivery"] = next_delivery(self.change, self.kind)
         return lines
 
     def _stage(self, parsed: DataFrame) -> None:
@@ -227,7 +236,7 @@ class _Load:
         added, _ = in_parallel(
             self.change.spark,
             partial(Fingerprint.of, parsed),
-            partial(stage, self.change, parsed, len(self.notes["finished"]) + 1),
+            partial(stage, self.change, parsed, self.notes["delivery"]),
         )
         self.notes["open"] = list(self._loaded.followed_by(added))
 

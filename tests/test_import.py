@@ -131,6 +131,11 @@ def test_a_further_archive_continues_the_staged_ids(archives, warehouse, tmp_pat
     assert published_rows(repaired) == PUBLISHED
     assert rows_of(repaired.read(POST_INPUT.quarantine)) == [(1, "null_value", BROKEN_POST, 2)]
 
+    broken = write_lines(tmp_path / "broken.jsonl", ["{"])
+    main(["append", warehouse.root, "--authors", archives[0], "--posts", broken])
+    assert published_rows(warehouse.snapshot()) == PUBLISHED
+    assert rows_of(warehouse.read(POST_INPUT.quarantine).select("delivery")) == [(2,), (3,)]
+
 
 def test_a_batched_author_load_resumes_without_replacing_anyone(spark, warehouse):
     lines = ["{", *AUTHOR_LINES, "["]
