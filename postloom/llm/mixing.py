@@ -164,9 +164,9 @@ def _last_draws(sizes: DataFrame, quotas: DataFrame) -> DataFrame:
         totals = rows.groupBy(*within, step, "remainder").agg(F.sum("n_tokens").alias("own"))
         before = F.sum("own").over(Window.partitionBy(*within).orderBy(step)) - F.col("own")
         left_over = totals.withColumn("remainder", F.col("remainder") - before)
-        return left_over.where("remainder BETWEEN 1 AND own").drop("own")
+        return left_over.where("remainder BETWEEN 1 AND own")
 
-    last_ranges = materialize(crossing(drawn, ["path"], "range"))
+    last_ranges = materialize(crossing(drawn, ["path"], "range").drop("own"))
     inside = drawn.drop("remainder").join(last_ranges, ["path", "range"])
     last_draw = "IF(2 * remainder >= own, draw, draw - 1) AS last_draw"
     return crossing(inside, ["path", "range"], "draw").selectExpr("path", last_draw)
