@@ -45,15 +45,23 @@ def shuffle_into_shards(
     other rows. Each partition of the result is one bucket, in the order of shard and slot.
 
     Every row gets a slot: null ids, null, empty and long texts, and each of several repeated rows.
-    Rows that agree in both id and text fall into one bucket and may swap places among themselves.
+    Rows that agree in both id and text may swap places among themselves. If such rows are so many
+    that they would overfill a bucket, all rows are told apart by their place in the input as well.
     An empty table stays empty. Other columns pass through, unless named like the two added.
     """
     if n_shards < 1 or bucket_bytes < 1:
         raise ValueError("n_shards and bucket_bytes must be positive")
-    draw = F.xxhash64(F.lit(seed), id_column, text_column)
-    draws = materialize(docs.select(draw.alias("draw"), record_size(text_column).alias("size")))
-    n_rows, n_bytes = draws.agg(F.count("*"), F.sum(F.col("size") + _ROW_OVERHEAD)).first()
-    n_buckets = max(math.ceil((n_bytes or 0) / bucket_bytes), 1)
+    records = pack(
+        docs,
+        draw=F.xxhash64(F.lit(seed), id_column, text_column),
+        size=record_size(text_column) + _ROW_OVERHEAD,
+    )
+    draws = materialize(records.drop("row"))
+    n_rows, n_bytes, most_repeated = _totals(draws)
+    if most_repeated > bucket_bytes:
+        apart = F.xxhash64("draw", F.monotonically_increasing_id())
+        records = draws = materialize(records.withColumn("draw", apart))
+    n_buckets = max(math.ceil(n_bytes / bucket_bytes), 1)
     bucket = F.pmod("draw", F.lit(n_buckets)).cast("int").alias("bucket")
 
     counts = materialize(draws.groupBy(bucket).agg(F.count("*").alias("n_rows")))
@@ -64,8 +72,7 @@ def shuffle_into_shards(
         .select("bucket", "n_before", places.alias("places"))
     )
     arrivals = (
-        pack(docs, draw=draw)
-        .select("*", bucket)
+        records.select("row", "draw", bucket)
         .repartitionById(n_buckets, "bucket")
         .withColumn("arrival", F.row_number().over(Window.partitionBy("bucket").orderBy("draw")))
     )
@@ -79,6 +86,13 @@ def shuffle_into_shards(
     return sharded.sortWithinPartitions("shard", "slot")
 
 
+def _totals(draws: DataFrame) -> list[int]:
+    """Count all rows, their bytes, and the most bytes in repeats of any one draw."""
+    by_draw = draws.groupBy("draw").agg(F.count("*").alias("n"), F.max("size").alias("size"))
+    totals = by_draw.selectExpr("sum(n)", "sum(n * size)", "max((n - 1) * size)").first()
+    return [total or 0 for total in totals]
+
+
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
     """Write the result of ``shuffle_into_shards`` to a new folder, and read it back.
 

@@ -61,6 +61,14 @@ def test_odd_rows_get_a_slot_each_whatever_their_partitioning(spark, tmp_path):
     assert len(parts) > 7 and ids == [row[2] for row in placed]
 
 
+def test_a_crowd_of_identical_rows_is_spread_over_the_buckets(spark):
+    docs = documents(spark, [(None, "same")] * 2_000 + [(n, "own") for n in range(1_000)])
+    sharded = sharding.shuffle_into_shards(docs, 3, bucket_bytes=100_000)
+    placed = rows_of(sharded.select("shard", "slot", F.spark_partition_id()))
+    assert_even_and_gapless([row[:2] for row in placed], 3)
+    assert max(Counter(row[2] for row in placed).values()) < 450
+
+
 @pytest.mark.parametrize("n_rows", [0, 2])
 def test_fewer_rows_than_shards(spark, tmp_path, n_rows):
     sharded = sharding.shuffle_into_shards(documents(spark, [(1, None)] * n_rows), 5)
