@@ -34,6 +34,11 @@ def lists_of(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_list(values: pa.Array) -> pa.ListArray:
+    """Return all values as one list."""
+    return lists_of(values, np.array([0, len(values)]))
+
+
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum the values between consecutive bounds. An empty range sums to zero."""
     filled = np.diff(bounds) > 0

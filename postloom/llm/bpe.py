@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from postloom.llm.batches import bounded_slices, bounds_of, lists_of
-from postloom.llm.columns import large_literal, let, or_empty
+from postloom.llm.batches import as_list, bounded_slices, bounds_of, lists_of
+from postloom.llm.columns import let, or_empty, with_constant
 from postloom.scratch import materialize
 
 # The usual split pattern of byte-level vocabularies with about 50,000 ids.
@@ -71,7 +71,11 @@ def encode(
     stand_ins = [f"passed_{place}" for place in range(len(passed))]
     split = docs.select(*(F.struct("*")[name] for name in passed), matches)
     split = split.toDF(*stand_ins, "words")
-    pieces, merged = pa.array(_pieces_by_rank(ranks), pa.binary()), _merged_stretches(ranks)
+    pieces = pa.array(_pieces_by_rank(ranks), pa.binary())
+    n_buckets = 2 ** len(pieces).bit_length()
+    literals = {"rank_map": _rank_map(ranks, n_buckets), "lengths": pc.binary_length(pieces)}
+    (vocabulary,) = pa.StructArray.from_arrays(map(as_list, literals.values()), list(literals))
+    merged = functools.partial(_merged_stretches, n_buckets=n_buckets)
 
     def with_ids(rows: DataFrame, table: pa.RecordBatch) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(table)
@@ -79,7 +83,8 @@ def encode(
             lambda batches: _stretches(batches, shared.value, pieces),
             StructType(rows.schema.fields[:-1]).add("stretches", ArrayType(_IDS)),
         )
-        return spelled.select(*rows.columns[:-1], merged.alias("ids"))
+        finished = with_constant(spelled, "stretches", vocabulary, merged)
+        return finished.select(*rows.columns[:-1], F.flatten("stretches").alias("ids"))
 
     frequent = _frequent_words(split, table_bytes).select("word", F.array("word").alias("words"))
     nothing = pa.RecordBatch.from_pylist([], _TABLE)
@@ -87,25 +92,27 @@ def encode(
     return with_ids(split, pa.concat_batches([nothing, *entries])).toDF(*passed, "ids")
 
 
-def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
-    """Return the bytes that ``ids`` stand for. Null gives null, and an unknown id is an error.
+def decode(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "ids") -> DataFrame:
+    """Add ``decoded``, the bytes that the ids stand for. Null gives null; unknown ids are errors.
 
     The result is binary, because a part of a token sequence may end inside a character.
     """
-    return concatenate(ids, _pieces_by_rank(ranks))
+    return concatenate(rows, "decoded", F.col(ids_column), _pieces_by_rank(ranks))
 
 
-def concatenate(ids: Column | str, pieces: Sequence[bytes | None]) -> Column:
-    """Join ``pieces[id]`` for all ``ids`` into one binary value, in linear time."""
-    spelled = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
+def concatenate(
+    rows: DataFrame, name: str, ids: Column, pieces: Sequence[bytes | None]
+) -> DataFrame:
+    """Add the column ``name``: ``pieces[id]`` for all ``ids``, joined in linear time."""
+    gaps = F.lit([token for token, piece in enumerate(pieces) if piece is None]).cast("array<int>")
+    is_outside = (F.array_min(ids) < 0) | (F.array_max(ids) >= len(pieces))
+    refusal = F.when(is_outside | F.arrays_overlap(ids, gaps), F.raise_error("unknown token id"))
     # Spark joins only arrays of strings. Casts between binary and string leave the bytes alone.
-    table = large_literal(spelled, "array<binary>").cast("array<string>")
-
-    def piece(token: Column) -> Column:
-        unknown = F.raise_error(F.format_string("unknown token id %s", token))
-        return F.coalesce(F.get(table, token), unknown)
-
-    return F.array_join(F.transform(ids, piece), "").cast("binary")
+    table = pa.array(pieces, pa.binary()).view(pa.string())
+    spelled = with_constant(
+        rows, name, as_list(table)[0], lambda known: F.transform(ids, lambda own: F.get(known, own))
+    )
+    return spelled.withColumn(name, refusal.otherwise(F.array_join(name, "").cast("binary")))
 
 
 def _pieces_by_rank(ranks: Mapping[bytes, int]) -> list[bytes | None]:
@@ -128,18 +135,15 @@ def _frequent_words(split: DataFrame, table_bytes: int) -> DataFrame:
     return words.where(F.col("tier").isin(fitting)).repartition(n_tasks, "word")
 
 
-def _merged_stretches(ranks: Mapping[bytes, int]) -> Column:
-    """Turn ``stretches`` into ids. Every second one is a word that is still single bytes."""
-    pieces = _pieces_by_rank(ranks)
-    n_buckets = 2 ** len(pieces).bit_length()
-    lengths = large_literal([len(piece or b"") for piece in pieces], "array<int>")
+def _merged_stretches(vocabulary: Column, n_buckets: int) -> Column:
+    """Merge every second one of the ``stretches``, which is a word that is still single bytes."""
 
     def merge_all(rank_map: Column) -> Column:
         rank_of = functools.partial(_rank_in, rank_map, n_buckets)
 
         def merge(word: Column) -> Column:
             return F.when(F.size(word) <= _CHUNK_BYTES, _merge(word, rank_of)).otherwise(
-                _merge_in_chunks(word, rank_of, lengths)
+                _merge_in_chunks(word, rank_of, vocabulary["lengths"])
             )
 
         return F.transform(
@@ -147,10 +151,10 @@ def _merged_stretches(ranks: Mapping[bytes, int]) -> Column:
             lambda ids, at: F.when(at % 2 == 0, ids).otherwise(let(ids.cast("array<long>"), merge)),
         )
 
-    return F.flatten(let(_rank_map(ranks, n_buckets), merge_all))
+    return let(vocabulary["rank_map"], merge_all)
 
 
-def _rank_map(ranks: Mapping[bytes, int], n_buckets: int) -> Column:
+def _rank_map(ranks: Mapping[bytes, int], n_buckets: int) -> pa.MapArray:
     """Map every two ids whose bytes make a piece to its rank, in the upper half of a number.
 
     Spark searches a map from end to end, so this is an array of tiny maps. The bucket and the
@@ -162,8 +166,7 @@ def _rank_map(ranks: Mapping[bytes, int], n_buckets: int) -> Column:
             left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
             if left is not None and right is not None:
                 buckets.setdefault((left * _SPREAD ^ right) % n_buckets, {})[right] = rank << 32
-    listed = large_literal(list(map(buckets.get, range(n_buckets))), "array<map<string,long>>")
-    return listed.cast("array<map<long,long>>")
+    return pa.array(map(buckets.get, range(n_buckets)), pa.map_(pa.int64(), pa.int64()))
 
 
 def _rank_in(rank_map: Column, n_buckets: int, left: Column, right: Column) -> Column:

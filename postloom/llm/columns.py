@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +37,26 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
-def large_literal(value: object, data_type: str) -> Column:
+def json_literal(value: object, data_type: str) -> Column:
     """Return a constant that reaches the JVM as one string, and is parsed once while planning."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def with_constant(
+    rows: DataFrame, name: str, constant: pa.Scalar, body: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the column ``name``, which ``body`` computes from a literal of some megabytes.
+
+    The literal is an inline table of one row. As an expression it would be spelled out in every
+    description of the plan, and Spark keeps those in memory.
+    """
+    inline = rows.sparkSession.createDataFrame(pa.table({"value": pa.repeat(constant, 1)}))
+    fence, held = (f"{role}_{uuid.uuid4().hex}" for role in ("fence", "constant"))
+    # The generator keeps Spark from moving the constant down, where every row would get a copy.
+    supplied = rows.withColumn(fence, F.explode(F.lit([0]))).withColumn(held, inline.scalar())
+    return supplied.withColumn(name, let(F.col(held), body)).drop(fence, held)
+
+
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """Move the caller's columns into the struct ``row``, where no working column can clash."""
     aliased = (column.alias(name) for name, column in working.items())

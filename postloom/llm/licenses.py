@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from postloom.llm.batches import bounded_slices, bounds_of, sums_between
-from postloom.llm.columns import large_literal, pack, terms, unpack
+from postloom.llm.columns import json_literal, pack, terms, unpack
 from postloom.llm.notices import TEMPLATES, Template
 
 ROWS_PER_BAND = 2
@@ -67,7 +67,7 @@ def scan_licenses(
     """
     if not (templates and 0 < min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("a scan needs templates, and shares between 0 and 1")
-    wordings = large_literal([template.text for template in templates], "array<string>")
+    wordings = json_literal([template.text for template in templates], "array<string>")
     split = docs.sparkSession.range(1).select(F.transform(wordings, lambda text: terms(text)))
     names = [template.license for template in templates]
     catalogue = Catalogue(names, split.first()[0], shingle_words, min_containment, miss_probability)
@@ -75,7 +75,7 @@ def scan_licenses(
     @F.arrow_udf(from_arrow_type(_MATCHES))
     def license_matches(texts: pa.Array) -> pa.Array:
         steps = bounded_slices(np.diff(bounds_of(texts)), _WORDS_PER_STEP)
-        return pa.array([found for rows in steps for found in catalogue.scan(texts[rows])], _MATCHES)
+        return pa.array([own for rows in steps for own in catalogue.scan(texts[rows])], _MATCHES)
 
     best = F.filter("matches", lambda match: match["is_best"])
     return unpack(

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.llm.columns import large_literal, pack, unpack
+from postloom.llm.columns import json_literal, pack, unpack
 from postloom.operators.joins import lookup
 from postloom.scratch import materialize
 
@@ -33,7 +33,7 @@ class Level:
 
     def weight_of(self, name: Column) -> Column:
         """Return the weight of a node. Unlisted and null names have the default."""
-        listed = F.try_element_at(large_literal(dict(self.weights), "map<string,double>"), name)
+        listed = F.try_element_at(json_literal(dict(self.weights), "map<string,double>"), name)
         return F.coalesce(listed, F.lit(float(self.default)))
 
 

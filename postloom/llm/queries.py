@@ -26,11 +26,12 @@ def byte_bpe(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = Non
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks = bpe.read_ranks(vocabulary_path(recipe.BPE_RANKS, tokenizer_dir))
     as_stored = [token.to_bytes(4, "little") for token in range(max(ranks.values()) + 1)]
-    return bpe.encode(read_documents(spark, data_dir).select("doc_id", "text"), ranks).select(
+    encoded = bpe.encode(read_documents(spark, data_dir).select("doc_id", "text"), ranks)
+    return bpe.concatenate(bpe.decode(encoded, ranks), "stored", F.col("ids"), as_stored).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.concatenate("ids", as_stored), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("stored", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postloom.llm.columns import large_literal, words
+from postloom.llm.columns import json_literal, words
 from postloom.llm.mixing import Level, Mixture, mix
 
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -32,7 +32,7 @@ MAX_EPOCHS = 2
 def mix_corpus(docs: DataFrame) -> Mixture:
     """Mix by domain, language and source. Tokens are words here, since encoding comes later."""
     domain_of = {source: domain for domain, sources in DOMAINS.items() for source in sources}
-    listed = F.try_element_at(large_literal(domain_of, "map<string,string>"), F.col("source"))
+    listed = F.try_element_at(json_literal(domain_of, "map<string,string>"), F.col("source"))
     return mix(
         docs.withColumn("domain", F.coalesce(listed, F.lit(OTHER_DOMAIN))),
         LEVELS,

@@ -8,12 +8,14 @@ import struct
 
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from postloom.llm import bpe, queries, recipe
 from postloom.llm.tables import vocabulary_path
 from tests.datasets import rows_of
-from tests.llm.samples import documents, prose, stored, with_clashes, with_odd_rows
+from tests.llm.samples import documents, prose, stored, table, with_clashes, with_odd_rows
+
+# The split pattern as it is published with the vocabulary.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +24,7 @@ def ranks() -> dict[bytes, int]:
 
 
 def oracle(ranks: dict[bytes, int]):
-    settings = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    settings = {"pat_str": PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **settings).encode_ordinary
 
 
@@ -38,7 +40,7 @@ def test_odd_texts_and_long_words_match_tiktoken_and_round_trip(spark, ranks, mo
     docs = with_clashes(documents(spark, rows), "words", "docs", "IDS")
     encoded = bpe.encode(docs.coalesce(2), ranks, table_bytes=100_000)
     assert encoded.columns == ["doc_id", "row", "a.b", "words", "docs", "ids"]
-    found = encoded.withColumn("bytes", bpe.decode("ids", ranks)).collect()
+    found = bpe.decode(encoded, ranks).collect()
     ids_of = oracle(ranks)
     assert [tuple(row) for row in found] == [
         (key, *["mine"] * 4, ids_of(text or ""), (text or "").encode()) for key, text in rows
@@ -59,10 +61,10 @@ def test_shuffled_ranks_whose_merges_reach_far_back_across_chunks(spark, monkeyp
 
 def test_empty_tables_unknown_ids_and_incomplete_vocabularies(spark):
     assert rows_of(bpe.encode(documents(spark, []).select("text"), tiny_ranks())) == []
-    nothing = F.lit(None).cast("array<int>")
-    assert spark.range(1).select(bpe.decode(nothing, tiny_ranks())).first()[0] is None
-    with pytest.raises(Exception, match="unknown token id 256"):
-        spark.range(1).select(bpe.decode(F.lit([65, 256]), tiny_ranks())).first()
+    lists = table(spark, [(None,), ([0xC3],), ([65, 256],)], "ids array<int>")
+    assert rows_of(bpe.decode(lists.limit(2), tiny_ranks())) == [([0xC3], b"\xc3"), (None, None)]
+    with pytest.raises(Exception, match="unknown token id"):
+        bpe.decode(lists, tiny_ranks()).collect()
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.encode(documents(spark, []), {b"a": 0})
 
@@ -74,4 +76,7 @@ def test_digests_of_the_whole_corpus(spark, typical_dir, ranks):
         contents = struct.pack(f"<{len(ids)}I", *ids), doc["text"].encode()
         digests = [hashlib.sha256(content).hexdigest() for content in contents]
         expected.append((doc["doc_id"], len(ids), *digests))
-    assert rows_of(queries.byte_bpe(spark, typical_dir)) == sorted(expected)
+    digested = queries.byte_bpe(spark, typical_dir)
+    assert rows_of(digested) == sorted(expected)
+    plan = digested._jdf.queryExecution().optimizedPlan().toString()
+    assert len(plan) < 100_000 and "constant_" not in plan
