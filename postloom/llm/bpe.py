@@ -25,8 +25,8 @@ from postloom.llm.batches import as_list, bounded_slices, bounds_of, lists_of
 from postloom.llm.columns import let, or_empty, with_constant
 from postloom.scratch import materialize
 
-# The usual split pattern of byte-level vocabularies with about 50,000 ids.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The usual split pattern of byte-level vocabularies, with its most frequent case tried first.
+SPLIT_PATTERN = r""" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TABLE_BYTES = 2**26
 
 _IDS = ArrayType(IntegerType())
