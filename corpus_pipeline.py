@@ -49,12 +49,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document that the mixture repeats stays repeated. Null and empty texts give no ids.
     """
     ranks = bpe.read_ranks(vocabulary_path(recipe.BPE_RANKS))
-    return bpe.encode(_documents(docs), ranks).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "decoded_sha256": F.sha2(bpe.decode("ids", ranks), 256),
-        }
-    )
+    decoded = bpe.decode(bpe.encode(_documents(docs), ranks), ranks)
+    summary = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return decoded.withColumns(summary).drop("decoded")
 
 
 STAGES = [
