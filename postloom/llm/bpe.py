@@ -37,7 +37,8 @@ _LOWER_HALF = 2**32 - 1
 _NO_MERGE = 2**62
 _SPREAD = 1021
 _CHUNK_BYTES = 128
-_REOPENED_PIECES = (4, 32, 1024, 2**30)
+_OPEN_PIECES = 4
+_REOPENED_SPANS = (1, 2, 16, 2**30)
 
 RankOf = Callable[[Column, Column], Column]
 
@@ -219,27 +220,32 @@ def _merge_in_chunks(word: Column, rank_of: RankOf, lengths: Column) -> Column:
     If not, more pieces are reopened, in the end all of them.
     """
 
-    def extend(ids: Column, chunk_start: Column) -> Column:
+    def extend(spans: Column, chunk_start: Column) -> Column:
         def attempt(n_kept: Column) -> Column:
+            reopened = F.flatten(F.slice(spans, n_kept + 1, F.size(spans)))
+
             def splice(fresh: Column) -> Column:
-                holds = (n_kept == 0) | (fresh[0] == F.get(ids, n_kept))
-                return F.when(holds, F.concat(F.slice(ids, 1, n_kept), fresh))
+                n_settled = F.greatest(F.size(fresh) - _OPEN_PIECES, F.lit(0))
+                settled = F.slice(fresh, 1, n_settled)
+                last = F.slice(fresh, n_settled + 1, _OPEN_PIECES)
+                holds = (n_kept == 0) | (fresh[0] == F.get(reopened, 0))
+                return F.when(holds, F.concat(F.slice(spans, 1, n_kept), F.array(settled, last)))
 
-            reopened = F.slice(ids, n_kept + 1, F.size(ids))
             n_bytes = F.aggregate(reopened, F.lit(0), lambda n, piece: n + F.get(lengths, piece))
-            span = let(n_bytes, lambda n: F.slice(word, chunk_start - n + 1, n + _CHUNK_BYTES))
-            return let(let(span, lambda unmerged: _merge(unmerged, rank_of)), splice)
+            window = let(n_bytes, lambda n: F.slice(word, chunk_start - n + 1, n + _CHUNK_BYTES))
+            return let(let(window, lambda unmerged: _merge(unmerged, rank_of)), splice)
 
         return F.aggregate(
-            F.lit(list(_REOPENED_PIECES)),
-            F.lit(None).cast("array<int>"),
+            F.lit(list(_REOPENED_SPANS)),
+            F.lit(None).cast(ArrayType(_IDS)),
             lambda found, n_reopened: F.coalesce(
-                found, let(F.greatest(F.size(ids) - n_reopened, F.lit(0)), attempt)
+                found, let(F.greatest(F.size(spans) - n_reopened, F.lit(0)), attempt)
             ),
         )
 
+    # The ids so far are kept as a list of spans, so that adding a chunk does not copy them.
     chunk_starts = F.sequence(F.lit(0), F.size(word) - 1, F.lit(_CHUNK_BYTES))
-    return F.aggregate(chunk_starts, F.array().cast("array<int>"), extend)
+    return F.flatten(F.aggregate(chunk_starts, F.array().cast(ArrayType(_IDS)), extend))
 
 
 def _stretches(

@@ -34,7 +34,7 @@ def tiny_ranks(*pieces: bytes) -> dict[bytes, int]:
 
 def test_odd_texts_and_long_words_match_tiktoken_and_round_trip(spark, ranks, monkeypatch):
     monkeypatch.setattr(bpe, "_WORDS_PER_STEP", 50)
-    long_words = [prose(1, 3_000).replace(" ", ""), "a" * 5_001, " " * 700 + "x", "汉字" * 400]
+    long_words = [prose(1, 3_000).replace(" ", ""), "a" * 50_001, " " * 700 + "x", "汉字" * 400]
     recent_letters = "a\U0001e4d0's 1\U0001e4f1's \U00031350's <|endoftext|>"
     rows = with_odd_rows([prose(2), *long_words, recent_letters])
     docs = with_clashes(documents(spark, rows), "words", "docs", "IDS")
@@ -49,7 +49,7 @@ def test_odd_texts_and_long_words_match_tiktoken_and_round_trip(spark, ranks, mo
 
 def test_shuffled_ranks_whose_merges_reach_far_back_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(bpe, "_CHUNK_BYTES", 7)
-    monkeypatch.setattr(bpe, "_REOPENED_PIECES", (1, 2, 2**30))
+    monkeypatch.setattr(bpe, "_OPEN_PIECES", 1)
     rng = random.Random(3)
     pieces = {bytes(rng.choices(b"abc", k=rng.randint(2, 5))): None for _ in range(150)}
     ranks = tiny_ranks(*pieces)
