@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from postloom.graph.components import lowest_connected
 from postloom.llm.columns import or_empty, pack, unpack
 from postloom.llm.hamming import NODE_CAPACITY, close_links
+from postloom.operators.frames import no_rows
 from postloom.operators.joins import lookup
-from postloom.scratch import materialize
+from postloom.scratch import materialize, materialize_measured
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -77,12 +78,14 @@ def near_duplicate_groups(
             fingerprint(text_column, shingle_words).alias("fingerprint"),
         )
     )
+    named = prints.where("doc_id IS NOT NULL")
     points = materialize(
-        prints.where("doc_id IS NOT NULL")
-        .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("node"), (F.count("*") > 1).alias("is_shared"))
+        named.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("node"), (F.count("*") > 1).alias("is_shared")
+        )
     )
-    roots = lowest_connected(close_links(points, max_distance, node_capacity))
+    links = close_links(points, max_distance, node_capacity)
+    roots = lowest_connected(links.unionByName(_links_within_ids(named, points)))
     grouped = materialize(
         points.join(roots, "node", "left")
         .where("is_shared OR root IS NOT NULL")
@@ -94,6 +97,18 @@ def near_duplicate_groups(
     )
 
 
+def _links_within_ids(prints: DataFrame, points: DataFrame) -> DataFrame:
+    """Tie each id that has several fingerprints to the ``node`` of every one of them."""
+    varies = (F.min("fingerprint") < F.max("fingerprint")).alias("varies")
+    ids, n_ids = materialize_measured(
+        prints.groupBy("doc_id").agg(varies).where("varies"), F.count("*")
+    )
+    if not n_ids:
+        return no_rows(prints.sparkSession, "node long, target long")
+    versions = prints.distinct().join(ids, "doc_id")
+    return lookup(versions, points, "fingerprint").selectExpr("node", "doc_id AS target")
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     *,

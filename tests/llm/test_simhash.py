@@ -97,6 +97,14 @@ def test_odd_rows_match_brute_force(spark, at_scale):
     assert roots[11] == 0 and roots[14] == roots[15] == roots[16] == 12
 
 
+def test_all_texts_of_one_id_lead_to_one_component(spark):
+    texts = {3: [1], 5: [1, 2], 9: [2], 4: [3], 6: [4], 8: [3, 4], 7: [5, 6], None: [1, 3]}
+    rows = [(doc_id, prose(seed)) for doc_id, seeds in texts.items() for seed in seeds]
+    groups = simhash.near_duplicate_groups(documents(spark, rows)).drop("fingerprint")
+    roots = {3: 3, 5: 3, 9: 3, 4: 4, 6: 4, 8: 4, 7: 7, None: None}
+    assert Counter(rows_of(groups)) == Counter((doc_id, roots[doc_id]) for doc_id, _ in rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(5, prose(1)), (3, prose(1)), (3, prose(1)), (None, prose(1)), (8, None), (7, " ")]
     docs = with_clashes(documents(spark, [*rows, (9, prose(2))]), "copy_no")
