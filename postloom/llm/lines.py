@@ -2,7 +2,7 @@
 
 Only hashes are compared. Documents are taken in batches from the largest id down, and each batch
 is merged against the runs of the hashes before it. What the runs lack is new, and its document
-owns that line; every other sighting is a repeat. Texts are shuffled at most once, to be edited.
+owns that line; every other sighting is a repeat. Texts are shuffled only once, to be edited.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ def dedup_lines(
     rows = pack(docs, doc=F.col(id_column).cast("long"), version=F.xxhash64(text_column))
     runs = runs or LineRuns(docs.sparkSession, table_folder(docs.sparkSession))
     repeats = _repeats(_sightings(rows, text, min_length), runs, n_batches)
-    drops = (
+    # Only if these are stored can adaptive execution split the join for a crowd of identical rows.
+    drops = materialize(
         repeats.join(_held_by_fewer(repeats, min_documents - 1), [*HASH, "doc"], "left_anti")
         .groupBy("doc", "version")
         .agg(F.collect_set("line_no").alias("dropped"))
@@ -55,7 +56,7 @@ def dedup_lines(
     dropped = F.col("dropped")
     edited = let(_lines(text), lambda lines: _join_without(lines, dropped))
     return unpack(
-        rows.join(drops, ["doc", "version"], "left"),
+        rows.join(drops.hint("merge"), ["doc", "version"], "left"),
         **{text_column: F.when(dropped.isNull(), text).otherwise(edited)},
         n_lines=F.size(_lines(text)).cast("long"),
         n_dropped=F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),

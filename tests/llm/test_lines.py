@@ -9,6 +9,7 @@ import pytest
 from postloom.llm import queries
 from postloom.llm.line_runs import LineRuns
 from postloom.llm.lines import dedup_lines
+from postloom.scratch import materialize
 from tests.datasets import rows_of
 from tests.llm.samples import (
     ascii_lower,
@@ -62,6 +63,18 @@ def test_odd_rows_match_brute_force(spark, at_scale, n_batches, min_documents):
     assert set(rows_of(result.select(["row", "a.b", "doc", "dropped"]))) == {("mine",) * 4}
 
 
+def test_a_crowd_of_identical_rows_is_edited_by_many_tasks(spark, at_scale, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 1.5)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)
+    docs = spark.range(0, 4_000, 1, 8).selectExpr(
+        "IF(id < 3998, 0, id) AS doc_id", f"'own words\n{TWICE}' AS text"
+    )
+    edited = dedup_lines(materialize(docs), n_batches=1).selectExpr("text", "spark_partition_id()")
+    by_task = Counter(task for text, task in rows_of(edited) if text == "own words")
+    assert by_task.total() == 3_999 and max(by_task.values()) <= 1_000
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(dedup_lines(documents(spark, []))) == []
 
