@@ -129,13 +129,15 @@ def drop_near_duplicates(
         id_column=id_column,
         text_column=text_column,
     )
-    surplus = materialize(groups.where("doc_id <> component_id").select("doc_id"))
+    surplus = materialize(groups.where("doc_id <> component_id").drop("fingerprint").distinct())
     rows = pack(docs, doc_id=F.col(id_column).cast("long"))
     copy_no = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row")[text_column]))
+    # Each task sends on one row per id. Spark would move an anti-join, and so the shuffle, first.
     kept = (
         rows.where("doc_id IS NOT NULL")
-        .join(surplus, "doc_id", "left_anti")
         .withColumn("copy_no", copy_no)
         .where("copy_no = 1")
+        .join(surplus, "doc_id", "left")
+        .where("component_id IS NULL")
     )
     return unpack(kept.select("row").union(rows.where("doc_id IS NULL").select("row")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from collections import Counter
 from collections.abc import Iterable
 
@@ -12,6 +13,7 @@ import pytest
 import xxhash
 
 from postloom.llm import hamming, queries, simhash
+from postloom.scratch import materialize
 from tests.datasets import rows_of
 from tests.llm.samples import (
     ascii_lower,
@@ -113,6 +115,14 @@ def test_one_row_of_each_group_stays(spark):
     assert rows_of(kept.select("doc_id", "copy_no")) == [(n, "mine") for n in (3, 7, 9, None)]
 
 
+def test_rows_of_one_id_are_thinned_out_before_texts_are_shuffled(spark, at_scale):
+    docs = materialize(documents(spark, [*[(1, prose(1))] * 50, (2, prose(1)), (3, prose(3))]))
+    kept = simhash.drop_near_duplicates(docs)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(doc_id.*\n.*WindowGroupLimit.*Partial", plan)
+    assert rows_of(kept) == [(1, prose(1)), (3, prose(3))]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(simhash.drop_near_duplicates(documents(spark, []))) == []
 
