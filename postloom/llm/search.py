@@ -23,8 +23,10 @@ from postloom.operators.ranking import top_per_group
 from postloom.scratch import materialize, materialize_measured
 
 BLOCK_VECTORS = 2**14
-BLOCK_QUERIES = 2**9
+BLOCK_QUERIES = 2**14
 
+_FEWEST_QUERIES = 2**9
+_CELLS_PER_TASK = 8
 _LEVELS = 255
 # Reading stops when at most this share of a block is still possible. It changes no result.
 _RESCORED_SHARE = 1 / 16
@@ -52,7 +54,9 @@ class ImpactIndex:
     @classmethod
     def build(cls, vectors: DataFrame, block_vectors: int = BLOCK_VECTORS) -> ImpactIndex:
         """Index every vector. Blocks go by a hash of the id, so equal vectors spread too."""
-        dealt, n_blocks = _dealt(vectors, block_vectors)
+        usable, n_vectors = _usable(vectors)
+        n_blocks = max(math.ceil(n_vectors / block_vectors), 1)
+        dealt = _dealt(usable, "block", n_blocks)
         blocks = dealt.groupBy("block").applyInArrow(_index_block, "block int, postings binary")
         return cls(materialize(blocks), n_blocks)
 
@@ -64,16 +68,17 @@ class ImpactIndex:
         """
         if k < 1:
             raise ValueError("k must be positive")
-        dealt, n_batches = _dealt(queries, block_queries)
+        usable, n_queries = _usable(queries)
+        n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_batches = batch_count(n_queries, self.n_blocks, n_tasks, block_queries)
 
         def in_cells(rows: DataFrame, copy: str, n_copies: int) -> DataFrame:
             copies = rows.withColumn(copy, F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
             cell = F.col("block").cast("long") * n_batches + F.col("batch")
-            n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             return copies.withColumn("cell", cell).repartition(n_tasks, "cell")
 
         blocks = in_cells(self.blocks, "batch", n_batches).groupBy("cell")
-        batches = in_cells(dealt.withColumnRenamed("block", "batch"), "block", self.n_blocks)
+        batches = in_cells(_dealt(usable, "batch", n_batches), "block", self.n_blocks)
         winners = blocks.cogroup(batches.groupBy("cell")).applyInArrow(
             lambda block, batch: _search_block(block, batch, k),
             "query_id long, vec_id long, score long",
@@ -82,8 +87,22 @@ class ImpactIndex:
         return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _dealt(vectors: DataFrame, block_size: int) -> tuple[DataFrame, int]:
-    """Store one usable vector per id, give each a ``block``, and say how many blocks there are."""
+def batch_count(n_queries: int, n_blocks: int, n_tasks: int, block_queries: int) -> int:
+    """Return into how many batches of at most about ``block_queries`` the queries are dealt.
+
+    The whole index is shuffled once for each batch. So batches are as large as they may be, and
+    smaller only as far as that gives all tasks work.
+    """
+    for_all_tasks = min(_CELLS_PER_TASK * n_tasks / n_blocks, n_queries / _FEWEST_QUERIES)
+    return math.ceil(max(n_queries / block_queries, for_all_tasks, 1))
+
+
+def _dealt(vectors: DataFrame, part: str, n_parts: int) -> DataFrame:
+    return vectors.withColumn(part, F.pmod(F.xxhash64("id"), F.lit(n_parts)).cast("int"))
+
+
+def _usable(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """Store one usable vector per id, and count them."""
     usable = (
         vectors.select(F.col("id").cast("long"), F.col("vector").cast("array<long>"))
         .where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
@@ -96,9 +115,7 @@ def _dealt(vectors: DataFrame, block_size: int) -> tuple[DataFrame, int]:
     )
     if (largest or 0) >= 2**62:
         raise ValueError("inner products of these vectors may not fit 64 bits")
-    n_blocks = max(math.ceil(n_rows / block_size), 1)
-    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
-    return stored.withColumn("block", block), n_blocks
+    return stored, int(n_rows)
 
 
 def _matrix(vectors: pa.ChunkedArray, min_width: int = 1) -> np.ndarray:

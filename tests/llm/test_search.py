@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from postloom.llm import queries
-from postloom.llm.search import ImpactIndex, Postings, to_integers
+from postloom.llm.search import BLOCK_QUERIES, ImpactIndex, Postings, batch_count, to_integers
 from tests.datasets import rows_of
 from tests.llm.samples import run_definition, table, with_clashes
 
@@ -70,6 +70,13 @@ def test_fewer_candidates_than_asked_for(spark, rows, expected):
     assert rows_of(index.search(table(spark, [(1, [2])], VECTORS), 5)) == expected
 
 
+@pytest.mark.parametrize(
+    ("n_queries", "n_blocks", "n_batches"), [(0, 1, 1), (2_000, 7, 4), (2**20, 3_200, 64)]
+)
+def test_queries_are_cut_finely_only_while_tasks_lack_work(n_queries, n_blocks, n_batches):
+    assert batch_count(n_queries, n_blocks, 200, BLOCK_QUERIES) == n_batches
+
+
 def test_components_are_floored_and_unusable_ones_refused(spark):
     rows = [[0.999, -0.001, 0.0], [math.nan], [-math.inf], [1.0, None], None]
     floats = table(spark, [(row,) for row in rows], "embedding array<float>")
