@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import functools
-import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 
@@ -22,11 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from postloom.llm.batches import as_list, bounded_slices, bounds_of, lists_of
-from postloom.llm.columns import let, or_empty, with_constant
+from postloom.llm.columns import let, with_constant
+from postloom.llm.splitting import SPLIT_PATTERN, splittable, words_of
 from postloom.scratch import materialize
 
-# The usual split pattern of byte-level vocabularies, with its most frequent case tried first.
-SPLIT_PATTERN = r""" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TABLE_BYTES = 2**26
 
 _IDS = ArrayType(IntegerType())
@@ -67,10 +65,9 @@ def encode(
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-    matches = F.regexp_extract_all(or_empty(text_column), F.lit(_java_pattern(pattern)), 0)
     passed = docs.drop(text_column, "ids").columns
     stand_ins = [f"passed_{place}" for place in range(len(passed))]
-    split = docs.select(*(F.struct("*")[name] for name in passed), matches)
+    split = docs.select(*(F.struct("*")[name] for name in passed), splittable(text_column, pattern))
     split = split.toDF(*stand_ins, "words")
     pieces = pa.array(_pieces_by_rank(ranks), pa.binary())
     n_buckets = 2 ** len(pieces).bit_length()
@@ -123,8 +120,9 @@ def _pieces_by_rank(ranks: Mapping[bytes, int]) -> list[bytes | None]:
 
 def _frequent_words(split: DataFrame, table_bytes: int) -> DataFrame:
     """Return the most frequent words that are sure to fit ``table_bytes`` with their ids."""
-    counts = split.select(F.explode("words").alias("word")).groupBy("word").count()
-    words = materialize(counts.select("word", F.floor(4 * F.log2("count")).alias("tier")))
+    counts = split.select("words").mapInArrow(_word_counts, "word string, count long")
+    by_frequency = F.floor(4 * F.log2(F.sum("count"))).alias("tier")
+    words = materialize(counts.groupBy("word").agg(by_frequency))
     # An entry has two offsets, and at worst a four-byte id for each of its bytes.
     tiers = words.groupBy("tier").agg(F.sum(5 * F.octet_length("word").cast("long") + 8))
     fitting, n_bytes = [], 0
@@ -136,6 +134,12 @@ def _frequent_words(split: DataFrame, table_bytes: int) -> DataFrame:
     return words.where(F.col("tier").isin(fitting)).repartition(n_tasks, "word")
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counted = words_of(batch["words"]).flatten().value_counts()
+        yield pa.record_batch(counted.flatten(), ["word", "count"])
+
+
 def _merged_stretches(vocabulary: Column, n_buckets: int) -> Column:
     """Merge every second one of the ``stretches``, which is a word that is still single bytes."""
 
@@ -253,7 +257,8 @@ def _stretches(
 ) -> Iterator[pa.RecordBatch]:
     """Replace ``words`` by lists of ids: in turn, those from ``table`` and a rare word."""
     for batch in batches:
-        coded, bounds = batch["words"].flatten().dictionary_encode(), bounds_of(batch["words"])
+        words = words_of(batch["words"])
+        coded, bounds = words.flatten().dictionary_encode(), bounds_of(words)
         spellings, is_rare = _spellings(coded.dictionary, table, pieces)
         for rows in bounded_slices(np.diff(bounds), _WORDS_PER_STEP):
             own = bounds[rows.start : rows.stop + 1]
@@ -287,18 +292,3 @@ def _byte_ids(words: pa.BinaryArray, pieces: pa.BinaryArray) -> pa.ListArray:
     own = pc.index_in(words, pieces)
     whole = lists_of(own, np.arange(len(words) + 1))
     return pc.if_else(own.is_valid(), whole, lists_of(spelled, bounds))
-
-
-@functools.cache
-def _java_pattern(pattern: str) -> str:
-    """Give the JVM Unicode white space, and the letters and digits that are newer than it is."""
-    points = np.r_[0:0xD800, 0xE000 : sys.maxunicode + 1]
-    encoded = np.frombuffer(points.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
-    starts = np.append(np.flatnonzero(encoded & 0xC0 != 0x80), len(encoded)).astype(np.int32)
-    characters = pa.StringArray.from_buffers(len(points), *map(pa.py_buffer, (starts, encoded)))
-    for category, test in ((r"\p{L}", pc.utf8_is_alpha), (r"\p{N}", pc.utf8_is_numeric)):
-        members = points[test(characters).to_numpy(zero_copy_only=False)]
-        runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
-        ranges = "".join(rf"\x{{{run[0]:X}}}-\x{{{run[-1]:X}}}" for run in runs)
-        pattern = pattern.replace(category, rf"[{category}[\p{{Cn}}&&[{ranges}]]]")
-    return f"(?U){pattern}"

@@ -23,8 +23,8 @@ def ranks() -> dict[bytes, int]:
     return bpe.read_ranks(vocabulary_path(recipe.BPE_RANKS))
 
 
-def oracle(ranks: dict[bytes, int]):
-    settings = {"pat_str": PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+def oracle(ranks: dict[bytes, int], pattern: str = PATTERN):
+    settings = {"pat_str": pattern, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **settings).encode_ordinary
 
 
@@ -59,6 +59,13 @@ def test_shuffled_ranks_whose_merges_reach_far_back_across_chunks(spark, monkeyp
     assert rows_of(encoded) == list(enumerate(map(oracle(ranks), texts)))
 
 
+def test_another_split_pattern_is_followed(spark):
+    pattern, ranks = r"\p{L}+|\p{N}{1,2}|\s+|.", tiny_ranks(b"12", b"23", b" a", b"a\xf0", b" \xc2")
+    texts = ["123 a", "0123", "a\U0001e4d0 \xa0", ""]
+    encoded = bpe.encode(documents(spark, list(enumerate(texts))), ranks, pattern=pattern)
+    assert rows_of(encoded) == list(enumerate(map(oracle(ranks, pattern), texts)))
+
+
 def test_empty_tables_unknown_ids_and_incomplete_vocabularies(spark):
     assert rows_of(bpe.encode(documents(spark, []).select("text"), tiny_ranks())) == []
     lists = table(spark, [(None,), ([0xC3],), ([65, 256],)], "ids array<int>")
