@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postloom.graph.components import rename_nodes
 from postloom.operators.frames import union_all
 from postloom.operators.joins import Salt, lookup
-from postloom.scratch import materialize, materialize_measured
+from postloom.scratch import Passes, materialize_measured
 
 # Once two sweeps together gain less modularity than this, merging communities gains more.
 _WORTHWHILE_GAIN = 0.005
@@ -36,10 +36,11 @@ def find_communities(ties: DataFrame) -> DataFrame:
     """
     assignment, gain = _settle(ties, level=0)
     merges, levels = assignment, itertools.count(1)
+    networks, assignments = Passes(), Passes()
     while gain > _ROUNDING:
-        ties = materialize(_merge_parallel(rename_nodes(ties, merges, "node", "target")))
+        ties = networks.store(_merge_parallel(rename_nodes(ties, merges, "node", "target")))
         merges, gain = _settle(ties, next(levels))
-        assignment = materialize(rename_nodes(assignment, merges, "community"))
+        assignment = assignments.store(rename_nodes(assignment, merges, "community"))
     return assignment
 
 
@@ -53,11 +54,13 @@ def _settle(ties: DataFrame, level: int) -> tuple[DataFrame, float]:
     strengths, total = materialize_measured(strengths, F.sum("strength"))
     members, tried = strengths.withColumn("community", F.col("node")), []
     salt = Salt.fit(ties, ["target"])
+    # Sweeps end at most two after the best one, and each is scored while the next is stored.
+    sweeps = Passes(keep=4)
     with salt.laid_out(lookup(ties.where("node <> target"), strengths, "node")) as placed:
         for sweep in itertools.count():
             half = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep // 2)), 2) == sweep % 2
             moves = _moves(placed, salt, members, half, total or 1)
-            moved, modularity = materialize_measured(moves, F.sum("modularity"))
+            moved, modularity = sweeps.store_measured(moves, F.sum("modularity"))
             tried.append((round(modularity or 0.0, 12), members))
             members = moved.drop("modularity")
             scores = [score for score, _ in tried]

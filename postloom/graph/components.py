@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postloom.graph.paths import find_roots
 from postloom.operators.joins import lookup
-from postloom.scratch import materialize, materialize_measured
+from postloom.scratch import Passes, materialize
 
 
 def lowest_connected(edges: DataFrame) -> DataFrame:
@@ -17,24 +17,25 @@ def lowest_connected(edges: DataFrame) -> DataFrame:
     neighbour, the trees that result shrink to their roots, and the smaller graph is treated alike.
     The number of contractions is logarithmic, and small if edges mostly lead to older ids.
     """
-    edges, n_edges = _descending(edges)
-    merges = []
+    passes, merges = Passes(), []
+    edges, n_edges = passes.store_measured(_descending(edges), F.count("*"))
     while n_edges:
         hooks = materialize(edges.groupBy("node").agg(F.min("target").alias("target")))
         merges.append(find_roots(hooks).select("node", "root"))
-        edges, n_edges = _descending(rename_nodes(edges, merges[-1], "node", "target"))
+        contracted = rename_nodes(edges, merges[-1], "node", "target")
+        edges, n_edges = passes.store_measured(_descending(contracted), F.count("*"))
     roots = merges.pop() if merges else edges.toDF("node", "root")
     for earlier in reversed(merges):
-        roots = materialize(rename_nodes(earlier, roots, "root").unionByName(roots))
+        roots = passes.store(rename_nodes(earlier, roots, "root").unionByName(roots))
     return roots
 
 
-def _descending(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Store and count the distinct edges, each leading from its higher to its lower end."""
+def _descending(edges: DataFrame) -> DataFrame:
+    """Return the distinct edges, each leading from its higher to its lower end."""
     ordered = edges.where("node <> target").selectExpr(
         "greatest(node, target) AS node", "least(node, target) AS target"
     )
-    return materialize_measured(ordered.distinct(), F.count("*"))
+    return ordered.distinct()
 
 
 def rename_nodes(rows: DataFrame, renames: DataFrame, *columns: str) -> DataFrame:

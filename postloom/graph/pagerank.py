@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postloom.operators.frames import no_rows
 from postloom.operators.joins import Salt, lookup
-from postloom.scratch import materialize_measured
+from postloom.scratch import Passes, materialize_measured
 
 
 def pagerank(
@@ -23,11 +23,11 @@ def pagerank(
     even_share = 1 / max(n_nodes, 1)
     received = no_rows(nodes.sparkSession, "node bigint, received double")
     score = F.lit(even_share)
-    salt = Salt.fit(edges, ["node"])
+    salt, passes = Salt.fit(edges, ["node"]), Passes()
     with salt.laid_out(_shares(edges, damping)) as shares:
         for _ in range(iterations):
             flows = salt.join(shares, received, "left").groupBy(F.col("target").alias("node"))
-            received, total = materialize_measured(
+            received, total = passes.store_measured(
                 flows.agg(F.sum(F.col("share") * score).alias("received")), F.sum("received")
             )
             score = F.coalesce("received", F.lit(0.0)) + (1 - (total or 0.0)) * even_share

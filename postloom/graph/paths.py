@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postloom.operators.frames import fits_broadcast, union_all
 from postloom.operators.joins import lookup
-from postloom.scratch import materialize, materialize_measured
+from postloom.scratch import Passes, materialize, materialize_measured
 
 # Once all pointers fit a broadcast, a further skip costs no shuffle, so a pass makes several.
 _BROADCAST_SKIPS = 5
@@ -87,12 +87,12 @@ def _settle(pointers: DataFrame) -> DataFrame:
     The distances are shortest once a pass improves none, also in the presence of cycles.
     """
     tally = F.expr("array(count_if(arrived AND NOT steps <=> known), count_if(NOT arrived))")
-    candidates = pointers.withColumn("known", F.lit(None).cast("bigint"))
+    candidates, passes = pointers.withColumn("known", F.lit(None).cast("bigint")), Passes()
     while True:
         shortest = candidates.groupBy("node", "target", "arrived").agg(
             F.min("steps").alias("steps"), F.min("known").alias("known")
         )
-        state, (n_improved, n_under_way) = materialize_measured(shortest, tally)
+        state, (n_improved, n_under_way) = passes.store_measured(shortest, tally)
         reached, under_way = state.where("arrived").drop("known"), state.where("NOT arrived")
         if not (n_improved and n_under_way):
             return reached

@@ -14,7 +14,7 @@ from postloom.learning.common import MILLION, each_word, word_weight
 from postloom.operators.frames import spread_if_few_files
 from postloom.operators.joins import Salt, lookup
 from postloom.operators.ranking import top_per_group
-from postloom.scratch import materialize, materialize_measured
+from postloom.scratch import Passes, materialize, materialize_measured
 
 LEADING_WORDS = 10
 # A stop word is in a large share of all posts, or in some share of the posts of one language while
@@ -37,10 +37,10 @@ def discover_topics(
     topics, salt = [f"topic_{number}" for number in range(k)], Salt.fit(uses, ["word"])
     drawn = (f"pmod(xxhash64(id, {seed}, '{own}'), {3 * MILLION}) AS {own}" for own in topics)
     shares = _shares(texts.selectExpr("id", *drawn), topics)
-    sums = [F.sum(own).alias(own) for own in topics]
+    sums, passes = [F.sum(own).alias(own) for own in topics], Passes()
     for _ in range(iterations):
         by_word = uses.join(shares, "id").groupBy("word").agg(*sums)
-        counts, totals = materialize_measured(by_word, F.array(*map(F.sum, topics)))
+        counts, totals = passes.store_measured(by_word, F.array(*map(F.sum, topics)))
         sizes = [(total or 0) + 1 for total in totals]
         weights = {
             own: word_weight(F.col(own) / MILLION, size / sum(sizes), _DOUBT)

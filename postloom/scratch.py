@@ -12,7 +12,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -60,7 +60,10 @@ def table_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, in their own session or in ``reader``."""
     spark = reader or rows.sparkSession
-    folder = table_folder(spark)
+    return _write_and_read(rows, table_folder(spark), spark)
+
+
+def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -78,11 +81,41 @@ def materialize_measured(
     rows: DataFrame, measure: Column, reader: SparkSession | None = None
 ) -> tuple[DataFrame, Any]:
     """Materialize ``rows`` and evaluate one aggregate over them in the same pass."""
+    return _measured(partial(materialize, reader=reader), rows, measure)
+
+
+def _measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: Column
+) -> tuple[DataFrame, Any]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")), reader)
+    stored = store(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
 
 
+class Passes:
+    """Stores the passes of a loop, and removes all but the latest ``keep`` of them as it goes.
+
+    Disk use then does not grow with the number of passes. Nothing may read an older pass.
+    """
+
+    def __init__(self, keep: int = 1) -> None:
+        self._keep = keep
+        self._folders: list[str] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize a pass, which may be computed from those that are kept."""
+        spark, folder = rows.sparkSession, table_folder(rows.sparkSession)
+        stored = _write_and_read(rows, folder, spark)
+        self._folders.append(folder)
+        if len(self._folders) > self._keep:
+            _remove(spark, self._folders.pop(0))
+        return stored
+
+    def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Store a pass and evaluate one aggregate over it on the way."""
+        return _measured(self.store, rows, measure)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that were materialized inside the block when it ends."""
@@ -93,5 +126,9 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            system, path = files.locate(spark, folder)
-            system.delete(path, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, path = files.locate(spark, own_folder)
+    system.delete(path, True)

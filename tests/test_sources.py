@@ -95,10 +95,11 @@ def test_many_small_commits_leave_few_folders_and_large_ones_alone(spark, wareho
     assert rows_of(change.read("a")) == [(number,) for number in range(110)]
 
 
-def test_only_tables_made_inside_the_block_are_removed(spark):
-    def is_on_disk(table) -> bool:
-        return os.path.exists(table.inputFiles()[0].removeprefix("file:"))
+def is_on_disk(table) -> bool:
+    return os.path.exists(table.inputFiles()[0].removeprefix("file:"))
+
 
+def test_only_tables_made_inside_the_block_are_removed(spark):
     outside = scratch.materialize(spark.range(1))
     with scratch.temporary_tables(spark):
         inside = scratch.materialize(spark.range(1))
@@ -106,6 +107,16 @@ def test_only_tables_made_inside_the_block_are_removed(spark):
     assert is_on_disk(outside) and not is_on_disk(inside)
 
 
+def test_a_loop_keeps_its_input_and_only_its_latest_passes(spark):
+    tables, passes = [scratch.materialize(spark.range(1))], scratch.Passes(keep=2)
+    with scratch.temporary_tables(spark):
+        for _ in range(4):
+            tables.append(passes.store(tables[-1].selectExpr("id + 1 AS id")))
+        assert list(map(is_on_disk, tables)) == [True, False, False, True, True]
+        assert rows_of(tables[-1]) == [(4,)]
+    assert list(map(is_on_disk, tables)) == [True, False, False, False, False]
+
+
 def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
     folder = Path(scratch.scratch_folder(spark, "x"))
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
