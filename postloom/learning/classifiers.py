@@ -1,22 +1,29 @@
 """Classify posts by the words they contain, with naive Bayes.
 
-The model is a table with a weight for every word and class that were seen together, and posts are
-scored by a join. So it holds any number of words and classes.
+The model is a table with a weight for every word and class that were seen together, and it is
+joined with the distinct words of blocks of posts. So it holds any number of words and classes.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postloom.learning.blocks import WordBlocks, flattened, owning_rows, uses_in
 from postloom.learning.common import MILLION, each_word, in_millionths, is_held_out, word_weight
 from postloom.operators.frames import spread_if_few_files, union_all
 from postloom.operators.joins import lookup
 from postloom.scratch import materialize, materialize_measured
 
 _DOUBT = 100
+_CLASSES_PER_LAYER = 64
 
 
 @dataclass(frozen=True)
@@ -44,9 +51,23 @@ class WordModel:
         """Read a saved model."""
         return cls(spark.read.parquet(f"{folder}/priors"), spark.read.parquet(f"{folder}/weights"))
 
-    def evidence(self, texts: DataFrame) -> DataFrame:
-        """Return ``id, label, weight`` for each word of a text and each class it speaks for."""
-        return lookup(texts.select("id", each_word()), self.weights, "word").drop("word")
+    def evidence(self, texts: DataFrame, leaders_only: bool = False) -> DataFrame:
+        """Return ``id, label`` and the total ``weight`` of the text's words that speak for it.
+
+        Classes are weighed in layers, so that no task holds them all. With ``leaders_only``, a text
+        keeps only its likeliest class of each layer.
+        """
+        layers = max(math.ceil(self.priors.count() / _CLASSES_PER_LAYER), 1)
+        entry = "struct(bigint(label) AS label, int(prior) AS prior, int(weight) AS weight)"
+        by_word = (
+            lookup(self.weights, self.priors, "label")
+            .groupBy("word", F.pmod(F.hash("label"), layers).alias("layer"))
+            .agg(F.expr(f"sort_array(collect_list({entry})) AS classes"))
+            .select("word", "layer", "classes.label", "classes.prior", "classes.weight")
+        )
+        blocks = WordBlocks.of(texts, layers).knowing(by_word, "word", "layer")
+        weigh = partial(_weigh, leaders_only=leaders_only)
+        return blocks.apply(weigh, f"{blocks.id_field}, label long, weight long")
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Return each text's ``id`` and likeliest ``label``, or no rows if there is no class.
@@ -55,8 +76,9 @@ class WordModel:
         """
         usual = [row.label for row in self.priors.orderBy(F.desc("prior"), "label").take(1)]
         by_default = texts.select("id", F.explode(F.lit(usual).cast("array<long>")).alias("label"))
+        leaders = self.evidence(texts, leaders_only=True)
         candidates = materialize(
-            union_all([self.evidence(texts), by_default.withColumn("weight", F.lit(0))])
+            union_all([leaders, by_default.withColumn("weight", F.lit(0))])
             .groupBy("id", "label")
             .agg(F.sum("weight").alias("weight"))
         )
@@ -65,6 +87,23 @@ class WordModel:
         return ranked.agg(F.min_by("label", standing).alias("label"))
 
 
+def _weigh(texts: pa.Table, words: pa.Table, leaders_only: bool) -> Iterator[list]:
+    """Sum the weights of one block by text and class. Of equal leaders, the lowest label wins."""
+    entries = flattened(words["label"])
+    labels, first_entries = np.unique(entries, return_index=True)
+    priors = flattened(words["prior"])[first_entries, None]
+    weights = np.zeros((len(labels), len(words)), np.int32)
+    weights[labels.searchsorted(entries), owning_rows(words["label"])] = flattened(words["weight"])
+    for uses in uses_in(texts, words):
+        sums = uses.sum_by_text(weights)
+        if leaders_only:
+            classes = np.where(sums > 0, sums + priors, -1).argmax(axis=0)
+            rows = np.arange(len(classes))
+        else:
+            classes, rows = sums.nonzero()
+        yield [uses.texts["id"].take(rows), labels[classes], sums[classes, rows]]
+
+
 def predict_sensitive(posts: DataFrame, model_folder: str) -> DataFrame:
     """Give each held-out post its true ``label`` and a ``score`` from 0 to 1 of being sensitive."""
     labelled = materialize(posts.selectExpr("id", "content", "int(possibly_sensitive) AS label"))

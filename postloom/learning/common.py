@@ -15,10 +15,15 @@ def is_held_out(post_id: str = "id") -> Column:
     return F.col(post_id) % HOLD_OUT_ONE_IN == 0
 
 
-def each_word() -> Column:
-    """Give a row per distinct lower-case ``word`` of ``content``, keeping a leading # or @."""
+def distinct_words() -> Column:
+    """List the distinct lower-case words of ``content``, keeping a leading # or @."""
     words = F.regexp_extract_all(F.lower("content"), F.lit(r"[#@]?[\p{L}\p{M}\p{N}_]+"), 0)
-    return F.explode(F.array_distinct(words)).alias("word")
+    return F.array_distinct(words)
+
+
+def each_word() -> Column:
+    """Give a row per distinct ``word`` of ``content``."""
+    return F.explode(distinct_words()).alias("word")
 
 
 def in_millionths(value: Column) -> Column:
