@@ -2,17 +2,25 @@
 
 A post is too short to have several topics, so it is taken to have one (Nigam and others, 2000).
 Training alternates between the topics' shares in every post and the counts of every word by topic.
-Both are tables, so all posts and words take part at any size, and all sums are exact.
+Both are tables, so all posts and words take part at any size, and all sums are exact. The posts
+stay in their blocks: a pass moves only the weights and counts of each block's distinct words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postloom.learning.blocks import WordBlocks, flattened, uses_in
 from postloom.learning.common import MILLION, each_word, word_weight
 from postloom.operators.frames import spread_if_few_files
-from postloom.operators.joins import Salt, lookup
+from postloom.operators.joins import lookup
 from postloom.operators.ranking import top_per_group
 from postloom.scratch import Passes, materialize, materialize_measured
 
@@ -33,36 +41,24 @@ def discover_topics(
     """
     texts = posts.select("id", "language", "content")
     texts, n_posts = materialize_measured(texts, F.count("*"))
-    uses = materialize(_telling_words(spread_if_few_files(texts, "id"), n_posts))
-    topics, salt = [f"topic_{number}" for number in range(k)], Salt.fit(uses, ["word"])
-    drawn = (f"pmod(xxhash64(id, {seed}, '{own}'), {3 * MILLION}) AS {own}" for own in topics)
-    shares = _shares(texts.selectExpr("id", *drawn), topics)
-    sums, passes = [F.sum(own).alias(own) for own in topics], Passes()
-    for _ in range(iterations):
-        by_word = uses.join(shares, "id").groupBy("word").agg(*sums)
-        counts, totals = passes.store_measured(by_word, F.array(*map(F.sum, topics)))
-        sizes = [(total or 0) + 1 for total in totals]
-        weights = {
-            own: word_weight(F.col(own) / MILLION, size / sum(sizes), _DOUBT)
-            for own, size in zip(topics, sizes)
-        }
-        weighed = salt.join(salt.scatter(uses), counts.withColumns(weights), "inner")
-        shares = _shares(weighed.groupBy("id").agg(*sums), topics)
+    blocks = WordBlocks.of(texts)
+    blocks = replace(blocks, words=materialize(_telling_words(blocks.words, texts, n_posts)))
+    topics = [f"topic_{number}" for number in range(k)]
+    blocks.texts.persist()
+    try:
+        counts, weighed = _train(blocks, topics, iterations, seed)
+        found = weighed.apply(_main_topics, f"{blocks.id_field}, topic int, weight double")
+        main = materialize(texts.select("id").join(found, "id", "left"))
+    finally:
+        blocks.texts.unpersist()
     counts.write.parquet(model_folder)
-    main = materialize(
-        shares.selectExpr("id", f"array({', '.join(topics)}) AS shares").selectExpr(
-            "id",
-            "int(array_position(shares, array_max(shares)) - 1) AS topic",
-            f"array_max(shares) / {MILLION} AS weight",
-        )
-    )
     described = lookup(main, materialize(_leading_words(counts, topics)), "topic", "left")
-    return texts.join(described, "id", "left").select("id", "topic", "weight", "leading_words")
+    return described.select("id", "topic", "weight", "leading_words")
 
 
-def _telling_words(texts: DataFrame, n_posts: int) -> DataFrame:
-    """Return ``id, word`` for all words that are neither user names nor stop words."""
-    uses = materialize(texts.select("id", "language", each_word()).where("word NOT LIKE '@%'"))
+def _telling_words(words: DataFrame, texts: DataFrame, n_posts: int) -> DataFrame:
+    """Keep the rows whose ``word`` is neither a user name nor a stop word of ``texts``."""
+    uses = spread_if_few_files(texts, "id").select("language", each_word())
     languages = texts.groupBy("language").agg(F.count("*").alias("language_posts"))
     stop_words = (
         lookup(uses.groupBy("language", "word").count(), languages, "language", keys_from=texts)
@@ -74,17 +70,60 @@ def _telling_words(texts: DataFrame, n_posts: int) -> DataFrame:
         )
         .where(_STOP_WORD)
     )
-    return lookup(uses.drop("language"), materialize(stop_words), "word", "left_anti")
+    return lookup(words.where("word NOT LIKE '@%'"), materialize(stop_words), "word", "left_anti")
 
 
-def _shares(scores: DataFrame, topics: list[str]) -> DataFrame:
-    """Turn each post's log scores into shares that sum to one, both in millionths."""
-    odds = scores.withColumn("top", F.array_max(F.array(*topics))).selectExpr(
-        "id", *(f"exp(({own} - top) / {MILLION}) AS {own}" for own in topics)
-    )
-    return odds.selectExpr("*", f"{' + '.join(topics)} AS total").selectExpr(
-        "id", *(f"floor({own} / total * {MILLION}) AS {own}" for own in topics)
-    )
+def _train(
+    blocks: WordBlocks, topics: list[str], iterations: int, seed: int
+) -> tuple[DataFrame, WordBlocks]:
+    """Return the last counts of words by topic, and the blocks with the ``weights`` they give."""
+    drawn = (F.expr(f"pmod(xxhash64(id, {seed}, '{own}'), {3 * MILLION})") for own in topics)
+    weighed = replace(blocks, texts=blocks.texts.withColumn("drawn", F.array(*drawn)))
+    schema = ", ".join(["word string", *(f"{own} long" for own in topics)])
+    sums, passes = [F.sum(own).alias(own) for own in topics], Passes()
+    for _ in range(iterations):
+        by_block = weighed.apply(partial(_count_words, k=len(topics)), schema)
+        by_word = by_block.groupBy("word").agg(*sums)
+        counts, totals = passes.store_measured(by_word, F.array(*map(F.sum, topics)))
+        sizes = [(total or 0) + 1 for total in totals]
+        weights = [
+            word_weight(F.col(own) / MILLION, size / sum(sizes), _DOUBT).cast("int")
+            for own, size in zip(topics, sizes)
+        ]
+        weighed = blocks.knowing(counts.select("word", F.array(*weights).alias("weights")), "word")
+    return counts, weighed
+
+
+def _count_words(texts: pa.Table, words: pa.Table, k: int) -> Iterator[list]:
+    """Count a block's words by topic. Until the words have weights, the drawn scores decide."""
+    weights = _by_topic(words["weights"]) if "weights" in words.column_names else None
+    counts = np.zeros((k, len(words)), np.int64)
+    for uses in uses_in(texts, words):
+        if weights is None:
+            shares = _shares(_by_topic(uses.texts["drawn"])) * uses.texts["copies"].to_numpy()
+        else:
+            shares = _shares(uses.sum_by_text(weights))
+        uses.add_by_word(shares, counts)
+    yield [words["word"], *counts]
+
+
+def _main_topics(texts: pa.Table, words: pa.Table) -> Iterator[list]:
+    """Give a block's posts the first of their largest topics, and its share."""
+    weights = _by_topic(words["weights"])
+    for uses in uses_in(texts, words):
+        shares = _shares(uses.sum_by_text(weights))
+        yield [uses.texts["id"], shares.argmax(axis=0), shares.max(axis=0) / MILLION]
+
+
+def _by_topic(lists: pa.ChunkedArray) -> np.ndarray:
+    """Turn lists of one number per topic into a matrix with a row per topic."""
+    return np.ascontiguousarray(flattened(lists).reshape(len(lists) or 1, -1).T)
+
+
+def _shares(scores: np.ndarray) -> np.ndarray:
+    """Turn each post's column of log scores into shares that sum to one, both in millionths."""
+    odds = np.exp((scores - scores.max(axis=0)) / MILLION)
+    return np.floor(odds / sum(odds) * MILLION).astype(np.int64)
 
 
 def _leading_words(counts: DataFrame, topics: list[str]) -> DataFrame:
