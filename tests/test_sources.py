@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from postloom import scratch
@@ -203,6 +204,25 @@ def test_the_database_numbers_new_children_above_the_delivered_ones(spark, reque
     assert all((row[3] == 0) == (row[5] is None) for row in found)
 
 
+def test_rows_without_ids_arrive_once_though_the_id_counter_was_locked(spark, monkeypatch):
+    def write_then_unlock(*args) -> None:
+        try:
+            write(*args)
+        finally:
+            rival.rollback()
+
+    write = DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_then_unlock)
+    rows = spark.range(400, numPartitions=5).selectExpr("string(id % 7) AS tag")
+    with private_database(spark) as database, database._connection() as rival:
+        database.create_tables([HASHTAGS])
+        rival.setAutoCommit(False)
+        counters = rival.createStatement().executeQuery("SELECT * FROM sys.syssequences WITH RR")
+        assert counters.next()
+        database.append(rows, HASHTAGS.name)
+        assert rows_of(database.read_table(HASHTAGS).select("tag")) == rows_of(rows)
+
+
 def test_outlines_show_every_line_as_it_was_written(spark, tmp_path):
     lines = [author(id=7, name="A\x00", description=None), "[1]", '{"public_metrics": 3}']
     authors = outlines.outline_author_files(spark, write_lines(tmp_path / "a.jsonl.gz", lines))
